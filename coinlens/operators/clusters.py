@@ -163,3 +163,31 @@ def chain_cluster_categories(clustered: DataFrame, known: DataFrame) -> DataFram
             F.coalesce("categories", F.array().cast("array<string>")).alias("categories"),
         )
     )
+
+
+# -- Reference SQL (DuckDB, over ``chain_tx``, ``ledger_lines`` and ``wallet_lists``) -------------
+
+
+def _label_sql() -> dict[str, str]:
+    from coinlens.operators.ledger import LEDGER_CTES
+    from coinlens.operators.profiles import PROFILE_CTES
+    from coinlens.sources.known_wallets import KNOWN_CTE
+
+    return {
+        "KNOWN_WALLET_ACTIVITY_SQL": f"""WITH {PROFILE_CTES}, {KNOWN_CTE}
+SELECT category, count(DISTINCT k.address) AS listed, count(DISTINCT p.address) AS seen,
+       CAST(coalesce(sum(p.input_total), 0) AS BIGINT) AS input_total,
+       CAST(coalesce(sum(p.output_total), 0) AS BIGINT) AS output_total,
+       CAST(coalesce(sum(p.num_legs), 0) AS BIGINT) AS num_legs
+FROM known k LEFT JOIN profiles p USING (address) GROUP BY category""",
+        "CATEGORY_MONTHLY_FLOWS_SQL": f"""WITH {LEDGER_CTES}, {KNOWN_CTE}
+SELECT period, category, count(*) AS legs, count(DISTINCT address) AS addresses,
+       CAST(sum(CASE WHEN direction = 'input' THEN coalesce(value, 0) ELSE 0 END) AS BIGINT) AS spent,
+       CAST(sum(CASE WHEN direction = 'input' THEN 0 ELSE coalesce(value, 0) END) AS BIGINT) AS received
+FROM ledger JOIN known USING (address) GROUP BY period, category""",
+    }
+
+
+_SQL = _label_sql()
+KNOWN_WALLET_ACTIVITY_SQL = _SQL["KNOWN_WALLET_ACTIVITY_SQL"]
+CATEGORY_MONTHLY_FLOWS_SQL = _SQL["CATEGORY_MONTHLY_FLOWS_SQL"]

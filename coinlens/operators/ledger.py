@@ -203,3 +203,87 @@ def reconcile_summary_ledger(tx: DataFrame) -> DataFrame:
         (F.col("summary_input") - F.col("ledger_input")).alias("input_gap"),
         (F.col("summary_output") - F.col("ledger_output")).alias("output_gap"),
     )
+
+
+# -- Reference SQL (DuckDB, over a view ``chain_tx``) stating what the operators return ----------
+
+#: The flat ledger as CTEs ``kept``, ``legs`` and ``ledger``.
+LEDGER_CTES = """
+kept AS (
+  SELECT hash, block_timestamp AS ts, inputs, outputs FROM chain_tx
+  WHERE is_coinbase IS DISTINCT FROM true
+  QUALIFY row_number() OVER (PARTITION BY hash ORDER BY hash) = 1),
+legs AS (
+  SELECT hash, ts, 'input' AS direction, CAST(unnest(range(len(inputs))) AS INTEGER) AS leg_index, unnest(inputs) AS leg FROM kept
+  UNION ALL
+  SELECT hash, ts, 'output', CAST(unnest(range(len(outputs))) AS INTEGER), unnest(outputs) FROM kept),
+ledger AS (
+  SELECT hash, leg_index, direction, ts, leg.addresses AS addresses,
+         CASE WHEN len(leg.addresses) > 0 THEN array_to_string(list_sort(leg.addresses), '+') END AS address,
+         leg.value AS value, strftime(ts AT TIME ZONE 'UTC', '%Y_%m') AS period
+  FROM legs)
+"""
+
+EXPLODE_INPUTS_SQL = f"WITH {LEDGER_CTES} SELECT hash, leg_index, direction, ts, addresses, value FROM ledger WHERE direction = 'input'"
+EXPLODE_OUTPUTS_SQL = f"WITH {LEDGER_CTES} SELECT hash, leg_index, direction, ts, addresses, value FROM ledger WHERE direction = 'output'"
+BUILD_LEDGER_SQL = f"WITH {LEDGER_CTES} SELECT hash, leg_index, direction, ts, addresses, address, value, period FROM ledger"
+
+KEY_BY_ADDRESS_SQL = """
+WITH lists AS (
+  SELECT unnest(list_concat([l.addresses FOR l IN inputs], [l.addresses FOR l IN outputs])) AS addresses FROM chain_tx)
+SELECT DISTINCT addresses, CASE WHEN len(addresses) > 0 THEN array_to_string(list_sort(addresses), '+') END AS address
+FROM lists
+"""
+
+ADDRESS_ACTIVITY_SPAN_SQL = f"""
+WITH {LEDGER_CTES}
+SELECT address, min(ts) AS first_seen, max(ts) AS last_seen, count(DISTINCT period) AS active_periods,
+       count(*) AS legs,
+       CAST(coalesce(sum(coalesce(value, 0)) FILTER (WHERE direction = 'input'), 0) AS BIGINT) AS spent,
+       CAST(coalesce(sum(coalesce(value, 0)) FILTER (WHERE direction = 'output'), 0) AS BIGINT) AS received
+FROM ledger WHERE address IS NOT NULL GROUP BY address
+"""
+
+NEW_ADDRESSES_BY_MONTH_SQL = f"""
+WITH {LEDGER_CTES},
+a AS (SELECT * FROM ledger WHERE address IS NOT NULL),
+active AS (SELECT period, count(DISTINCT address) AS active FROM a GROUP BY period),
+firsts AS (SELECT address, strftime(min(ts) AT TIME ZONE 'UTC', '%Y_%m') AS period FROM a GROUP BY address),
+fresh AS (SELECT period, count(*) AS new FROM firsts GROUP BY period)
+SELECT active.period, active.active, coalesce(fresh.new, 0) AS new FROM active LEFT JOIN fresh USING (period)
+"""
+
+TOP_RECEIVERS_SQL = f"""
+WITH {LEDGER_CTES},
+r AS (SELECT period, address, CAST(sum(coalesce(value, 0)) AS BIGINT) AS received
+      FROM ledger WHERE direction = 'output' AND address IS NOT NULL GROUP BY period, address),
+ranked AS (SELECT period, CAST(row_number() OVER (PARTITION BY period ORDER BY received DESC, address ASC) AS INTEGER) AS rank,
+                  address, received FROM r)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+RECONCILE_SUMMARY_LEDGER_SQL = f"""
+WITH {LEDGER_CTES},
+s AS (SELECT strftime(ts AT TIME ZONE 'UTC', '%Y_%m') AS period, sum(t.input_value) AS summary_input, sum(t.output_value) AS summary_output
+      FROM kept JOIN (SELECT DISTINCT hash, input_value, output_value FROM chain_tx) t USING (hash) GROUP BY 1),
+l AS (SELECT period,
+             sum(coalesce(value, 0)) FILTER (WHERE direction = 'input') AS ledger_input,
+             sum(coalesce(value, 0)) FILTER (WHERE direction = 'output') AS ledger_output,
+             count(*) FILTER (WHERE value IS NULL) AS null_legs
+      FROM ledger GROUP BY period)
+SELECT s.period, CAST(summary_input AS BIGINT) AS summary_input, CAST(summary_output AS BIGINT) AS summary_output,
+       CAST(coalesce(ledger_input, 0) AS BIGINT) AS ledger_input, CAST(coalesce(ledger_output, 0) AS BIGINT) AS ledger_output,
+       coalesce(null_legs, 0) AS null_legs,
+       CAST(summary_input - coalesce(ledger_input, 0) AS BIGINT) AS input_gap,
+       CAST(summary_output - coalesce(ledger_output, 0) AS BIGINT) AS output_gap
+FROM s LEFT JOIN l USING (period)
+"""
+
+CHAIN_PROFILES_SQL = f"""
+WITH {LEDGER_CTES}
+SELECT address,
+       CAST(coalesce(sum(coalesce(value, 0)) FILTER (WHERE direction = 'input'), 0) AS BIGINT) AS input_total,
+       CAST(coalesce(sum(coalesce(value, 0)) FILTER (WHERE direction <> 'input'), 0) AS BIGINT) AS output_total,
+       count(*) AS num_legs
+FROM ledger WHERE address IS NOT NULL GROUP BY address
+"""

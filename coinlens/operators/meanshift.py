@@ -350,3 +350,47 @@ class MeanShift:
         else:
             start = store.read(last)
         return self._run(store, members, start, last, passes, until_converged=False, freeze=None)
+
+
+# -- Reference SQL (DuckDB, over ``ledger_lines``): passes unrolled over all pairs ---------------
+
+
+def mean_shift_sql(passes: int, blurring: bool = True, radius: float = DEFAULT_RADIUS, bandwidth: float = DEFAULT_BANDWIDTH) -> str:
+    """DuckDB SQL for ``passes`` synchronous passes over all pairs (no grid).
+
+    ``blurring`` uses the moved points as neighbours; otherwise the original
+    profile points stay the neighbours.  Returns ``address, x, y, z``.
+    """
+    from coinlens.operators.neighbors import _kernel_sql, _pairs_sql
+    from coinlens.operators.profiles import PROFILE_CTES
+
+    ctes = [
+        PROFILE_CTES,
+        """p0 AS MATERIALIZED (SELECT address, CAST(input_total AS DOUBLE) AS x, CAST(output_total AS DOUBLE) AS y,
+               CAST(num_legs AS DOUBLE) AS z FROM profiles)""",
+    ]
+    for k in range(1, passes + 1):
+        nbrs = f"p{k - 1}" if blurring else "p0"
+        ctes.append(
+            f"""p{k} AS MATERIALIZED (
+  SELECT address, sum(w * nx) / sum(w) AS x, sum(w * ny) / sum(w) AS y, sum(w * nz) / sum(w) AS z
+  FROM (SELECT *, {_kernel_sql('d2', bandwidth)} AS w FROM {_pairs_sql(f'p{k - 1}', radius, nbrs)})
+  GROUP BY address)"""
+        )
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT address, x, y, z FROM p{passes}"
+
+
+def position_changes_sql(tol: float = 1e-6) -> str:
+    """DuckDB SQL for the first pass's shift per address."""
+    body = mean_shift_sql(1)
+    head, _, _ = body.rpartition("\nSELECT")
+    return head + f"""
+SELECT p1.address, sqrt(pow(p1.x - p0.x, 2) + pow(p1.y - p0.y, 2) + pow(p1.z - p0.z, 2)) AS shift,
+       sqrt(pow(p1.x - p0.x, 2) + pow(p1.y - p0.y, 2) + pow(p1.z - p0.z, 2)) <= {tol!r} AS settled
+FROM p1 JOIN p0 USING (address)"""
+
+
+MEAN_SHIFT_STEP_SQL = mean_shift_sql(1)
+MEAN_SHIFT_THREE_PASSES_SQL = mean_shift_sql(3)
+MEAN_SHIFT_ORIGINAL_THREE_PASSES_SQL = mean_shift_sql(3, blurring=False)
+POSITION_CHANGES_SQL = position_changes_sql()

@@ -182,3 +182,55 @@ def pairwise_distances(probe: DataFrame, id_col: str = "address", features: list
     diffs = [F.col(f) - F.col("n_" + f) for f in features]
     d2 = sum((d * d for d in diffs[1:]), diffs[0] * diffs[0])
     return left.crossJoin(right).select(id_col, "neighbor", F.sqrt(d2).alias("distance"))
+
+
+# -- Reference SQL (DuckDB, over ``ledger_lines`` and ``wallet_lists``): all-pairs versions -------
+
+
+def _kernel_sql(d2: str, bandwidth: float = DEFAULT_BANDWIDTH) -> str:
+    return f"(exp(-({d2}) / {2 * bandwidth * bandwidth!r}) / sqrt(2 * pi() * {bandwidth!r}))"
+
+
+def _pairs_sql(src: str, radius: float = DEFAULT_RADIUS, other: str | None = None) -> str:
+    """All ordered pairs of ``src`` (or ``src`` against ``other``) closer than ``radius``."""
+    other = other or src
+    return f"""(SELECT * FROM (
+  SELECT a.address, b.address AS neighbor, b.x AS nx, b.y AS ny, b.z AS nz,
+         pow(a.x - b.x, 2) + pow(a.y - b.y, 2) + pow(a.z - b.z, 2) AS d2
+  FROM {src} a, {other} b) WHERE sqrt(d2) < {radius!r})"""
+
+
+def _neighbors_sql() -> dict[str, str]:
+    from coinlens.operators.profiles import PROFILE_CTES
+
+    base = f"""{PROFILE_CTES},
+pts AS (SELECT address, CAST(input_total AS DOUBLE) AS x, CAST(output_total AS DOUBLE) AS y,
+               CAST(num_legs AS DOUBLE) AS z FROM profiles),
+pairs AS {_pairs_sql('pts')},
+weighted AS (SELECT *, {_kernel_sql('d2')} AS weight FROM pairs)"""
+    return {
+        "POINT_CTES": base,
+        "RADIUS_NEIGHBORS_SQL": f"WITH {base} SELECT address, neighbor, sqrt(d2) AS distance FROM pairs",
+        "GAUSSIAN_WEIGHTS_SQL": f"WITH {base} SELECT address, neighbor, sqrt(d2) AS distance, weight FROM weighted",
+        "KERNEL_MASS_SQL": f"WITH {base} SELECT address, sum(weight) AS mass FROM weighted GROUP BY address",
+        "WEIGHTED_SUMS_SQL": f"""WITH {base}
+SELECT address, sum(weight * nx) AS sx, sum(weight * ny) AS sy, sum(weight * nz) AS sz FROM weighted GROUP BY address""",
+        "WEIGHTED_MEANS_SQL": f"""WITH {base}
+SELECT address, sum(weight * nx) / sum(weight) AS x, sum(weight * ny) / sum(weight) AS y,
+       sum(weight * nz) / sum(weight) AS z FROM weighted GROUP BY address""",
+        "NEIGHBOR_COUNTS_SQL": f"""WITH {base},
+co AS (SELECT a.address, count(*) AS coincident FROM pts a JOIN pts b ON a.x = b.x AND a.y = b.y AND a.z = b.z GROUP BY a.address)
+SELECT p.address, count(*) AS neighbors, any_value(co.coincident) AS coincident
+FROM pairs p JOIN co USING (address) GROUP BY p.address""",
+    }
+
+
+_SQL = _neighbors_sql()
+#: Profile points, radius pairs and kernel weights as CTEs (``pts``, ``pairs``, ``weighted``).
+POINT_CTES = _SQL["POINT_CTES"]
+RADIUS_NEIGHBORS_SQL = _SQL["RADIUS_NEIGHBORS_SQL"]
+GAUSSIAN_WEIGHTS_SQL = _SQL["GAUSSIAN_WEIGHTS_SQL"]
+KERNEL_MASS_SQL = _SQL["KERNEL_MASS_SQL"]
+WEIGHTED_SUMS_SQL = _SQL["WEIGHTED_SUMS_SQL"]
+WEIGHTED_MEANS_SQL = _SQL["WEIGHTED_MEANS_SQL"]
+NEIGHBOR_COUNTS_SQL = _SQL["NEIGHBOR_COUNTS_SQL"]

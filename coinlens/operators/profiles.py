@@ -85,3 +85,41 @@ def log_scaled_profiles(profiles: DataFrame, id_col: str = "address") -> DataFra
         F.log1p(F.col("output_total").cast("double")).alias("y"),
         F.log1p(F.col("num_legs").cast("double")).alias("z"),
     )
+
+
+# -- Reference SQL (DuckDB, over a view ``ledger_lines``) stating what the operators return ----------
+
+
+def _profiles_sql() -> dict[str, str]:
+    from coinlens.sources.ledger_text import PARSED_LINES_CTES
+
+    enc = f"""{PARSED_LINES_CTES},
+enc AS (
+  SELECT address, ts,
+         CASE WHEN direction = 'input' THEN coalesce(value, 0) ELSE 0 END AS spent,
+         CASE WHEN direction = 'input' THEN 0 ELSE coalesce(value, 0) END AS received
+  FROM parsed WHERE address IS NOT NULL),
+profiles AS (
+  SELECT address, CAST(sum(spent) AS BIGINT) AS input_total, CAST(sum(received) AS BIGINT) AS output_total,
+         count(*) AS num_legs
+  FROM enc GROUP BY address)"""
+    return {
+        "PROFILE_CTES": enc,
+        "ENCODE_DIRECTION_SQL": f"WITH {enc} SELECT address, CAST(spent AS BIGINT) AS spent, CAST(received AS BIGINT) AS received, 1 AS legs FROM enc",
+        "WALLET_PROFILES_SQL": f"WITH {enc} SELECT * FROM profiles",
+        "PERIOD_PROFILES_SQL": f"""WITH {enc}
+SELECT address, strftime(ts AT TIME ZONE 'UTC', '%Y_%m') AS period, CAST(sum(spent) AS BIGINT) AS input_total,
+       CAST(sum(received) AS BIGINT) AS output_total, count(*) AS num_legs
+FROM enc GROUP BY 1, 2""",
+        "LOG_SCALED_PROFILES_SQL": f"""WITH {enc}
+SELECT address, ln(1 + input_total) AS x, ln(1 + output_total) AS y, ln(1 + num_legs) AS z FROM profiles""",
+    }
+
+
+_SQL = _profiles_sql()
+#: Profiles as CTEs (``parsed``, ``enc``, ``profiles``) for other reference queries.
+PROFILE_CTES = _SQL["PROFILE_CTES"]
+ENCODE_DIRECTION_SQL = _SQL["ENCODE_DIRECTION_SQL"]
+WALLET_PROFILES_SQL = _SQL["WALLET_PROFILES_SQL"]
+PERIOD_PROFILES_SQL = _SQL["PERIOD_PROFILES_SQL"]
+LOG_SCALED_PROFILES_SQL = _SQL["LOG_SCALED_PROFILES_SQL"]

@@ -140,3 +140,73 @@ def monthly_value_flows(tx: DataFrame) -> DataFrame:
         F.coalesce(F.sum(when_normal("output_value")), F.lit(0)).alias("output_value"),
         F.coalesce(F.sum(when_normal("fee")), F.lit(0)).alias("fee"),
     )
+
+
+# -- Reference SQL (DuckDB, over a view ``chain_tx``) stating what the operators return ----------
+
+#: One row per hash (copies are identical, so any copy stands for it).
+DISTINCT_TX_CTE = "tx AS (SELECT * FROM chain_tx QUALIFY row_number() OVER (PARTITION BY hash ORDER BY hash) = 1)"
+#: UTC month label of ``block_timestamp``.
+PERIOD_SQL = "strftime(block_timestamp AT TIME ZONE 'UTC', '%Y_%m')"
+
+DEDUPE_TRANSACTIONS_SQL = """
+SELECT hash, any_value(block_number) AS block_number, any_value(block_timestamp) AS block_timestamp,
+       any_value(is_coinbase) AS is_coinbase, count(*) AS copies
+FROM chain_tx GROUP BY hash
+"""
+
+FILTER_TIME_RANGE_SQL = """
+SELECT hash, block_number, block_timestamp, is_coinbase FROM chain_tx
+WHERE block_timestamp BETWEEN TIMESTAMPTZ '2017-01-01 00:00:00+00' AND TIMESTAMPTZ '2018-12-31 23:59:59+00'
+"""
+
+DROP_COINBASE_SQL = """
+SELECT hash, is_coinbase, input_count, output_count FROM chain_tx WHERE is_coinbase IS DISTINCT FROM true
+"""
+
+TX_SUMMARY_SQL = f"""
+WITH {DISTINCT_TX_CTE}
+SELECT hash, block_number, input_count, output_count, input_value, output_value, fee, {PERIOD_SQL} AS period
+FROM tx WHERE is_coinbase IS DISTINCT FROM true
+"""
+
+ASSIGN_MONTH_SQL = f"""
+WITH {DISTINCT_TX_CTE}
+SELECT hash, block_timestamp, {PERIOD_SQL} AS period,
+       date_trunc('month', block_timestamp AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS month_start,
+       (date_trunc('month', block_timestamp AT TIME ZONE 'UTC') + INTERVAL 1 MONTH) AT TIME ZONE 'UTC' AS next_month_start
+FROM tx
+"""
+
+MONTHLY_VALUE_FLOWS_SQL = f"""
+WITH {DISTINCT_TX_CTE}
+SELECT {PERIOD_SQL} AS period,
+       count(*) FILTER (WHERE is_coinbase IS DISTINCT FROM true) AS tx_count,
+       count(*) FILTER (WHERE is_coinbase) AS coinbase_count,
+       CAST(coalesce(sum(output_value) FILTER (WHERE is_coinbase), 0) AS BIGINT) AS minted,
+       CAST(coalesce(sum(input_value) FILTER (WHERE is_coinbase IS DISTINCT FROM true), 0) AS BIGINT) AS input_value,
+       CAST(coalesce(sum(output_value) FILTER (WHERE is_coinbase IS DISTINCT FROM true), 0) AS BIGINT) AS output_value,
+       CAST(coalesce(sum(fee) FILTER (WHERE is_coinbase IS DISTINCT FROM true), 0) AS BIGINT) AS fee
+FROM tx GROUP BY 1
+"""
+
+VALIDATE_TRANSACTIONS_SQL = f"""
+WITH {DISTINCT_TX_CTE},
+c AS (
+  SELECT hash, input_count, output_count, input_value, output_value, fee, is_coinbase,
+         len(inputs) AS n_in, len(outputs) AS n_out,
+         coalesce(list_sum([coalesce(l.value, 0) FOR l IN inputs]), 0) AS s_in,
+         coalesce(list_sum([coalesce(l.value, 0) FOR l IN outputs]), 0) AS s_out,
+         coalesce(list_bool_or([l.value IS NULL FOR l IN inputs]), false) AS null_in,
+         coalesce(list_bool_or([l.value IS NULL FOR l IN outputs]), false) AS null_out,
+         coalesce(list_bool_or([coalesce(l.value < 0, false) FOR l IN list_concat(inputs, outputs)]), false) AS neg_leg
+  FROM tx)
+SELECT hash, 'input_count' AS reason FROM c WHERE input_count <> n_in
+UNION ALL SELECT hash, 'output_count' FROM c WHERE output_count <> n_out
+UNION ALL SELECT hash, 'input_value' FROM c WHERE input_value <> s_in OR null_in
+UNION ALL SELECT hash, 'output_value' FROM c WHERE output_value <> s_out OR null_out
+UNION ALL SELECT hash, 'fee' FROM c WHERE is_coinbase IS DISTINCT FROM true AND fee <> input_value - output_value
+UNION ALL SELECT hash, 'negative' FROM c WHERE input_value < 0 OR output_value < 0 OR fee < 0 OR neg_leg
+UNION ALL SELECT hash, 'coinbase_inputs' FROM c WHERE is_coinbase AND n_in > 0
+UNION ALL SELECT hash, 'coinbase_flag' FROM c WHERE is_coinbase IS NULL
+"""

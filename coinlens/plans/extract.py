@@ -129,3 +129,33 @@ def stage_monthly(spark: SparkSession, tx: DataFrame, root: str, months: list[st
     write_partitioned(distinct_transactions(staged), root, spread_by=["hash"])
     stored = read_partitioned(spark, root)
     return stored.groupBy("period").agg(F.countDistinct("hash").alias("tx_count"))
+
+
+# -- Reference SQL (DuckDB, over ``chain_tx``): the manifest of a clean 2017_01..2018_12 extract ----
+
+
+def _manifest_sql() -> str:
+    from coinlens.operators.ledger import LEDGER_CTES
+
+    window = "ts >= TIMESTAMPTZ '2017-01-01 00:00:00+00' AND ts < TIMESTAMPTZ '2019-01-01 00:00:00+00'"
+    return f"""WITH {LEDGER_CTES},
+s AS (SELECT strftime(k.ts AT TIME ZONE 'UTC', '%Y_%m') AS period, count(*) AS tx_count, sum(t.fee) AS fee
+      FROM kept k JOIN (SELECT DISTINCT hash, fee FROM chain_tx) t USING (hash) WHERE {window.replace('ts', 'k.ts')} GROUP BY 1),
+l AS (SELECT period, count(*) FILTER (WHERE direction = 'input') AS input_legs,
+             count(*) FILTER (WHERE direction = 'output') AS output_legs,
+             sum(coalesce(value, 0)) FILTER (WHERE direction = 'input') AS input_value,
+             sum(coalesce(value, 0)) FILTER (WHERE direction = 'output') AS output_value
+      FROM ledger WHERE {window} GROUP BY period)
+SELECT s.period, s.tx_count, coalesce(l.input_legs, 0) AS input_legs, coalesce(l.output_legs, 0) AS output_legs,
+       CAST(coalesce(l.input_value, 0) AS BIGINT) AS input_value, CAST(coalesce(l.output_value, 0) AS BIGINT) AS output_value,
+       CAST(s.fee AS BIGINT) AS fee
+FROM s LEFT JOIN l USING (period)"""
+
+
+EXTRACT_MANIFEST_SQL = _manifest_sql()
+
+#: Distinct transactions per month, coinbase included.
+STAGED_MONTHS_SQL = """
+SELECT strftime(block_timestamp AT TIME ZONE 'UTC', '%Y_%m') AS period, count(DISTINCT hash) AS tx_count
+FROM chain_tx GROUP BY 1
+"""

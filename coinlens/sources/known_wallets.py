@@ -81,3 +81,36 @@ def small_table(df: DataFrame, limit: int = KNOWN_WALLETS_BROADCAST_LIMIT) -> Da
     """
     cached = df.cache()
     return F.broadcast(cached) if cached.count() <= limit else cached
+
+
+# -- Reference SQL (DuckDB, over a view ``wallet_lists``) stating what the readers return ----------
+
+#: Accepted list lines as a CTE ``kw_lines`` with ``list_file, address``.
+KNOWN_LINES_CTE = r"""
+kw_lines AS (
+  SELECT list_file, regexp_replace(split_part(line, ',', 2), '^\s+|\s+$', '', 'g') AS address
+  FROM wallet_lists
+  WHERE regexp_replace(line, '^\s+|\s+$', '', 'g') <> ''
+    AND NOT starts_with(regexp_replace(line, '^\s+|\s+$', '', 'g'), '#')
+    AND len(string_split(line, ',')) >= 2)
+"""
+
+#: The combined table as a CTE ``known``.
+KNOWN_CTE = f"""{KNOWN_LINES_CTE},
+known AS (
+  SELECT DISTINCT address,
+         CASE list_file WHEN 'exchanges.txt' THEN 'exchange' WHEN 'pool.txt' THEN 'pool'
+                        WHEN 'services.txt' THEN 'service' WHEN 'gambling.txt' THEN 'gambling' END AS category
+  FROM kw_lines
+  WHERE list_file IN ('exchanges.txt', 'pool.txt', 'services.txt', 'gambling.txt')
+    AND address <> '' AND address <> 'address')
+"""
+
+READ_KNOWN_WALLETS_SQL = f"""WITH {KNOWN_LINES_CTE}
+SELECT address, 'exchange' AS category FROM kw_lines
+WHERE list_file = 'exchanges.txt' AND address <> '' AND address <> 'address'
+"""
+COMBINE_KNOWN_WALLETS_SQL = f"WITH {KNOWN_CTE} SELECT address, category FROM known"
+MULTI_CATEGORY_WALLETS_SQL = f"""WITH {KNOWN_CTE}
+SELECT address, list_sort(list(DISTINCT category)) AS categories FROM known GROUP BY address HAVING count(DISTINCT category) >= 2
+"""

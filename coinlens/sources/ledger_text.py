@@ -102,3 +102,50 @@ def misfiled_ledger_lines(lines: DataFrame) -> DataFrame:
         F.count(F.when(accepted & F.col("ts").isNull(), 1)).alias("no_date"),
         F.count(F.when(other, 1)).alias("other_month"),
     )
+
+
+# -- Reference SQL (DuckDB, over a view ``ledger_lines``) stating what the parsers return ----------
+
+#: Every line classified, as CTEs ``ll_fields`` and ``ll_all`` (``reason`` null when accepted).
+PARSED_LINES_CTES = r"""
+ll_fields AS (
+  SELECT source_file, line,
+         coalesce(regexp_matches(line, '^([^,]*), ([^,]*), \[(.*)\], ([^,]*)$'), false) AS ok,
+         regexp_extract(line, '^([^,]*), ([^,]*), \[(.*)\], ([^,]*)$', 1) AS g1,
+         regexp_extract(line, '^([^,]*), ([^,]*), \[(.*)\], ([^,]*)$', 2) AS g2,
+         regexp_extract(line, '^([^,]*), ([^,]*), \[(.*)\], ([^,]*)$', 3) AS g3,
+         regexp_extract(line, '^([^,]*), ([^,]*), \[(.*)\], ([^,]*)$', 4) AS g4
+  FROM ledger_lines),
+ll_typed AS (
+  SELECT *, CASE WHEN regexp_matches(g4, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                 THEN try_cast(g4 AS DECIMAL(38,9)) END AS dec
+  FROM ll_fields),
+ll_all AS (
+  SELECT source_file, line, g1 AS direction,
+         coalesce(try_strptime(g2, '%Y-%m-%d %H:%M:%S%z'), try_strptime(g2, '%Y-%m-%d %H:%M:%S.%f%z')) AS ts,
+         regexp_extract_all(g3, 'u?''([^'']*)''', 1) AS addresses,
+         CASE WHEN dec IS NOT NULL AND dec = floor(dec) THEN try_cast(dec AS BIGINT) END AS value,
+         CASE WHEN NOT ok THEN 'layout'
+              WHEN NOT (g4 = 'None' OR (dec IS NOT NULL AND dec = floor(dec) AND try_cast(dec AS BIGINT) IS NOT NULL)) THEN 'value'
+         END AS reason
+  FROM ll_typed),
+parsed AS (
+  SELECT source_file, direction, ts, addresses,
+         CASE WHEN len(addresses) > 0 THEN array_to_string(list_sort(addresses), '+') END AS address, value
+  FROM ll_all WHERE reason IS NULL)
+"""
+
+READ_LEDGER_SQL = "SELECT source_file, line FROM ledger_lines"
+PARSE_LEDGER_SQL = f"WITH {PARSED_LINES_CTES} SELECT * FROM parsed"
+LEDGER_REJECTS_SQL = f"WITH {PARSED_LINES_CTES} SELECT source_file, line, reason FROM ll_all WHERE reason IS NOT NULL"
+
+MISFILED_LEDGER_LINES_SQL = rf"""
+WITH {PARSED_LINES_CTES}
+SELECT source_file, count(*) AS lines,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+       count(*) FILTER (WHERE reason IS NULL AND ts IS NULL) AS no_date,
+       count(*) FILTER (WHERE reason IS NULL AND ts IS NOT NULL AND (
+           NOT regexp_matches(source_file, '^wallets[0-9]{{4}}_[0-9]{{2}}\.txt$')
+           OR strftime(ts AT TIME ZONE 'UTC', '%Y_%m') <> substr(source_file, 8, 7))) AS other_month
+FROM ll_all GROUP BY source_file
+"""
