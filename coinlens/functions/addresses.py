@@ -12,4 +12,4 @@ def composite_address(addresses: Column | str) -> Column:
     an address stays in the ledger but never forms a profile.
     """
     col = F.col(addresses) if isinstance(addresses, str) else addresses
-    return F.when(F.size(col) > 0, F.array_join(F.array_sort(col), "+"))
+    return F.when(F.size(col) > 0, F.array_join(F.sort_array(col), "+"))

@@ -106,8 +106,11 @@ def shift_once(
         F.sum(w).alias("_mass"),
         *[F.sum(w * F.col("n_" + f)).alias("_s_" + f) for f in features],
         F.sum("n_m").alias("neighbours"),
+        F.count(F.lit(1)).alias("_positions"),
     )
-    moved = [(F.col("_s_" + f) / F.col("_mass")) for f in features]
+    # A point whose only neighbours sit exactly on it stays put (no w*x/w rounding).
+    alone = F.col("_positions") == 1
+    moved = [F.when(alone, F.col(f)).otherwise(F.col("_s_" + f) / F.col("_mass")) for f in features]
     deltas = [mv - F.col(f) for mv, f in zip(moved, features)]
     shift = F.sqrt(sum((d * d for d in deltas[1:]), deltas[0] * deltas[0]))
     return sums.select(

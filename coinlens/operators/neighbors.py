@@ -34,22 +34,10 @@ def _cell(c: str, radius: float) -> Column:
     return F.floor(F.col(c) / F.lit(radius)).cast("long")
 
 
-def _neighbour_cells(grid: list[str], radius: float) -> Column:
-    """Array of the cells (own cell included) a point must be matched against."""
-    limit = radius * radius * (1.0 + _PRUNE_SLACK)
-    entries = []
-    for combo in itertools.product((-1, 0, 1), repeat=len(grid)):
-        gaps = []
-        for axis, offset in zip(grid, combo):
-            base = F.col(f"_h_{axis}").cast("double") * F.lit(radius)
-            if offset == -1:
-                gaps.append(F.col(axis) - base)
-            elif offset == 1:
-                gaps.append(base + F.lit(radius) - F.col(axis))
-        keep = F.lit(True) if not gaps else sum((g * g for g in gaps[1:]), gaps[0] * gaps[0]) < F.lit(limit)
-        cells = [(F.col(f"_h_{axis}") + F.lit(offset)).alias(f"_c{i}") for i, (axis, offset) in enumerate(zip(grid, combo))]
-        entries.append(F.struct(*cells, keep.alias("_keep")))
-    return F.filter(F.array(*entries), lambda s: s["_keep"])
+def _offsets(n_axes: int) -> Column:
+    """Literal array of all cell offsets in {-1, 0, 1}^n_axes."""
+    combos = itertools.product((-1, 0, 1), repeat=n_axes)
+    return F.array(*[F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(c)]) for c in combos])
 
 
 def radius_join(
@@ -69,20 +57,32 @@ def radius_join(
     keys = list(keys)
     grid = list(features[:3])
     cell_cols = [f"_c{i}" for i in range(len(grid))]
+    r = F.lit(radius)
+    limit = radius * radius * (1.0 + _PRUNE_SLACK)
 
-    homed = left.select("*", *[_cell(a, radius).alias(f"_h_{a}") for a in grid])
-    exploded = homed.select(*left.columns, F.inline(_neighbour_cells(grid, radius))).drop("_keep")
+    # Left side: one row per neighbouring cell that can still hold a point within the radius.
+    homed = left.select("*", *[_cell(a, radius).alias(f"_h{i}") for i, a in enumerate(grid)])
+    spread = homed.select("*", F.explode(_offsets(len(grid))).alias("_o"))
+    gaps = []
+    for i, a in enumerate(grid):
+        o, base = F.col("_o")[f"o{i}"], F.col(f"_h{i}").cast("double") * r
+        gaps.append(F.when(o == -1, F.col(a) - base).when(o == 1, base + r - F.col(a)).otherwise(F.lit(0.0)))
+    reach = sum((g * g for g in gaps[1:]), gaps[0] * gaps[0])
+    exploded = spread.where(reach < F.lit(limit)).select(
+        *left.columns, *[(F.col(f"_h{i}") + F.col("_o")[f"o{i}"]).alias(c) for i, c in enumerate(cell_cols)]
+    )
 
+    # Right side: each point in its home cell only, so no pair can appear twice.
     renamed = right.select(
         *[F.col(c) for c in keys],
         *[F.col(c).alias(NEIGHBOR_PREFIX + c) for c in right.columns if c not in keys],
     )
-    right_homed = renamed.select("*", *[_cell(NEIGHBOR_PREFIX + a, radius).alias(f"_c{i}") for i, a in enumerate(grid)])
+    right_homed = renamed.select("*", *[_cell(NEIGHBOR_PREFIX + a, radius).alias(c) for a, c in zip(grid, cell_cols)])
 
     joined = exploded.join(right_homed, keys + cell_cols).drop(*cell_cols)
     diffs = [F.col(f) - F.col(NEIGHBOR_PREFIX + f) for f in features]
     d2 = sum((d * d for d in diffs[1:]), diffs[0] * diffs[0])
-    return joined.withColumn("d2", d2).withColumn("distance", F.sqrt("d2")).where(F.col("distance") < F.lit(radius))
+    return joined.withColumn("d2", d2).withColumn("distance", F.sqrt("d2")).where(F.col("distance") < r)
 
 
 def point_pairs(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinlens.functions.parsing import parse_ledger_columns
+from coinlens.functions.parsing import ledger_line_fields, parse_ledger_columns
 
 
 def read_ledger_files(spark: SparkSession, path: str) -> DataFrame:
@@ -26,11 +26,17 @@ def read_ledger(lines: DataFrame) -> DataFrame:
 
 
 def classify_ledger_lines(lines: DataFrame) -> DataFrame:
-    cols = parse_ledger_columns("line")
+    """Every line with its parsed fields and ``reason`` (null when the line is accepted).
+
+    All fields come from one struct evaluated once per line, so each regular
+    expression runs once; filters on ``reason`` cannot be pushed beneath that
+    evaluation (they would re-run the expressions on the raw lines).
+    """
+    raw = ledger_line_fields("line")
+    staged = lines.select("source_file", "line", *[c.alias("_" + k) for k, c in raw.items()])
+    cols = parse_ledger_columns({k: F.col("_" + k) for k in raw})
     reason = F.when(~cols["layout_ok"], F.lit("layout")).when(~cols["value_ok"], F.lit("value"))
-    return lines.select(
-        "source_file",
-        "line",
+    parsed = F.struct(
         reason.alias("reason"),
         cols["direction"].alias("direction"),
         cols["ts"].alias("ts"),
@@ -38,6 +44,7 @@ def classify_ledger_lines(lines: DataFrame) -> DataFrame:
         cols["address"].alias("address"),
         cols["value"].alias("value"),
     )
+    return staged.select("source_file", "line", F.inline(F.array(parsed)))
 
 
 def parse_ledger(lines: DataFrame) -> DataFrame:
