@@ -37,6 +37,10 @@ from coinlens.session import path_exists, scratch_path
 
 FEATURES = ("x", "y", "z")
 
+#: Distinct points from which later passes recompute only the points that can still
+#: move.  Below it a full pass costs less than working out which points can move.
+ACTIVE_SET_MIN_POINTS = 200_000
+
 
 @dataclass(frozen=True)
 class MeanShiftSettings:
@@ -205,7 +209,7 @@ class MeanShiftRun:
     def trace(self, tol: float) -> DataFrame:
         """Per pass: ordered neighbour pairs, largest shift and points still moving."""
         spark = self.store.spark
-        tables = [spark.read.parquet(self.store.path(k)).where(F.col("pass") == k) for k in range(1, self.passes + 1)]
+        tables = [spark.read.parquet(self.store.path(k)).withColumn("pass", F.lit(k)) for k in range(1, self.passes + 1)]
         if not tables:
             raise ValueError("the run has no passes")
         allp = tables[0]
@@ -233,7 +237,9 @@ class MeanShift:
         features: tuple[str, ...] | list[str] = FEATURES,
         keys: tuple[str, ...] | list[str] = (),
         store: str | None = None,
+        active_set_min_points: int = ACTIVE_SET_MIN_POINTS,
     ):
+        self.active_set_min_points = active_set_min_points
         self.settings = settings or MeanShiftSettings()
         self.id_col = id_col
         self.features = tuple(features)
@@ -251,48 +257,80 @@ class MeanShift:
         start = store.write(_start_table(distinct, list(self.keys), list(self.features)), 0)
         return store, members, start
 
+    def _active(self, current: DataFrame, eligible: DataFrame, k: int, reach: float | None, fixed_neighbours: bool) -> DataFrame:
+        """Points whose position can change in pass ``k + 1``.
+
+        A point keeps its position unless it moved in pass ``k`` or a point that moved
+        in pass ``k`` lies within ``radius + largest shift`` of it (then, and only
+        then, its neighbour set or a neighbour's position may have changed).  With
+        fixed neighbours only the moved points themselves can move again.
+        """
+        keys, features = list(self.keys), list(self.features)
+        moved = current.where((F.col("pass") == k) & (F.col("shift") > 0))
+        if fixed_neighbours or reach is None:
+            return eligible.join(moved.select("pid", *keys), ["pid", *keys], "left_semi")
+        probes = moved.select("pid", *keys, *features)
+        near = radius_join(probes, eligible.select("pid", *keys, *features), features, reach, keys)
+        return eligible.join(near.select(F.col("n_pid").alias("pid"), *keys).distinct(), ["pid", *keys], "left_semi")
+
     def _run(self, store, members, start, k0, passes, until_converged, freeze, neighbours_fixed=None) -> MeanShiftRun:
         s, keys, features = self.settings, list(self.keys), list(self.features)
+        per_group = bool(keys) and until_converged and freeze is None
         current, k, converged = start, k0, False
+        first = current.agg(
+            F.max(F.when(F.col("pass") == k0, F.col("shift"))).alias("largest"),
+            F.count(F.lit(1)).alias("points"),
+            F.count(F.when((F.col("pass") == k0) & (F.col("shift") > 0), 1)).alias("moving"),
+        ).first()
+        largest = None if k0 == 0 else first["largest"]
+        points, moving = first["points"], (first["moving"] if k0 > 0 else first["points"])
         while k < passes:
-            k += 1
-            if freeze == "point":
-                movers = current.where(F.col("settled_pass").isNull())
-                nbrs = current
-            elif keys and until_converged:
-                movers = current.where(F.col("settled_pass").isNull())
-                nbrs = movers
+            eligible = current.where(F.col("settled_pass").isNull()) if (freeze == "point" or per_group) else current
+            nbrs = neighbours_fixed if neighbours_fixed is not None else (eligible if per_group else current)
+            if k == 0 or points < self.active_set_min_points or 2 * moving > points:
+                movers = eligible
             else:
-                movers = current
-                nbrs = current
-            if neighbours_fixed is not None:
-                nbrs = neighbours_fixed
+                reach = None if largest is None else s.radius + largest
+                movers = self._active(current, eligible, k, reach, neighbours_fixed is not None)
+            k += 1
             moved = shift_once(movers, nbrs, s, features, keys)
             if freeze == "point":
-                settled = F.when(F.col("shift") <= F.lit(s.tol), F.lit(k)).cast("int")
-                moved = _stamp(moved, k, settled)
-                rest = current.where(F.col("settled_pass").isNotNull())
-                nxt = moved.unionByName(rest)
-            elif keys and until_converged:
+                moved = _stamp(moved, k, F.when(F.col("shift") <= F.lit(s.tol), F.lit(k)).cast("int"))
+            elif per_group:
                 gmax = moved.groupBy(*keys).agg(F.max("shift").alias("_gmax"))
-                settled = F.when(F.col("_gmax") <= F.lit(s.tol), F.lit(k)).cast("int")
-                moved = _stamp(moved.join(gmax, keys), k, settled).drop("_gmax")
-                rest = current.where(F.col("settled_pass").isNotNull())
-                nxt = moved.unionByName(rest)
+                gmax = eligible.select(*keys).distinct().join(gmax, keys, "left")
+                moved = _stamp(moved.join(gmax, keys), k, F.when(F.coalesce(F.col("_gmax"), F.lit(0.0)) <= F.lit(s.tol), F.lit(k)).cast("int")).drop("_gmax")
             else:
-                nxt = _stamp(moved, k, F.lit(None).cast("int"))
-            current = store.write(nxt.select(*start.columns), k)
+                moved = _stamp(moved, k, F.lit(None).cast("int"))
+            # Points that could not move keep position and neighbour count; their shift is 0.
+            still = current.join(movers.select("pid", *keys), ["pid", *keys], "left_anti")
+            still = still.withColumn("shift", F.when(F.col("settled_pass").isNull(), F.lit(0.0)).otherwise(F.col("shift")))
+            if per_group:
+                # A group whose points all kept still has converged in this pass.
+                done = still.where(F.col("settled_pass").isNull()).join(
+                    moved.select(*keys).distinct(), keys, "left_anti"
+                )
+                settled_now = done.select("pid", *keys).withColumn("_done", F.lit(k))
+                still = still.join(settled_now, ["pid", *keys], "left").withColumn(
+                    "settled_pass", F.coalesce("settled_pass", "_done").cast("int")
+                ).withColumn("pass", F.when(F.col("_done").isNotNull(), F.lit(k)).otherwise(F.col("pass"))).drop("_done")
+            current = store.write(moved.unionByName(still).select(*start.columns), k)
+            stats = current.agg(
+                F.max(F.when(F.col("pass") == k, F.col("shift"))).alias("largest"),
+                F.count(F.when(F.col("settled_pass").isNull(), 1)).alias("unsettled"),
+                F.count(F.when((F.col("pass") == k) & (F.col("shift") > 0), 1)).alias("moving"),
+            ).first()
+            largest = stats["largest"] if stats["largest"] is not None else 0.0
+            moving = stats["moving"]
             if not until_converged:
                 continue
-            if freeze == "point" or keys:
-                if current.where(F.col("settled_pass").isNull()).limit(1).count() == 0:
-                    converged = True
-                    break
-            else:
-                largest = current.agg(F.max("shift")).first()[0]
-                if largest is not None and largest <= s.tol:
+            if freeze == "point" or per_group:
+                if stats["unsettled"] == 0:
                     converged = True
                     break
+            elif largest <= s.tol:
+                converged = True
+                break
         return MeanShiftRun(current, members, k, converged, store, self.id_col, self.keys, self.features)
 
     # -- public runs --------------------------------------------------------------------

@@ -163,3 +163,29 @@ def test_groups_stop_on_their_own(spark):
     assert approx(got[("2017_01", "a")], (2.0, 1.0, 1.5))
     assert got[("2017_02", "c")] == (0.0, 0.0, 1.0)
     assert got[("2017_02", "a")] == (50.0, 0.0, 1.0)
+
+
+@pytest.mark.parametrize("mode", ["fixed", "converged", "frozen", "original"])
+def test_active_set_equals_full_recompute(spark, mode):
+    import random
+
+    rnd = random.Random(9)
+    rows = [(f"a{i:03d}", rnd.uniform(0, 40), rnd.uniform(0, 40), float(rnd.choice([1, 2]))) for i in range(120)]
+    rows += WAKE + [("far", 500.0, 0.0, 1.0)]
+    p = pts(spark, rows)
+
+    def run(threshold):
+        ms = MeanShift(active_set_min_points=threshold)
+        if mode == "fixed":
+            return ms.fixed_passes(p, 4)
+        if mode == "converged":
+            return ms.converged(p)
+        if mode == "frozen":
+            return ms.frozen(p)
+        return ms.original_points(p, 4)
+
+    full, active = run(10**9), run(0)
+    assert (full.passes, full.converged) == (active.passes, active.converged)
+    a, b = by_id(full.positions()), by_id(active.positions())
+    assert a.keys() == b.keys()
+    assert all(approx(a[k], b[k], 1e-9) for k in a)
