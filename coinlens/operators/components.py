@@ -16,32 +16,32 @@ from pyspark.sql import functions as F
 from coinlens.session import scratch_path
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    """Both directions of each edge, self-loops dropped."""
-    e = edges.where(F.col("u") != F.col("v"))
-    return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
-    sym = _undirected(edges)
+    """Point every neighbour larger than a node at the smallest node in its neighbourhood."""
+    sym = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     low = sym.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("mu"))
     return sym.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("mu").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    oriented = edges.where(F.col("u") != F.col("v")).select(
-        F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
-    ).distinct()
+    """Point a node and its smaller neighbours at the smallest of those neighbours."""
+    oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     low = oriented.groupBy("u").agg(F.min("v").alias("mu"))
-    joined = oriented.join(low, "u")
-    moved = joined.select(F.col("v").alias("u"), F.col("mu").alias("v")).where(F.col("u") != F.col("v"))
-    anchor = low.select("u", F.col("mu").alias("v"))
-    return moved.unionByName(anchor).distinct()
+    moved = oriented.join(low, "u").select(F.col("v").alias("u"), F.col("mu").alias("v")).where(F.col("u") != F.col("v"))
+    return moved.unionByName(low.select("u", F.col("mu").alias("v"))).distinct()
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-    return (row[0], row[1])
+def _are_stars(edges: DataFrame) -> bool:
+    """True when every node has at most one edge and it leads to a node without edges.
+
+    Edges then form one star per component around its smallest node, which is the
+    fixed point of the two operations.
+    """
+    counts = edges.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("u").alias("nodes")).first()
+    if counts["n"] != counts["nodes"]:
+        return False
+    chained = edges.join(edges.select(F.col("u").alias("v")).distinct(), "v", "left_semi")
+    return chained.limit(1).count() == 0
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, store: str | None = None, max_rounds: int = 200) -> DataFrame:
@@ -55,20 +55,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, store: str | None =
     current = edges.select(F.col("u").cast("string"), F.col("v").cast("string")).where(
         F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v"))
     )
-    previous = None
     for round_no in range(1, max_rounds + 1):
-        nxt = _small_star(_large_star(current))
-        path = f"{root}/round={round_no:04d}"
-        nxt.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-        fp = _fingerprint(current)
-        if fp == previous:
+        # Both half-steps are written out: each reads its input several times, and a
+        # recomputed large-star plan inside the small-star would multiply the work.
+        large = f"{root}/round={round_no:04d}/large"
+        _large_star(current).write.mode("overwrite").parquet(large)
+        small = f"{root}/round={round_no:04d}/small"
+        _small_star(spark.read.parquet(large)).write.mode("overwrite").parquet(small)
+        current = spark.read.parquet(small)
+        if _are_stars(current):
             break
-        previous = fp
     else:
         raise RuntimeError("connected components did not settle within max_rounds")
-    # After convergence every non-root node has exactly one edge, to its root.
-    labels = current.groupBy("u").agg(F.min("v").alias("component"))
+    # Every non-root node now has exactly one edge, to its root.
+    labels = current.select("u", F.col("v").alias("component"))
     return nodes.select("node").distinct().join(labels, F.col("node") == F.col("u"), "left").select(
         "node", F.coalesce(F.least("component", "node"), F.col("node")).alias("component")
     )
