@@ -81,9 +81,10 @@ def build_ledger(tx: DataFrame, assume_distinct: bool = False) -> DataFrame:
 
 def key_by_address(tx: DataFrame) -> DataFrame:
     """Every distinct stored address list of any leg (coinbase included) with its composite key."""
+    none = F.array().cast("array<array<string>>")
     lists = F.concat(
-        F.transform(F.coalesce(F.col("inputs"), _empty_legs()), lambda leg: leg["addresses"]),
-        F.transform(F.coalesce(F.col("outputs"), _empty_legs()), lambda leg: leg["addresses"]),
+        F.coalesce(F.transform(F.col("inputs"), lambda leg: leg["addresses"]), none),
+        F.coalesce(F.transform(F.col("outputs"), lambda leg: leg["addresses"]), none),
     )
     return (
         tx.select(F.explode(lists).alias("addresses"))

@@ -39,8 +39,8 @@ LOG_RADIUS, LOG_BANDWIDTH = 0.5, 0.25
 
 
 # -- shared inputs -------------------------------------------------------------------------
-def _tx(spark, data_dir) -> DataFrame:
-    return tables.transactions(spark, data_dir)
+def _tx(spark, data_dir, leg_fields: tuple[str, ...] | None = None) -> DataFrame:
+    return tables.transactions(spark, data_dir, leg_fields)
 
 
 def _ledger(spark, data_dir) -> DataFrame:
@@ -88,16 +88,18 @@ def run_dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per hash with its delivery count; the de-duplicated table is written."""
     out = scratch_path(spark, "dedupe")
     tx = _tx(spark, data_dir)
-    copies = tx.groupBy("hash").agg(F.count(F.lit(1)).alias("copies"))
-    write_table(T.distinct_transactions(tx).join(copies, "hash"), out)
+    others = [c for c in tx.columns if c != "hash"]
+    one = tx.groupBy("hash").agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies"))
+    write_table(one, out)
     return spark.read.parquet(out).select("hash", "block_number", "block_timestamp", "is_coinbase", "copies")
 
 
 def run_validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed checks per transaction; failures are quarantined and clean rows passed on."""
     out = scratch_path(spark, "validate")
-    clean, failures = T.split_valid(_tx(spark, data_dir))
+    failures = T.validation_failures(_tx(spark, data_dir, ("value",)))
     write_table(failures, f"{out}/quarantine")
+    clean = _tx(spark, data_dir).join(spark.read.parquet(f"{out}/quarantine").select("hash").distinct(), "hash", "left_anti")
     write_table(T.distinct_transactions(clean), f"{out}/clean")
     return spark.read.parquet(f"{out}/quarantine")
 
@@ -129,7 +131,7 @@ def run_monthly_value_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_reconcile_summary_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly stored totals against leg values."""
-    return L.reconcile_summary_ledger(_tx(spark, data_dir))
+    return L.reconcile_summary_ledger(_tx(spark, data_dir, ("value",)))
 
 
 def run_stage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +162,7 @@ def run_build_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_key_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct stored address list with its composite key."""
-    return L.key_by_address(_tx(spark, data_dir))
+    return L.key_by_address(_tx(spark, data_dir, ("addresses",)))
 
 
 def run_write_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,22 @@ TRANSACTIONS = T.StructType(
     ]
 )
 
+
+
+def transactions_schema(leg_fields: tuple[str, ...] | None = None) -> T.StructType:
+    """The transaction schema, optionally with legs narrowed to some of their fields.
+
+    Reading only ``value`` (or only ``addresses``) of the legs skips the other
+    nested column in the Parquet files entirely.
+    """
+    if not leg_fields:
+        return TRANSACTIONS
+    leg = T.StructType([f for f in LEG.fields if f.name in leg_fields])
+    return T.StructType(
+        [T.StructField(f.name, T.ArrayType(leg, True), True) if f.name in ("inputs", "outputs") else f for f in TRANSACTIONS.fields]
+    )
+
+
 #: Raw ledger text, one row per line of a ledger file.
 LEDGER_LINES = T.StructType(
     [

@@ -24,9 +24,9 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nested transaction table, read with the declared schema."""
-    return spread(scan_transactions(spark, table_path(data_dir, "chain_tx")))
+def transactions(spark: SparkSession, data_dir: str, leg_fields: tuple[str, ...] | None = None) -> DataFrame:
+    """The nested transaction table, read with the declared schema (legs optionally narrowed)."""
+    return spread(scan_transactions(spark, table_path(data_dir, "chain_tx"), leg_fields=leg_fields))
 
 
 def ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from coinlens.schemas import TRANSACTIONS
+from coinlens.schemas import TRANSACTIONS, transactions_schema
 
 
 def _compatible(declared: T.DataType, found: T.DataType) -> bool:
@@ -36,18 +36,25 @@ def check_schema(found: T.StructType, declared: T.StructType = TRANSACTIONS) ->
         raise TypeError("transaction input contradicts the declared schema: " + "; ".join(wrong))
 
 
-def scan_transactions(spark: SparkSession, path: str, fmt: str = "parquet", columns: list[str] | None = None) -> DataFrame:
+def scan_transactions(
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    columns: list[str] | None = None,
+    leg_fields: tuple[str, ...] | None = None,
+) -> DataFrame:
     """Read nested transactions with the declared schema, unchanged.
 
     Repeated rows, nulls and the order of legs and of addresses inside a leg are
     kept; nothing is recomputed.  The stored schema is checked first (metadata
     only), so a file whose types contradict the declaration fails at once instead
-    of half way through a job.  ``columns`` narrows the scan: only those columns
-    (and, for legs, only the nested fields used) are read.
+    of half way through a job.  ``columns`` narrows the scan to those columns and
+    ``leg_fields`` the legs to those nested fields (``("value",)`` or
+    ``("addresses",)``), so unused nested data is never read.
     """
     if fmt == "parquet":
         check_schema(spark.read.parquet(path).schema)
-    reader = spark.read.schema(TRANSACTIONS).format(fmt)
+    reader = spark.read.schema(transactions_schema(leg_fields)).format(fmt)
     if fmt == "json":
         reader = reader.option("mode", "FAILFAST").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
     df = reader.load(path)
