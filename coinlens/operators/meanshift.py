@@ -400,7 +400,8 @@ def mean_shift_sql(passes: int, blurring: bool = True, radius: float = DEFAULT_R
     """DuckDB SQL for ``passes`` synchronous passes over all pairs (no grid).
 
     ``blurring`` uses the moved points as neighbours; otherwise the original
-    profile points stay the neighbours.  Returns ``address, x, y, z``.
+    profile points stay the neighbours.  A point whose neighbours all sit on it
+    keeps its position exactly.  Returns ``address, x, y, z``.
     """
     from coinlens.operators.neighbors import _kernel_sql, _pairs_sql
     from coinlens.operators.profiles import PROFILE_CTES
@@ -414,7 +415,10 @@ def mean_shift_sql(passes: int, blurring: bool = True, radius: float = DEFAULT_R
         nbrs = f"p{k - 1}" if blurring else "p0"
         ctes.append(
             f"""p{k} AS MATERIALIZED (
-  SELECT address, sum(w * nx) / sum(w) AS x, sum(w * ny) / sum(w) AS y, sum(w * nz) / sum(w) AS z
+  SELECT address,
+         CASE WHEN max(d2) = 0 THEN any_value(ox) ELSE sum(w * nx) / sum(w) END AS x,
+         CASE WHEN max(d2) = 0 THEN any_value(oy) ELSE sum(w * ny) / sum(w) END AS y,
+         CASE WHEN max(d2) = 0 THEN any_value(oz) ELSE sum(w * nz) / sum(w) END AS z
   FROM (SELECT *, {_kernel_sql('d2', bandwidth)} AS w FROM {_pairs_sql(f'p{k - 1}', radius, nbrs)})
   GROUP BY address)"""
         )

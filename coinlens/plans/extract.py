@@ -159,3 +159,45 @@ STAGED_MONTHS_SQL = """
 SELECT strftime(block_timestamp AT TIME ZONE 'UTC', '%Y_%m') AS period, count(DISTINCT hash) AS tx_count
 FROM chain_tx GROUP BY 1
 """
+
+
+def write_ledger(ledger: DataFrame, path: str, as_text: bool = False) -> None:
+    """Store ledger rows by month: Parquet, or text lines in the ledger layout.
+
+    The text form (``direction, timestamp, ['addr', ...], value``) is what older
+    extracts delivered; :func:`coinlens.sources.ledger_text.parse_ledger` reads it back.
+    """
+    if not as_text:
+        write_partitioned(ledger, path, spread_by=["hash"])
+        return
+    from coinlens.functions.text import ledger_line
+    from coinlens.sources.storage import write_text_lines
+
+    lines = ledger.select(ledger_line("direction", "ts", "addresses", "value").alias("line"), "period")
+    write_text_lines(lines, path)
+
+
+def write_tx_summary(summary: DataFrame, path: str, as_text: bool = False) -> None:
+    """Store summary rows by month: Parquet, or text lines in the summary layout."""
+    if not as_text:
+        write_partitioned(summary, path, spread_by=["hash"])
+        return
+    from coinlens.functions.text import summary_line
+    from coinlens.sources.storage import write_text_lines
+
+    fields = ["hash", "block_number", "input_count", "output_count", "input_value", "output_value", "fee"]
+    write_text_lines(summary.select(summary_line(*fields).alias("line"), "period"), path)
+
+
+def read_summary_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Summary text lines written by :func:`write_tx_summary` back as typed rows."""
+    from coinlens.sources.storage import read_text_lines
+
+    parts = F.split(F.col("line"), ", ")
+
+    def field(i: int, kind: str):
+        text = F.get(parts, i)
+        return F.when(text != "None", text.try_cast(kind)).alias(["hash", "block_number", "input_count", "output_count", "input_value", "output_value", "fee"][i])
+
+    lines = read_text_lines(spark, path)
+    return lines.select(field(0, "string"), *[field(i, "bigint") for i in range(1, 7)], "period")

@@ -23,6 +23,7 @@ from coinlens.operators.transactions import not_coinbase
 from coinlens.functions.periods import period_of
 from coinlens.operators.profiles import encode_direction
 from coinlens.schemas import LEDGER_LINES, TRANSACTIONS
+from coinlens.sources.known_wallets import small_table
 from coinlens.sources.ledger_text import classify_ledger_lines
 
 
@@ -191,11 +192,12 @@ def stream_known_wallet_legs(
     """Emit every ledger leg touching a known wallet, once per hash and category.
 
     ``known`` (``address, category``) is a small fixed table joined to the stream
-    (broadcast); the stream is de-duplicated on ``hash`` before exploding.
+    (broadcast once its size is checked); the stream is de-duplicated on ``hash``
+    before exploding.
     """
     tx = transaction_stream(spark, source).where(not_coinbase()).dropDuplicates(["hash"])
     legs = build_ledger(tx, assume_distinct=True).where(F.col("address").isNotNull())
-    hits = legs.join(F.broadcast(known), "address").select(
+    hits = legs.join(small_table(known), "address").select(
         "hash", "direction", "leg_index", "address", "category", "ts", "value"
     )
     _run(

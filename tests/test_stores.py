@@ -49,3 +49,23 @@ def test_profile_store_merges_in_any_order(spark, tmp_path):
     want = sorted(tuple(r) for r in wallet_profiles(parsed.where(F.col("ts").isNotNull())).collect())
     assert got == want == [("a", 4, 6, 2), ("b", 0, 1, 1)]
     assert store.current_version() == 2
+
+
+def test_text_stores_round_trip(spark, tmp_path):
+    from coinlens.operators.ledger import build_ledger
+    from coinlens.operators.transactions import tx_summary
+    from coinlens.sources.ledger_text import parse_ledger
+    from coinlens.sources.storage import read_text_lines
+
+    df = frame(spark, FOUR)
+    ledger_dir, summary_dir = str(tmp_path / "ledger"), str(tmp_path / "summary")
+    X.write_ledger(build_ledger(df), ledger_dir, as_text=True)
+    back = parse_ledger(read_text_lines(spark, ledger_dir).withColumn("source_file", F.col("period")))
+    cols = ["direction", "ts", "addresses", "value"]
+    assert sorted(tuple(r[c] for c in cols) for r in back.collect()) == sorted(
+        tuple(r[c] for c in cols) for r in build_ledger(df).collect()
+    )
+    X.write_tx_summary(tx_summary(df), summary_dir, as_text=True)
+    got = sorted(tuple(r) for r in X.read_summary_lines(spark, summary_dir).collect())
+    want = sorted(tuple(r) for r in tx_summary(df).select(*X.read_summary_lines(spark, summary_dir).columns).collect())
+    assert got == want
