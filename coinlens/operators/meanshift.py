@@ -287,7 +287,8 @@ class MeanShift:
         while k < passes:
             eligible = current.where(F.col("settled_pass").isNull()) if (freeze == "point" or per_group) else current
             nbrs = neighbours_fixed if neighbours_fixed is not None else (eligible if per_group else current)
-            if k == 0 or points < self.active_set_min_points or 2 * moving > points:
+            full = k == 0 or points < self.active_set_min_points or 2 * moving > points
+            if full:
                 movers = eligible
             else:
                 reach = None if largest is None else s.radius + largest
@@ -303,9 +304,12 @@ class MeanShift:
             else:
                 moved = _stamp(moved, k, F.lit(None).cast("int"))
             # Points that could not move keep position and neighbour count; their shift is 0.
-            still = current.join(movers.select("pid", *keys), ["pid", *keys], "left_anti")
-            still = still.withColumn("shift", F.when(F.col("settled_pass").isNull(), F.lit(0.0)).otherwise(F.col("shift")))
-            if per_group:
+            if full:
+                still = current.where(F.col("settled_pass").isNotNull())
+            else:
+                still = current.join(movers.select("pid", *keys), ["pid", *keys], "left_anti")
+                still = still.withColumn("shift", F.when(F.col("settled_pass").isNull(), F.lit(0.0)).otherwise(F.col("shift")))
+            if per_group and not full:
                 # A group whose points all kept still has converged in this pass.
                 done = still.where(F.col("settled_pass").isNull()).join(
                     moved.select(*keys).distinct(), keys, "left_anti"
