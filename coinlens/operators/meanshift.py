@@ -28,6 +28,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,10 +83,19 @@ def collapse_points(
     dropping a point (a NaN point would fail its own radius test).
     """
     features, keys = list(features), list(keys)
-    checked = points.select(id_col, *keys, *[_valid(f).alias(f) for f in features])
+    checked = checked_points(points, id_col, features, keys)
     distinct = checked.groupBy(*keys, *features).agg(F.min(id_col).alias("pid"), F.count(F.lit(1)).alias("m"))
-    members = checked.join(distinct.select(*keys, *features, "pid"), keys + features).select(id_col, *keys, "pid")
-    return members, distinct.select("pid", *keys, *features, "m")
+    return members_of(checked, distinct, id_col, features, keys), distinct.select("pid", *keys, *features, "m")
+
+
+def checked_points(points: DataFrame, id_col: str, features: list[str], keys: list[str]) -> DataFrame:
+    """The point columns, raising an error on null, NaN or infinite features."""
+    return points.select(id_col, *keys, *[_valid(f).alias(f) for f in features])
+
+
+def members_of(checked: DataFrame, distinct: DataFrame, id_col: str, features: list[str], keys: list[str]) -> DataFrame:
+    """``id, keys, pid``: each point's distinct position, found by an equi-join on the features."""
+    return checked.join(distinct.select(*keys, *features, "pid"), keys + features).select(id_col, *keys, "pid")
 
 
 def shift_once(
@@ -252,9 +262,16 @@ class MeanShift:
 
     def _begin(self, points: DataFrame) -> tuple[PassStore, DataFrame, DataFrame]:
         store = self._store(points.sparkSession)
-        members, distinct = collapse_points(points, self.id_col, self.features, self.keys)
-        members = store.write_members(members)
-        start = store.write(_start_table(distinct, list(self.keys), list(self.features)), 0)
+        # The points feed both the members table and pass 0; keep them for the two writes
+        # instead of recomputing the profiles behind them.
+        keys, features = list(self.keys), list(self.features)
+        checked = checked_points(points, self.id_col, features, keys).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _, distinct = collapse_points(checked, self.id_col, features, keys)
+            start = store.write(_start_table(distinct, keys, features), 0)
+            members = store.write_members(members_of(checked, start, self.id_col, features, keys))
+        finally:
+            checked.unpersist()
         return store, members, start
 
     def _active(self, current: DataFrame, eligible: DataFrame, k: int, reach: float | None, fixed_neighbours: bool) -> DataFrame:
