@@ -57,7 +57,7 @@ def kept_transactions(tx: DataFrame, months: list[str]) -> DataFrame:
     return distinct_transactions(picked)
 
 
-def write_extract(kept: DataFrame, root: str, files_per_partition: int = 4) -> None:
+def write_extract(kept: DataFrame, root: str, files_per_partition: int | None = None) -> None:
     """Write the summary and the ledger of already distinct, kept transactions."""
     kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -17,17 +17,20 @@ def write_partitioned(
     path: str,
     partition_col: str = "period",
     fmt: str = "parquet",
-    files_per_partition: int = 4,
+    files_per_partition: int | None = None,
     spread_by: list[str] | None = None,
 ) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds.
 
     Rows are clustered by the partition column and a deterministic hash bucket, so
-    each partition is written by ``files_per_partition`` tasks: few files per month,
-    yet a large month is never funnelled through a single task.  The bucket comes
-    from a hash of ``spread_by`` (default: all columns), so a retried task writes
-    the same rows.
+    each partition is written by up to ``files_per_partition`` tasks (default: the
+    session's ``spark.sql.shuffle.partitions``, the knob sized to the cluster): few
+    files for a small month, yet a large month is never funnelled through a single
+    writer.  The bucket comes from a hash of ``spread_by`` (default: all columns),
+    so a retried task writes the same rows.
     """
+    if files_per_partition is None:
+        files_per_partition = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     cols = spread_by or [c for c in df.columns if c != partition_col]
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(max(1, files_per_partition)))
     (
