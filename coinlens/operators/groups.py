@@ -51,3 +51,20 @@ def radius_components(points: DataFrame, radius: float = DEFAULT_RADIUS, id_col:
     return members.join(per_pid.withColumnRenamed("node", "pid"), "pid").select(
         id_col, F.col("component").alias("component_id"), "component_size"
     )
+
+
+def cospend_group_categories(groups: DataFrame, known: DataFrame) -> DataFrame:
+    """Known categories carried over to common-input groups.
+
+    For every group with at least one listed address and every category present in
+    it: ``labelled``, its listed addresses of that category; ``group_size``; and
+    ``share`` = labelled / group_size.  Addresses spent together usually belong to
+    one owner, so a listed exchange address marks its whole group as exchange-like.
+    ``known`` is small (the lists do not grow with the ledger); pass it through a
+    size-checked broadcast.
+    """
+    hits = groups.join(known, "address").groupBy("group_id", "category").agg(F.count(F.lit(1)).alias("labelled"))
+    sizes = groups.select("group_id", "group_size").distinct()
+    return hits.join(sizes, "group_id").select(
+        "group_id", "category", "labelled", "group_size", (F.col("labelled") / F.col("group_size")).alias("share")
+    )

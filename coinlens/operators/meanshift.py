@@ -336,6 +336,8 @@ class MeanShift:
                     "settled_pass", F.coalesce("settled_pass", "_done").cast("int")
                 ).withColumn("pass", F.when(F.col("_done").isNotNull(), F.lit(k)).otherwise(F.col("pass"))).drop("_done")
             current = store.write(moved.unionByName(still).select(*start.columns), k)
+            if not until_converged and points < self.active_set_min_points:
+                continue  # no stopping test and no active set: the statistics are not needed
             stats = current.agg(
                 F.max(F.when(F.col("pass") == k, F.col("shift"))).alias("largest"),
                 F.count(F.when(F.col("settled_pass").isNull(), 1)).alias("unsettled"),

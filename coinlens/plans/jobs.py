@@ -19,7 +19,7 @@ from coinlens.operators import neighbors as N
 from coinlens.operators import profiles as P
 from coinlens.operators import sketches as S
 from coinlens.operators import transactions as T
-from coinlens.operators.groups import cospend_wallet_groups, radius_components
+from coinlens.operators.groups import cospend_group_categories, cospend_wallet_groups, radius_components
 from coinlens.operators.learning import classify_wallet_category, kmeans_wallet_clusters
 from coinlens.operators.meanshift import MeanShift, MeanShiftSettings
 from coinlens.plans import clustering as K
@@ -245,6 +245,11 @@ def run_cospend_wallet_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return cospend_wallet_groups(_ledger(spark, data_dir))
 
 
+def run_cospend_group_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known categories per common-input group, with their share of the group."""
+    return cospend_group_categories(cospend_wallet_groups(_ledger(spark, data_dir)), _known(spark, data_dir))
+
+
 # -- ledger text and known wallets -----------------------------------------------------------
 def run_read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ledger lines with their file, unchanged."""

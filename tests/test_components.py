@@ -59,3 +59,12 @@ def test_radius_components(spark):
     )
     got = {r["address"]: (r["component_id"], r["component_size"]) for r in radius_components(pts).collect()}
     assert got == {"p": ("p", 3), "q": ("p", 3), "r": ("p", 3), "s": ("s", 2), "t": ("s", 2), "u": ("u", 1)}
+
+
+def test_cospend_group_categories(spark):
+    from coinlens.operators.groups import cospend_group_categories
+
+    groups = spark.createDataFrame([("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1)], "address string, group_id string, group_size bigint")
+    known = spark.createDataFrame([("b", "exchange"), ("c", "exchange"), ("c", "service"), ("z", "pool")], "address string, category string")
+    got = {(r["group_id"], r["category"]): (r["labelled"], r["group_size"], round(r["share"], 6)) for r in cospend_group_categories(groups, known).collect()}
+    assert got == {("a", "exchange"): (2, 3, 0.666667), ("a", "service"): (1, 3, 0.333333)}
