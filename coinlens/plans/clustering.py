@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from coinlens.operators.profiles import (
     wallet_profiles,
 )
 from coinlens.sources.known_wallets import combine_known_wallets, small_table
-from coinlens.sources.ledger_text import ledger_rejects, parse_ledger
+from coinlens.sources.ledger_text import classify_ledger_lines, parse_ledger
 from coinlens.sources.storage import read_partitioned, write_partitioned, write_table
 
 
@@ -33,12 +34,26 @@ def _sub(root: str, name: str) -> str:
 
 
 def profiles_from_lines(spark: SparkSession, lines: DataFrame, root: str | None = None) -> DataFrame:
-    """Parse ledger lines, quarantine rejects and build profiles (written when ``root`` is given)."""
-    profiles = wallet_profiles(parse_ledger(lines))
+    """Parse ledger lines, quarantine rejects and build profiles (written when ``root`` is given).
+
+    The text is parsed once: a compact classified form (the raw line kept only for
+    rejected lines) is kept on the executors while both tables are written.
+    """
     if root is None:
-        return profiles
-    write_table(ledger_rejects(lines), _sub(root, "rejects"))
-    write_table(profiles, _sub(root, "profiles"))
+        return wallet_profiles(parse_ledger(lines))
+    compact = classify_ledger_lines(lines).select(
+        "source_file",
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        "reason",
+        "direction",
+        "address",
+        "value",
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(compact.where(F.col("reason").isNotNull()).select("source_file", "line", "reason"), _sub(root, "rejects"))
+        write_table(wallet_profiles(compact.where(F.col("reason").isNull())), _sub(root, "profiles"))
+    finally:
+        compact.unpersist()
     return spark.read.parquet(_sub(root, "profiles"))
 
 

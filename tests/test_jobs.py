@@ -72,3 +72,17 @@ def test_neighbours_of_a_pass_share_a_cluster(spark, sf0001):
     clustered = cluster_points(run.points)
     pairs = radius_join(clustered, clustered, ["x", "y", "z"])
     assert pairs.where(F.col("cluster_id") != F.col("n_cluster_id")).count() == 0
+
+
+def test_cluster_job_writes_rejects_and_profiles(spark, sf0001, tmp_path):
+    from coinlens.plans.clustering import cluster_wallets
+    from coinlens.sources.ledger_text import ledger_rejects
+
+    root = str(tmp_path / "job")
+    lines = tables.ledger_lines(spark, sf0001)
+    positions = cluster_wallets(spark, lines, root, 1)
+    rejects = sorted(tuple(r) for r in spark.read.parquet(root + "/rejects").collect())
+    assert rejects == sorted(tuple(r) for r in ledger_rejects(lines).collect())
+    stored = sorted(tuple(r) for r in spark.read.parquet(root + "/profiles").collect())
+    assert stored == sorted(tuple(r) for r in jobs._profiles(spark, sf0001).collect())
+    assert positions.count() == len(stored)
