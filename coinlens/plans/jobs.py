@@ -25,6 +25,7 @@ from coinlens.operators.meanshift import MeanShift, MeanShiftSettings
 from coinlens.plans import clustering as K
 from coinlens.plans import extract as X
 from coinlens.plans.profile_store import ProfileStore
+from coinlens.schemas import LEDGER_COLUMNS
 from coinlens.session import scratch_path
 from coinlens.sources import tables
 from coinlens.sources.known_wallets import combine_known_wallets, read_known_wallets, small_table
@@ -169,10 +170,7 @@ def run_write_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger written by month and read back."""
     out = scratch_path(spark, "ledger")
     write_partitioned(_ledger(spark, data_dir), out, spread_by=["hash"])
-    return read_partitioned(spark, out).select(*L_COLUMNS)
-
-
-L_COLUMNS = ["hash", "leg_index", "direction", "ts", "addresses", "address", "value", "period"]
+    return read_partitioned(spark, out).select(*LEDGER_COLUMNS)
 
 
 def run_write_tx_summary(spark: SparkSession, data_dir: str) -> DataFrame:
