@@ -68,3 +68,23 @@ def cospend_group_categories(groups: DataFrame, known: DataFrame) -> DataFrame:
     return hits.join(sizes, "group_id").select(
         "group_id", "category", "labelled", "group_size", (F.col("labelled") / F.col("group_size")).alias("share")
     )
+
+
+def cospend_group_profiles(groups: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Behaviour profiles of whole wallets: address profiles summed per common-input group.
+
+    Every profiled address belongs to its group from :func:`cospend_wallet_groups`;
+    an address that never spent forms a group of its own.  Returns ``group_id,
+    group_size, input_total, output_total, num_legs`` -- the same profile shape, so
+    wallets can be clustered like addresses.  Partial aggregation keeps a very large
+    group from being gathered into one task.
+    """
+    keyed = profiles.join(groups.select("address", "group_id"), "address", "left").withColumn(
+        "group_id", F.coalesce("group_id", "address")
+    )
+    return keyed.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("group_size"),
+        F.sum("input_total").cast("bigint").alias("input_total"),
+        F.sum("output_total").cast("bigint").alias("output_total"),
+        F.sum("num_legs").cast("bigint").alias("num_legs"),
+    )

@@ -19,7 +19,12 @@ from coinlens.operators import neighbors as N
 from coinlens.operators import profiles as P
 from coinlens.operators import sketches as S
 from coinlens.operators import transactions as T
-from coinlens.operators.groups import cospend_group_categories, cospend_wallet_groups, radius_components
+from coinlens.operators.groups import (
+    cospend_group_categories,
+    cospend_group_profiles,
+    cospend_wallet_groups,
+    radius_components,
+)
 from coinlens.operators.learning import classify_wallet_category, kmeans_wallet_clusters
 from coinlens.operators.meanshift import MeanShift, MeanShiftSettings
 from coinlens.plans import clustering as K
@@ -248,6 +253,12 @@ def run_cospend_group_categories(spark: SparkSession, data_dir: str) -> DataFram
     return cospend_group_categories(cospend_wallet_groups(_ledger(spark, data_dir)), _known(spark, data_dir))
 
 
+def run_cospend_group_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wallet-level profiles: chain profiles summed over common-input groups."""
+    ledger = _ledger(spark, data_dir)
+    return cospend_group_profiles(cospend_wallet_groups(ledger), P.chain_profiles(ledger))
+
+
 # -- ledger text and known wallets -----------------------------------------------------------
 def run_read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ledger lines with their file, unchanged."""

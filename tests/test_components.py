@@ -68,3 +68,12 @@ def test_cospend_group_categories(spark):
     known = spark.createDataFrame([("b", "exchange"), ("c", "exchange"), ("c", "service"), ("z", "pool")], "address string, category string")
     got = {(r["group_id"], r["category"]): (r["labelled"], r["group_size"], round(r["share"], 6)) for r in cospend_group_categories(groups, known).collect()}
     assert got == {("a", "exchange"): (2, 3, 0.666667), ("a", "service"): (1, 3, 0.333333)}
+
+
+def test_cospend_group_profiles(spark):
+    from coinlens.operators.groups import cospend_group_profiles
+
+    groups = spark.createDataFrame([("a", "a", 2), ("b", "a", 2)], "address string, group_id string, group_size bigint")
+    profiles = spark.createDataFrame([("a", 10, 2, 2), ("b", 5, 9, 2), ("c", 0, 12, 1)], "address string, input_total bigint, output_total bigint, num_legs bigint")
+    got = sorted(tuple(r) for r in cospend_group_profiles(groups, profiles).collect())
+    assert got == [("a", 2, 15, 11, 4), ("c", 1, 0, 12, 1)]
