@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coinlens.functions.kernels import DEFAULT_RADIUS
 from coinlens.operators.components import connected_components
 from coinlens.operators.meanshift import collapse_points
-from coinlens.operators.neighbors import radius_join
+from coinlens.operators.neighbors import radius_self_join
 
 
 def cospend_wallet_groups(ledger: DataFrame, store: str | None = None) -> DataFrame:
@@ -41,7 +41,7 @@ def radius_components(points: DataFrame, radius: float = DEFAULT_RADIUS, id_col:
     """
     features = ["x", "y", "z"]
     members, distinct = collapse_points(points, id_col, features)
-    pairs = radius_join(distinct, distinct, features, radius).where(F.col("pid") < F.col("n_pid"))
+    pairs = radius_self_join(distinct, features, radius).where(F.col("pid") < F.col("n_pid"))
     edges = pairs.select(F.col("pid").alias("u"), F.col("n_pid").alias("v"))
     nodes = distinct.select(F.col("pid").alias("node"))
     labels = connected_components(nodes, edges, store)

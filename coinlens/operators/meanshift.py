@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinlens.functions.kernels import DEFAULT_BANDWIDTH, DEFAULT_RADIUS, gaussian_weight
-from coinlens.operators.neighbors import radius_join
+from coinlens.operators.neighbors import radius_join, radius_self_join
 from coinlens.session import path_exists, scratch_path
 
 FEATURES = ("x", "y", "z")
@@ -114,7 +114,10 @@ def shift_once(
     """
     features, keys = list(features), list(keys)
     base = ["pid", *keys, *features, "m"]
-    pairs = radius_join(movers.select(*base), neighbours.select(*base), features, settings.radius, keys)
+    if movers is neighbours:
+        pairs = radius_self_join(movers.select(*base), features, settings.radius, keys)
+    else:
+        pairs = radius_join(movers.select(*base), neighbours.select(*base), features, settings.radius, keys)
     w = gaussian_weight(F.col("d2"), settings.bandwidth) * F.col("n_m")
     sums = pairs.groupBy(*base).agg(
         F.sum(w).alias("_mass"),

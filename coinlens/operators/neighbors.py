@@ -85,6 +85,68 @@ def radius_join(
     return joined.withColumn("d2", d2).withColumn("distance", F.sqrt("d2")).where(F.col("distance") < r)
 
 
+def _forward_offsets(n_axes: int) -> Column:
+    """Own cell plus the half of the neighbour offsets whose first non-zero step is +1."""
+    combos = [c for c in itertools.product((-1, 0, 1), repeat=n_axes) if next((o for o in c if o), 1) == 1]
+    return F.array(*[F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(c)]) for c in combos])
+
+
+def radius_self_join(
+    points: DataFrame,
+    features: list[str],
+    radius: float = DEFAULT_RADIUS,
+    keys: list[str] | tuple[str, ...] = (),
+) -> DataFrame:
+    """:func:`radius_join` of a table with itself, shuffling about half as much.
+
+    Each point is matched against its own cell and the "forward" half of the
+    neighbouring cells only; a pair found across two cells is emitted in both
+    directions.  Every ordered pair (self-pairs included) still appears exactly once.
+    """
+    _check_radius(radius)
+    keys = list(keys)
+    grid = list(features[:3])
+    cell_cols = [f"_c{i}" for i in range(len(grid))]
+    r = F.lit(radius)
+    limit = radius * radius * (1.0 + _PRUNE_SLACK)
+    values = [c for c in points.columns if c not in keys]
+
+    homed = points.select("*", *[_cell(a, radius).alias(f"_h{i}") for i, a in enumerate(grid)])
+    spread = homed.select("*", F.explode(_forward_offsets(len(grid))).alias("_o"))
+    gaps = []
+    for i, a in enumerate(grid):
+        o, base = F.col("_o")[f"o{i}"], F.col(f"_h{i}").cast("double") * r
+        gaps.append(F.when(o == -1, F.col(a) - base).when(o == 1, base + r - F.col(a)).otherwise(F.lit(0.0)))
+    reach = sum((g * g for g in gaps[1:]), gaps[0] * gaps[0])
+    same_cell = None
+    for i in range(len(grid)):
+        zero = F.col("_o")[f"o{i}"] == 0
+        same_cell = zero if same_cell is None else same_cell & zero
+    left = spread.where(reach < F.lit(limit)).select(
+        *points.columns,
+        *[(F.col(f"_h{i}") + F.col("_o")[f"o{i}"]).alias(c) for i, c in enumerate(cell_cols)],
+        same_cell.alias("_same"),
+    )
+    right = points.select(
+        *keys, *[F.col(c).alias(NEIGHBOR_PREFIX + c) for c in values],
+        *[_cell(a, radius).alias(c) for a, c in zip(grid, cell_cols)],
+    )
+    joined = left.join(right, keys + cell_cols)
+    diffs = [F.col(f) - F.col(NEIGHBOR_PREFIX + f) for f in features]
+    d2 = sum((d * d for d in diffs[1:]), diffs[0] * diffs[0])
+    close = joined.withColumn("d2", d2).where(F.sqrt("d2") < r)
+    forward = F.struct(
+        *[F.col(k) for k in keys], *[F.col(c) for c in values],
+        *[F.col(NEIGHBOR_PREFIX + c) for c in values], F.col("d2"),
+    )
+    backward = F.struct(
+        *[F.col(k) for k in keys], *[F.col(NEIGHBOR_PREFIX + c).alias(c) for c in values],
+        *[F.col(c).alias(NEIGHBOR_PREFIX + c) for c in values], F.col("d2"),
+    )
+    both = F.when(F.col("_same"), F.array(forward)).otherwise(F.array(forward, backward))
+    return close.select(F.inline(both)).withColumn("distance", F.sqrt("d2"))
+
+
 def point_pairs(
     points: DataFrame,
     id_col: str = "address",
@@ -101,7 +163,7 @@ def point_pairs(
 
     features = features or ["x", "y", "z"]
     members, distinct = collapse_points(points, id_col, features)
-    pairs = radius_join(distinct, distinct, features, radius).select(
+    pairs = radius_self_join(distinct, features, radius).select(
         "pid", F.col("n_pid").alias("npid"), "distance", "d2"
     )
     left = members.select(F.col("pid"), F.col(id_col))
@@ -128,7 +190,7 @@ def _kernel_sums(points: DataFrame, radius: float, bandwidth: float, id_col: str
 
     features = ["x", "y", "z"]
     members, distinct = collapse_points(points, id_col, features)
-    pairs = radius_join(distinct, distinct, features, radius)
+    pairs = radius_self_join(distinct, features, radius)
     w = gaussian_weight(F.col("d2"), bandwidth) * F.col("n_m")
     sums = pairs.groupBy("pid").agg(
         F.sum(w).alias("mass"),
@@ -165,7 +227,7 @@ def neighbor_counts(points: DataFrame, radius: float = DEFAULT_RADIUS, id_col: s
 
     features = ["x", "y", "z"]
     members, distinct = collapse_points(points, id_col, features)
-    pairs = radius_join(distinct, distinct, features, radius)
+    pairs = radius_self_join(distinct, features, radius)
     counts = pairs.groupBy("pid", "m").agg(F.sum("n_m").alias("neighbors"))
     return members.join(counts, "pid").select(id_col, F.col("neighbors").cast("bigint"), F.col("m").alias("coincident"))
 

@@ -189,3 +189,21 @@ def test_active_set_equals_full_recompute(spark, mode):
     a, b = by_id(full.positions()), by_id(active.positions())
     assert a.keys() == b.keys()
     assert all(approx(a[k], b[k], 1e-9) for k in a)
+
+
+def test_self_join_equals_two_sided_join(spark):
+    import random
+
+    from coinlens.operators.neighbors import radius_join, radius_self_join
+
+    rnd = random.Random(8)
+    rows = [(f"a{i:03d}", rnd.uniform(-25, 25), rnd.uniform(-25, 25), float(rnd.choice([0, 1]))) for i in range(200)]
+    rows += [("d1", 5.0, 5.0, 1.0), ("d2", 5.0, 5.0, 1.0), ("e1", 0.0, 0.0, 0.0), ("e2", 10.0, 0.0, 0.0), ("g", -10.0, -10.0, 0.0)]
+    p = pts(spark, rows)
+    two = sorted((r["address"], r["n_address"], round(r["distance"], 9)) for r in radius_join(p, p, ["x", "y", "z"]).collect())
+    one = sorted((r["address"], r["n_address"], round(r["distance"], 9)) for r in radius_self_join(p, ["x", "y", "z"]).collect())
+    assert one == two
+    brute = sorted(
+        (a[0], b[0], round(math.dist(a[1:], b[1:]), 9)) for a in rows for b in rows if math.dist(a[1:], b[1:]) < 10.0
+    )
+    assert [x[:2] for x in one] == [x[:2] for x in brute]
