@@ -104,17 +104,20 @@ def shift_once(
     settings: MeanShiftSettings,
     features: list[str] | tuple[str, ...] = FEATURES,
     keys: list[str] | tuple[str, ...] = (),
+    half_shell: bool = False,
 ) -> DataFrame:
     """One synchronous pass: each mover goes to the weighted mean of its neighbours.
 
     ``movers`` and ``neighbours`` hold ``pid, keys, features, m``.  Returns the
     movers with new features, ``neighbours`` (ids within the radius, multiplicities
     counted) and ``shift`` (distance moved).  A single aggregation produces the
-    mass and the weighted sums, so a pass costs one join and one shuffle.
+    mass and the weighted sums, so a pass costs one join and one shuffle.  With
+    ``half_shell`` and the same table on both sides, the self-join variant halves
+    the shuffled volume (worth it once the join no longer fits a broadcast).
     """
     features, keys = list(features), list(keys)
     base = ["pid", *keys, *features, "m"]
-    if movers is neighbours:
+    if half_shell and movers is neighbours:
         pairs = radius_self_join(movers.select(*base), features, settings.radius, keys)
     else:
         pairs = radius_join(movers.select(*base), neighbours.select(*base), features, settings.radius, keys)
@@ -314,7 +317,7 @@ class MeanShift:
                 reach = None if largest is None else s.radius + largest
                 movers = self._active(current, eligible, k, reach, neighbours_fixed is not None)
             k += 1
-            moved = shift_once(movers, nbrs, s, features, keys)
+            moved = shift_once(movers, nbrs, s, features, keys, half_shell=points >= self.active_set_min_points)
             if freeze == "point":
                 moved = _stamp(moved, k, F.when(F.col("shift") <= F.lit(s.tol), F.lit(k)).cast("int"))
             elif per_group:

@@ -175,6 +175,7 @@ def test_active_set_equals_full_recompute(spark, mode):
     p = pts(spark, rows)
 
     def run(threshold):
+        # A zero threshold also switches on the half-shell self-join of large tables.
         ms = MeanShift(active_set_min_points=threshold)
         if mode == "fixed":
             return ms.fixed_passes(p, 4)
