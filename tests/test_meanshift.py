@@ -208,3 +208,19 @@ def test_self_join_equals_two_sided_join(spark):
         (a[0], b[0], round(math.dist(a[1:], b[1:]), 9)) for a in rows for b in rows if math.dist(a[1:], b[1:]) < 10.0
     )
     assert [x[:2] for x in one] == [x[:2] for x in brute]
+
+
+def test_grouped_runs_agree_across_join_strategies(spark):
+    import random
+
+    rnd = random.Random(12)
+    rows = [(f"a{i:03d}", rnd.uniform(0, 30), rnd.uniform(0, 30), 1.0, rnd.choice(["2017_01", "2017_02"])) for i in range(120)]
+    p = spark.createDataFrame(rows, "address string, x double, y double, z double, period string")
+
+    def run(threshold):
+        r = MeanShift(keys=("period",), active_set_min_points=threshold).converged(p)
+        return r.passes, {(q["period"], q["address"]): (q["x"], q["y"], q["z"]) for q in r.positions().collect()}
+
+    (pa, a), (pb, b) = run(10**9), run(0)
+    assert pa == pb and a.keys() == b.keys()
+    assert all(approx(a[k], b[k], 1e-9) for k in a)
