@@ -19,10 +19,13 @@ def not_coinbase() -> Column:
 def distinct_transactions(tx: DataFrame) -> DataFrame:
     """One row per hash.  Copies of a hash are identical, so any copy represents it.
 
+    The rows are hash-partitioned on ``hash`` first, so the de-duplication runs in
+    the reduce tasks only: one shuffle and one sort, instead of a map-side sort whose
+    partial result barely shrinks (copies are rare and far apart in the input).
     Select only the columns you need before calling this: the shuffle carries every
     remaining column.
     """
-    return tx.dropDuplicates(["hash"])
+    return tx.repartition("hash").dropDuplicates(["hash"])
 
 
 def dedupe_transactions(tx: DataFrame) -> DataFrame:
