@@ -69,3 +69,29 @@ def test_text_stores_round_trip(spark, tmp_path):
     got = sorted(tuple(r) for r in X.read_summary_lines(spark, summary_dir).collect())
     want = sorted(tuple(r) for r in tx_summary(df).select(*X.read_summary_lines(spark, summary_dir).columns).collect())
     assert got == want
+
+
+def test_restage_repairs_partial_and_doubled_months(spark, tmp_path):
+    tx_path, root = str(tmp_path / "tx"), str(tmp_path / "store")
+    frame(spark, FOUR).write.parquet(tx_path)
+    clean_root = str(tmp_path / "clean")
+    clean = sorted(tuple(r) for r in X.extract_monthly_ledger(spark, tx_path, clean_root, "2017_01", "2017_12").collect())
+    # A stopped run: only January extracted, then January's ledger appended again.
+    X.extract_monthly_ledger(spark, tx_path, root, "2017_01", "2017_01")
+    read_partitioned(spark, X.ledger_path(root)).write.parquet(str(tmp_path / "copy"))
+    spark.read.parquet(str(tmp_path / "copy")).write.mode("append").partitionBy("period").parquet(X.ledger_path(root))
+    months = X.months_between("2017_01", "2017_12")
+    first = sorted(tuple(r) for r in X.restage_months(spark, tx_path, root, months).collect())
+    again = sorted(tuple(r) for r in X.restage_months(spark, tx_path, root, months).collect())
+    assert first == again == clean
+
+
+def test_all_pairs_refuses_large_probe_sets(spark):
+    import pytest
+
+    from coinlens.operators.neighbors import pairwise_distances
+
+    probe = spark.range(50).select(F.col("id").cast("string").alias("address"), F.col("id").cast("double").alias("x"), F.lit(0.0).alias("y"), F.lit(0.0).alias("z"))
+    assert pairwise_distances(probe, max_points=50).count() == 2500
+    with pytest.raises(ValueError):
+        pairwise_distances(probe, max_points=49)
