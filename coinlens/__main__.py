@@ -19,10 +19,12 @@ from coinlens.plans import jobs
 
 
 def job_names() -> list[str]:
+    """Names of the runnable jobs."""
     return sorted(n.removeprefix("run_") for n in dir(jobs) if n.startswith("run_"))
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments and run one job."""
     parser = argparse.ArgumentParser(prog="python -m coinlens", description="Run a coinlens job.")
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("data_dir", nargs="?", help="folder with chain_tx, ledger_lines and wallet_lists")

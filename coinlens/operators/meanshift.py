@@ -155,33 +155,41 @@ class PassStore:
         self.root = root.rstrip("/")
 
     def path(self, k: int) -> str:
+        """Folder of pass ``k``."""
         return f"{self.root}/pass={k:05d}"
 
     @property
     def members_path(self) -> str:
+        """Folder of the id-to-position table."""
         return f"{self.root}/members"
 
     def complete(self, k: int) -> bool:
+        """Whether pass ``k`` was written completely."""
         return path_exists(self.spark, self.path(k) + "/_SUCCESS")
 
     def write(self, df: DataFrame, k: int) -> DataFrame:
+        """Write pass ``k`` and return it read back (which cuts the lineage)."""
         df.write.mode("overwrite").parquet(self.path(k))
         return self.read(k)
 
     def read(self, k: int) -> DataFrame:
+        """Positions after pass ``k``."""
         return self.spark.read.parquet(self.path(k))
 
     def last_complete(self, upto: int) -> int | None:
+        """The highest completely written pass up to ``upto``, or None."""
         for k in range(upto, -1, -1):
             if self.complete(k):
                 return k
         return None
 
     def write_members(self, members: DataFrame) -> DataFrame:
+        """Write the id-to-position table and return it read back."""
         members.write.mode("overwrite").parquet(self.members_path)
         return self.spark.read.parquet(self.members_path)
 
     def members(self) -> DataFrame | None:
+        """The stored id-to-position table, or None if it was not written completely."""
         if path_exists(self.spark, self.members_path + "/_SUCCESS"):
             return self.spark.read.parquet(self.members_path)
         return None

@@ -24,10 +24,12 @@ MANIFEST_COLUMNS = ["period", "tx_count", "input_legs", "output_legs", "input_va
 
 
 def summary_path(root: str) -> str:
+    """Folder of the summary store below an extract root."""
     return f"{root.rstrip('/')}/summary"
 
 
 def ledger_path(root: str) -> str:
+    """Folder of the ledger store below an extract root."""
     return f"{root.rstrip('/')}/ledger"
 
 

@@ -42,18 +42,21 @@ class ProfileStore:
         return path_exists(self.spark, f"{base}/profiles/_SUCCESS") and path_exists(self.spark, f"{base}/periods/_SUCCESS")
 
     def current_version(self) -> int:
+        """The newest complete version (0 for an empty store)."""
         v = 0
         while self._complete(v + 1):
             v += 1
         return v
 
     def profiles(self, version: int | None = None) -> DataFrame:
+        """Profiles of a version (default: the newest)."""
         v = self.current_version() if version is None else version
         if v == 0:
             return self.spark.createDataFrame([], PROFILE_SCHEMA)
         return self.spark.read.schema(PROFILE_SCHEMA).parquet(f"{self._version_path(v)}/profiles")
 
     def periods(self, version: int | None = None) -> DataFrame:
+        """Periods merged into a version (default: the newest)."""
         v = self.current_version() if version is None else version
         if v == 0:
             return self.spark.createDataFrame([], PERIODS_SCHEMA)
