@@ -44,7 +44,7 @@ def _are_stars(edges: DataFrame) -> bool:
     return chained.limit(1).count() == 0
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, store: str | None = None, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, store: str | None = None) -> DataFrame:
     """Component label (smallest node in binary string order) of every node.
 
     ``nodes`` has a column ``node``; ``edges`` has ``u`` and ``v`` (undirected).
@@ -52,10 +52,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, store: str | None =
     """
     spark = nodes.sparkSession
     root = store or scratch_path(spark, "components")
-    current = edges.select(F.col("u").cast("string"), F.col("v").cast("string")).where(
+    # Edges are often the end of a long plan, and a round reads them several times.
+    # From the larger node to the smaller one, as in a finished star.
+    ends = edges.select(F.col("u").cast("string"), F.col("v").cast("string")).where(
         F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v"))
     )
-    for round_no in range(1, max_rounds + 1):
+    ends.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().write.parquet(f"{root}/edges")
+    current = spark.read.parquet(f"{root}/edges")
+    settled, round_no = _are_stars(current), 0
+    while not settled:
+        round_no += 1
         # Both half-steps are written out: each reads its input several times, and a
         # recomputed large-star plan inside the small-star would multiply the work.
         large = f"{root}/round={round_no:04d}/large"
@@ -63,10 +69,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, store: str | None =
         small = f"{root}/round={round_no:04d}/small"
         _small_star(spark.read.parquet(large)).write.mode("overwrite").parquet(small)
         current = spark.read.parquet(small)
-        if _are_stars(current):
-            break
-    else:
-        raise RuntimeError("connected components did not settle within max_rounds")
+        settled = _are_stars(current)
     # Every non-root node now has exactly one edge, to its root.
     labels = current.select("u", F.col("v").alias("component"))
     return nodes.select("node").distinct().join(labels, F.col("node") == F.col("u"), "left").select(
