@@ -29,7 +29,7 @@ from coinlens.session import scratch_path
 from coinlens.sources.tables import table_path
 
 #: Bytes in the longest context.
-ORDER = 4
+ORDER = 5
 
 #: Contexts and frequent words are those with at least one in so many of all bytes or words.
 SHARE = 1 << 17
