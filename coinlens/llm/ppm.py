@@ -101,7 +101,7 @@ def build_trie(grams: DataFrame, share: int = SHARE) -> Trie:
     used = np.unique(np.concatenate((levels[0][0], [END])))
     symbol = np.full(256, len(used), np.int64)  # bytes never met share the last column
     symbol[used] = np.arange(len(used))
-    width, unseen = len(used) + 1, 257 - len(used)
+    width, unseen = len(used) + 1, 256 - len(used)
     # Below all contexts every byte is equally likely.
     child, tables, seen_above = [], [], None
     contexts_above, first = np.zeros(1, np.int64), 0
