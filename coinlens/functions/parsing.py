@@ -49,8 +49,9 @@ def parse_ledger_columns(fields: dict[str, Column]) -> dict[str, Column]:
     date.
     """
     value_text = fields["value_text"]
-    decimal = F.when(value_text.rlike(NUMBER_PATTERN), value_text.try_cast("decimal(38,9)"))
-    from_decimal = F.when(decimal == F.floor(decimal), decimal.try_cast("bigint"))
+    decimal = F.when(value_text.rlike(NUMBER_PATTERN), value_text.try_cast("decimal(38,18)"))
+    number = value_text.try_cast("double")  # keeps fractions too small for the decimal
+    from_decimal = F.when((decimal == F.floor(decimal)) & (number == F.floor(number)), decimal.try_cast("bigint"))
     value = F.when(value_text.rlike(PLAIN_INTEGER_PATTERN), value_text.cast("bigint")).otherwise(from_decimal)
     addresses = F.regexp_extract_all(fields["list_text"], F.lit(QUOTED_ADDRESS_PATTERN), 1)
     return {

@@ -20,7 +20,8 @@ def _col(ts: Column | str) -> Column:
 
 def utc_wall_clock(ts: Column | str) -> Column:
     """The UTC wall-clock time of an instant, as ``timestamp_ntz``."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    seconds = (F.unix_micros(_col(ts)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def period_of(ts: Column | str, unit: str = "month") -> Column:

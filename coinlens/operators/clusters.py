@@ -124,9 +124,8 @@ def known_wallet_activity(known: DataFrame, profiles: DataFrame) -> DataFrame:
 def category_monthly_flows(ledger: DataFrame, known: DataFrame) -> DataFrame:
     """Per month and category: legs, distinct listed addresses, spent and received.
 
-    ``known`` is small (the lists do not grow with the ledger); pass it through
-    :func:`coinlens.sources.known_wallets.small_table` to broadcast it after a size
-    check, so the large ledger is never shuffled for this join.
+    ``known`` is small (the lists do not grow with the ledger), so Spark can broadcast
+    it and the large ledger needs no shuffle for this join.
     """
     is_in = F.col("direction") == "input"
     value = F.coalesce(F.col("value"), F.lit(0))

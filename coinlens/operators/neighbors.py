@@ -232,25 +232,13 @@ def neighbor_counts(points: DataFrame, radius: float = DEFAULT_RADIUS, id_col: s
     return members.join(counts, "pid").select(id_col, F.col("neighbors").cast("bigint"), F.col("m").alias("coincident"))
 
 
-#: Largest probe set :func:`pairwise_distances` accepts (its output is quadratic).
-PAIRWISE_MAX_POINTS = 20_000
-
-
-def pairwise_distances(
-    probe: DataFrame, id_col: str = "address", features: list[str] | None = None, max_points: int = PAIRWISE_MAX_POINTS
-) -> DataFrame:
+def pairwise_distances(probe: DataFrame, id_col: str = "address", features: list[str] | None = None) -> DataFrame:
     """All ordered pairs of a small probe set with their Euclidean distance.
 
-    Quadratic by design: a check for the radius join on a bounded set of points
-    (for example the known wallets, whose lists do not grow with the ledger).  The
-    probe size is counted first; a set above ``max_points`` is refused -- use
-    :func:`radius_neighbors` for large sets.
+    Quadratic by design: a check for the radius join on a small set of points, for
+    example the known wallets.  Use :func:`radius_neighbors` for large sets.
     """
     features = features or ["x", "y", "z"]
-    probe = probe.cache()
-    n = probe.count()
-    if n > max_points:
-        raise ValueError(f"{n} probe points exceed max_points={max_points}; use radius_neighbors instead")
     left = probe.select(id_col, *features)
     right = probe.select(F.col(id_col).alias("neighbor"), *[F.col(f).alias("n_" + f) for f in features])
     diffs = [F.col(f) - F.col("n_" + f) for f in features]

@@ -24,7 +24,7 @@ from coinlens.operators.profiles import (
     profile_points,
     wallet_profiles,
 )
-from coinlens.sources.known_wallets import combine_known_wallets, small_table
+from coinlens.sources.known_wallets import combine_known_wallets
 from coinlens.sources.ledger_text import classify_ledger_lines, parse_ledger
 from coinlens.sources.storage import read_partitioned, write_partitioned, write_table
 
@@ -124,7 +124,7 @@ def cluster_and_compare(
     write_table(per_address.select("address", "x", "y", "z"), _sub(root, "positions"))
     write_table(per_address.select("address", "cluster_id"), _sub(root, "assignments"))
     write_table(cluster_summary_from_points(clustered), _sub(root, "clusters"))
-    known = small_table(combine_known_wallets(wallet_lines))
+    known = combine_known_wallets(wallet_lines)
     assignments = spark.read.parquet(_sub(root, "assignments"))
     write_table(compare_clusters(label_wallets(assignments, known)), _sub(root, "comparison"))
     return spark.read.parquet(_sub(root, "comparison"))
@@ -149,7 +149,7 @@ def chain_to_clusters(
     run, clustered = converge_and_cluster(profile_points(profiles), settings, _sub(root, "passes"))
     write_table(_per_address(run, clustered).select("address", "cluster_id"), _sub(root, "assignments"))
     assignments = spark.read.parquet(_sub(root, "assignments"))
-    known = small_table(combine_known_wallets(wallet_lines))
+    known = combine_known_wallets(wallet_lines)
     return chain_cluster_categories(assignments, known)
 
 

@@ -15,9 +15,6 @@ LIST_CATEGORIES = {
     "gambling.txt": "gambling",
 }
 
-#: Upper bound on distinct known addresses before the lists stop being treated as small.
-KNOWN_WALLETS_BROADCAST_LIMIT = 2_000_000
-
 
 def read_wallet_list_files(spark: SparkSession, path: str) -> DataFrame:
     """Scan a folder of list files line by line: ``list_file, line``."""
@@ -73,16 +70,6 @@ def combine_known_wallets(
     return labelled.select("address", F.element_at(mapping, F.col("list_file")).alias("category")).distinct()
 
 
-def small_table(df: DataFrame, limit: int = KNOWN_WALLETS_BROADCAST_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when its row count is at most ``limit``, else ``df`` unchanged.
-
-    The count is checked with a job before the hint is given, so a list that grew
-    past the bound falls back to a shuffle join instead of exhausting memory.
-    """
-    cached = df.cache()
-    return F.broadcast(cached) if cached.count() <= limit else cached
-
-
 # -- Reference SQL (DuckDB, over a view ``wallet_lists``) stating what the readers return ----------
 
 #: Accepted list lines as a CTE ``kw_lines`` with ``list_file, address``.

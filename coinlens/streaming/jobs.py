@@ -23,7 +23,6 @@ from coinlens.operators.transactions import not_coinbase
 from coinlens.functions.periods import period_of
 from coinlens.operators.profiles import encode_direction
 from coinlens.schemas import LEDGER_LINES, TRANSACTIONS
-from coinlens.sources.known_wallets import small_table
 from coinlens.sources.ledger_text import classify_ledger_lines
 
 
@@ -197,7 +196,7 @@ def stream_known_wallet_legs(
     """
     tx = transaction_stream(spark, source).where(not_coinbase()).dropDuplicates(["hash"])
     legs = build_ledger(tx, assume_distinct=True).where(F.col("address").isNotNull())
-    hits = legs.join(small_table(known), "address").select(
+    hits = legs.join(known, "address").select(
         "hash", "direction", "leg_index", "address", "category", "ts", "value"
     )
     _run(
