@@ -86,9 +86,7 @@ def test_restage_repairs_partial_and_doubled_months(spark, tmp_path):
     assert first == again == clean
 
 
-def test_all_pairs_refuses_large_probe_sets(spark):
-    import pytest
-
+def test_all_pairs_of_a_probe_set(spark):
     from coinlens.operators.neighbors import pairwise_distances
 
     probe = spark.range(50).select(F.col("id").cast("string").alias("address"), F.col("id").cast("double").alias("x"), F.lit(0.0).alias("y"), F.lit(0.0).alias("z"))
