@@ -127,7 +127,9 @@ def ablation(scored: DataFrame, policy: str) -> DataFrame:
 
 def keep_good(df: DataFrame, policy: str = "prose-1") -> DataFrame:
     """The rows whose text passes a policy, with their own columns."""
-    return ledger(df.select(F.struct("*").alias("_input"), F.col("text").alias("_text")), "_text").where(passes(policy)).select("_input.*")
+    scored = ledger(df.select(F.struct("*").alias("_input"), F.col("text").alias("_text")), "_text")
+    # Spark doesn't move a filter below a random column; moved, it would repeat every measurement many times over.
+    return scored.withColumn("_kept", F.when(F.rand() >= 0, passes(policy))).where("_kept").select("_input.*")
 
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
