@@ -11,8 +11,8 @@ probed in the other set's sorted grams by binary search, which gives the exact o
 A list isn't expanded into all its pairs.  Each text is compared with the leader of its
 lists, the text that shares most of them, which also gives the grams in which the two
 differ.  Two texts of a list that link but aren't both linked to its leader must share
-some of these differences, so the lists of differences are searched in the same way,
-and the number they share gives the exact overlap.  A group of thousands of copies thus
+some of these differences, among them one of their rarest, and those that do are
+compared exactly by their differences.  A group of thousands of copies thus
 costs one comparison each, and no link that joins components is missed.
 """
 
@@ -23,7 +23,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinlens.llm.textblocks import blocks, mix, range_hashes, words
@@ -143,6 +143,37 @@ def _components(links: DataFrame) -> DataFrame:
     return labels.join(smallest, "component").select("class_id", "component_id")
 
 
+def _near(apart: Column, total: Column, percent: int) -> Column:
+    """Whether two sets of ``total`` grams together link if ``apart`` grams are in only one of them."""
+    return (100 + percent) * apart <= (100 - percent) * total
+
+
+def _shared_differences(texts: DataFrame, percent: int) -> DataFrame:
+    """``a, b_1, b_2``: texts of different components that may link, as both differ from ``a`` in the same grams.
+
+    Each text's differences are put in order, rare ones first.  Linked texts must share
+    one of the first few, since they differ in few grams themselves; so what all copies
+    differ in, such as an edit of the leader's own, brings no pairs together.  The place
+    of the first shared difference bounds how many more can follow.
+    """
+    listed = texts.select(F.explode("differ").alias("gram"), "a", "b", "component", "n", F.size("differ").alias("apart"))
+    counts = listed.groupBy("a", "gram").agg(F.count(F.lit(1)).alias("texts"), F.min("component").alias("low"), F.max("component").alias("high"))
+    shared = listed.join(counts.where("low != high").select("a", "gram", "texts"), ["a", "gram"])
+    # Grams of a single component can't bring anything together: they take the first places and are left out.
+    text = Window.partitionBy("a", "b")
+    place = F.col("apart") - F.count(F.lit(1)).over(text) + F.row_number().over(text.orderBy("texts", "gram"))
+    most = F.floor(F.col("n") * (100 - percent) / percent)  # grams by which a linked text can differ
+    ordered = shared.withColumns({"place": place, "most": most})
+    one, other = (
+        ordered.where(F.col("place") <= limit + 1).select("a", "gram", *[F.col(c).alias(f"{c}_{i}") for c in ("b", "component", "n", "apart", "place", "most")])
+        for i, limit in ((1, F.floor(F.col("most") / 2)), (2, F.col("most")))
+    )
+    same = 1 + F.least(F.expr("apart_1 - place_1"), F.expr("apart_2 - place_2"))
+    possible = _near(F.expr("apart_1 + apart_2") - 2 * same, F.expr("n_1 + n_2"), percent)
+    smaller_first = F.expr("component_1 != component_2 and (apart_1 < apart_2 or apart_1 = apart_2 and b_1 < b_2) and apart_2 - apart_1 <= most_1")
+    return one.join(other, ["a", "gram"]).where(smaller_first & possible).select("a", "b_1", "b_2").distinct()
+
+
 def near_copies(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
     """Group near-equal texts: ``doc_id, n_shingles, component_id``.
 
@@ -195,15 +226,13 @@ def near_copies(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame
     )
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
     placed = placed.join(split, "key").select("a", "b", "component").distinct()
-    differences = compared.join(placed, ["a", "b"]).select(F.explode("differ").alias("gram"), "a", "b", "component", "n", F.size("differ").alias("apart"))
-    several = differences.groupBy("a", "gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("a", "gram")
-    differences.join(several, ["a", "gram"]).write.parquet(f"{root}/differences")
-    one, other = (spark.read.parquet(f"{root}/differences").select("a", "gram", *[F.col(c).alias(f"{c}_{i}") for c in ("b", "component", "n", "apart")]) for i in (1, 2))
-    met = one.join(other, ["a", "gram"]).where("b_1 < b_2 and component_1 != component_2")
-    counted = met.groupBy("a", "b_1", "b_2").agg(F.count(F.lit(1)).alias("same"), *[F.first(c).alias(c) for c in ("n_1", "n_2", "apart_1", "apart_2")])
-    apart = F.col("apart_1") + F.col("apart_2") - 2 * F.col("same")
-    total = F.col("n_1") + F.col("n_2")  # the overlap is half of total - apart, the union half of total + apart
-    indirect = counted.where(100 * (total - apart) >= percent * (total + apart)).select(F.col("b_1").alias("a"), F.col("b_2").alias("b")).distinct()
+    open_texts = compared.join(placed, ["a", "b"]).dropDuplicates(["a", "b"])
+    _shared_differences(open_texts, percent).write.parquet(f"{root}/met")
+    met = spark.read.parquet(f"{root}/met")
+    one, other = (compared.select("a", *[F.col(c).alias(f"{c}_{i}") for c in ("b", "n", "differ")]) for i in (1, 2))
+    both = met.join(one, ["a", "b_1"]).join(other, ["a", "b_2"])
+    apart = F.size("differ_1") + F.size("differ_2") - 2 * F.size(F.array_intersect("differ_1", "differ_2"))
+    indirect = both.where(_near(apart, F.col("n_1") + F.col("n_2"), percent)).select(F.col("b_1").alias("a"), F.col("b_2").alias("b")).distinct()
     indirect.write.parquet(f"{root}/indirect")
 
     components = _components(direct.unionByName(spark.read.parquet(f"{root}/indirect")))

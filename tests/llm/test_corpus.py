@@ -60,6 +60,11 @@ def test_near_copies_match_all_pairs(spark, docs, no_docs):
         for place in rng.integers(0, len(own), edits):
             own[place] = f"new{rng.integers(1000)}"
         texts.append(" ".join(own))
+    for copy in range(60):  # and one in which all but a few share edits that the others lack
+        own = [w + "s" if i % 16 == 0 and copy % 12 else w for i, w in enumerate(reversed(base))]
+        for place in rng.integers(0, len(own), copy % 5):
+            own[place] = f"new{rng.integers(1000)}"
+        texts.append(" ".join(own))
     sets = [{tuple(w[i : i + 3]) for i in range(max(1, len(w) - 2))} if w else set() for w in (words(t.lower() if t.isascii() else t) for t in texts)]
     group = list(range(len(texts)))
     for i in range(len(texts)):
