@@ -26,6 +26,7 @@ Scale notes:
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -144,15 +145,39 @@ def shift_once(
 
 
 class PassStore:
-    """Positions after each pass, one Parquet folder per pass under ``root``.
+    """Positions after each pass, one Parquet folder per pass under ``root/<run>``.
 
+    Every run has a folder of its own and ``root/current`` names the latest, so passes
+    that an earlier run left in the store are never taken for those of a later one.
     A pass counts as complete only when its folder carries the ``_SUCCESS`` marker
     the committer writes last; a pass cut off part way is ignored and redone.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, run: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.base = root.rstrip("/")
+        self.run = run
+
+    @classmethod
+    def begin(cls, spark: SparkSession, root: str) -> PassStore:
+        """A new run without passes, which becomes the store's current one."""
+        store = cls(spark, root, f"run-{uuid.uuid4().hex[:12]}")
+        named = spark.range(1).select(F.lit(store.run).alias("run"))
+        named.write.mode("overwrite").parquet(f"{store.base}/current")
+        return store
+
+    @classmethod
+    def latest(cls, spark: SparkSession, root: str) -> PassStore | None:
+        """The store's current run, or None if none was begun."""
+        current = f"{root.rstrip('/')}/current"
+        if not path_exists(spark, current + "/_SUCCESS"):
+            return None
+        return cls(spark, root, spark.read.parquet(current).first()["run"])
+
+    @property
+    def root(self) -> str:
+        """Folder of this run."""
+        return f"{self.base}/{self.run}"
 
     def path(self, k: int) -> str:
         """Folder of pass ``k``."""
@@ -272,7 +297,7 @@ class MeanShift:
 
     # -- set-up -------------------------------------------------------------------------
     def _store(self, spark: SparkSession) -> PassStore:
-        return PassStore(spark, self.store_root or scratch_path(spark, "mean-shift"))
+        return PassStore.begin(spark, self.store_root or scratch_path(spark, "mean-shift"))
 
     def _begin(self, points: DataFrame) -> tuple[PassStore, DataFrame, DataFrame]:
         store = self._store(points.sparkSession)
@@ -412,15 +437,15 @@ class MeanShift:
         return self._run(store, members, start, 0, passes, until_converged=False, freeze=None, neighbours_fixed=start)
 
     def resume(self, points: DataFrame, passes: int) -> MeanShiftRun:
-        """Finish a fixed-pass blurring run whose store may hold some completed passes.
+        """Finish the latest fixed-pass blurring run of a store, which may hold some completed passes.
 
         Continues from the last completely written pass ``k <= passes``; with no usable
         pass it starts over.  The result equals an uninterrupted run.
         """
         if self.store_root is None:
             raise ValueError("resume needs the store of the stopped run")
-        store = PassStore(points.sparkSession, self.store_root)
-        members = store.members()
+        store = PassStore.latest(points.sparkSession, self.store_root)
+        members = store and store.members()
         last = store.last_complete(passes) if members is not None else None
         if last is None:
             store, members, start = self._begin(points)

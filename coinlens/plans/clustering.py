@@ -15,7 +15,7 @@ from coinlens.operators.clusters import (
     label_wallets,
 )
 from coinlens.operators.ledger import build_ledger
-from coinlens.operators.meanshift import MeanShift, MeanShiftRun, MeanShiftSettings, collapse_points
+from coinlens.operators.meanshift import MeanShift, MeanShiftRun, MeanShiftSettings, PassStore, collapse_points
 from coinlens.operators.neighbors import radius_join
 from coinlens.operators.profiles import (
     chain_profiles,
@@ -25,7 +25,7 @@ from coinlens.operators.profiles import (
     wallet_profiles,
 )
 from coinlens.sources.known_wallets import combine_known_wallets
-from coinlens.sources.ledger_text import classify_ledger_lines, parse_ledger
+from coinlens.sources.ledger_text import classify_ledger_lines, ledger_rejects, parse_ledger
 from coinlens.sources.storage import read_partitioned, write_partitioned, write_table
 
 
@@ -33,6 +33,13 @@ def _sub(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def write_parsed_ledger(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Write the typed ledger to ``root/ledger`` and the lines that don't parse to ``root/rejects``; return the ledger."""
+    write_table(ledger_rejects(lines), _sub(root, "rejects"))
+    write_table(parse_ledger(lines), _sub(root, "ledger"))
+    return spark.read.parquet(_sub(root, "ledger"))
+
+
 def profiles_from_lines(spark: SparkSession, lines: DataFrame, root: str | None = None) -> DataFrame:
     """Parse ledger lines, quarantine rejects and build profiles (written when ``root`` is given).
 
@@ -70,6 +77,8 @@ def cluster_wallets(
     to ``root/passes`` (so a stopped run can resume) and the final positions to
     ``root/positions``.  Returns ``address, x, y, z`` read back from storage.
     """
+    # From here on, a stopped run can't be resumed from the passes of an earlier one.
+    PassStore.begin(spark, _sub(root, "passes"))
     profiles = profiles_from_lines(spark, lines, root)
     run = MeanShift(settings, store=_sub(root, "passes")).fixed_passes(profile_points(profiles), passes)
     write_table(run.positions(), _sub(root, "positions"))
@@ -221,26 +230,25 @@ def sampled_mean_shift(
 
 def incremental_mean_shift(
     parsed: DataFrame,
+    positions: DataFrame,
     new_period: str,
     settings: MeanShiftSettings | None = None,
     store: str | None = None,
 ) -> DataFrame:
     """Update clusters for a newly arrived month without rerunning every address.
 
-    The addresses untouched by ``new_period`` keep their converged positions from
-    the run over the earlier ledger and act as fixed neighbours; only the addresses
-    the new month touches restart from their updated profiles and move (a frozen
-    run seeded with the old modes).  Returns ``address, x, y, z, cluster_id,
+    ``positions`` (``address, x, y, z``) are the stored result of the last run.  The
+    addresses untouched by ``new_period`` keep them and act as fixed neighbours; only
+    the addresses the new month touches restart from their updated profiles and move
+    (a frozen run seeded with the old modes).  Returns ``address, x, y, z, cluster_id,
     updated``.
     """
     settings = settings or MeanShiftSettings()
     in_new = F.coalesce(period_of("ts") == F.lit(new_period), F.lit(False))
-    earlier = parsed.where(~in_new)
-    base_run, _ = converge_and_cluster(profile_points(wallet_profiles(earlier)), settings, store and f"{store}/base")
     changed = parsed.where(in_new).where(F.col("address").isNotNull()).select("address").distinct()
     profiles = wallet_profiles(parsed)
     moving = profile_points(profiles.join(changed, "address"))
-    fixed = base_run.positions().join(changed, "address", "left_anti")
+    fixed = positions.select("address", "x", "y", "z").join(changed, "address", "left_anti")
     m_members, m_points = collapse_points(moving)
     f_members, f_points = collapse_points(fixed)
 
@@ -254,7 +262,7 @@ def incremental_mean_shift(
         )
 
     seeded = start(m_points, F.lit(None).cast("int")).unionByName(start(f_points, F.lit(0)))
-    run = MeanShift(settings, store=store and f"{store}/update").resume_frozen(m_members.unionByName(f_members), seeded)
+    run = MeanShift(settings, store=store).resume_frozen(m_members.unionByName(f_members), seeded)
     clustered = cluster_points(run.points)
     out = _per_address(run, clustered)
     return out.join(changed.select("address", F.lit(True).alias("updated")), "address", "left").select(

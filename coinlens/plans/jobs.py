@@ -266,8 +266,8 @@ def run_read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_parse_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed ledger from the accepted text lines."""
-    return _parsed(spark, data_dir)
+    """Typed ledger from the accepted text lines; the others are written to the rejects table beside it."""
+    return K.write_parsed_ledger(spark, _lines(spark, data_dir), scratch_path(spark, "parsed-ledger"))
 
 
 def run_ledger_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,15 +461,6 @@ def run_sampled_mean_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.sampled_mean_shift(_profiles(spark, data_dir))
 
 
-def run_incremental_mean_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clusters updated for the latest month without rerunning every address."""
-    parsed = _parsed(spark, data_dir)
-    from coinlens.functions.periods import period_of
-
-    latest = parsed.where(F.col("ts").isNotNull()).agg(F.max(period_of("ts"))).first()[0]
-    return K.incremental_mean_shift(parsed, latest)
-
-
 def run_cluster_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clustering job: parse, profile, fixed passes, write positions."""
     return K.cluster_wallets(spark, _lines(spark, data_dir), scratch_path(spark, "cluster-wallets"), DEFAULT_PASSES)

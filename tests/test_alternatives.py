@@ -85,14 +85,14 @@ def test_by_period_equals_separate_runs(spark):
             assert g[3] == r["cluster_id"]
 
 
-def test_incremental_keeps_untouched_addresses(spark):
+def test_incremental_keeps_stored_positions(spark):
     parsed = parse_ledger(lines(spark))
-    out = {r["address"]: r for r in K.incremental_mean_shift(parsed, "2017_02").collect()}
+    # b is stored where no run over this ledger would put it, so a rerun would show.
+    stored = spark.createDataFrame([("a", 1.0, 1.0, 1.0), ("b", 777.0, 7.0, 1.0), ("c", 5000.0, 0.0, 1.0)], "address string, x double, y double, z double")
+    out = {r["address"]: r for r in K.incremental_mean_shift(parsed, stored, "2017_02").collect()}
     assert set(out) == {"a", "b", "c", "d"}
     assert {a for a, r in out.items() if r["updated"]} == {"a", "c", "d"}
-    earlier = wallet_profiles(parsed.where(F.month("ts") == 1))
-    base = {r["address"]: r for r in MeanShift().converged(profile_points(earlier)).positions().collect()}
-    assert (out["b"]["x"], out["b"]["y"], out["b"]["z"]) == (base["b"]["x"], base["b"]["y"], base["b"]["z"])
+    assert (out["b"]["x"], out["b"]["y"], out["b"]["z"]) == (777.0, 7.0, 1.0)
     # c (5000, 3, 2) and d (5001, 0, 1) are close after the merge and end up together.
     assert out["c"]["cluster_id"] == out["d"]["cluster_id"] == "c"
 

@@ -154,6 +154,16 @@ def test_resume_equals_uninterrupted_run(spark, tmp_path):
     assert all(approx(again[a], full[a], 1e-9) for a in full)
 
 
+def test_resume_ignores_passes_of_an_earlier_run(spark, tmp_path):
+    store = str(tmp_path / "store")
+    MeanShift(store=store).fixed_passes(pts(spark, [("a", 5.0, 1.0, 1.0), ("b", 7.0, 1.0, 1.0)]), 4)
+    new = pts(spark, [("a", 500.0, 1.0, 1.0), ("b", 503.0, 1.0, 1.0)])
+    MeanShift(store=store).fixed_passes(new, 1)
+    resumed = by_id(MeanShift(store=store).resume(new, 4).positions())
+    clean = by_id(MeanShift().fixed_passes(new, 4).positions())
+    assert all(approx(resumed[a], clean[a], 1e-9) for a in clean)
+
+
 def test_groups_stop_on_their_own(spark):
     rows = [("a", 1.0, 2.0, 2.0, "2017_01"), ("b", 3.0, 0.0, 1.0, "2017_01"), ("c", 0.0, 0.0, 1.0, "2017_02"),
             ("a", 50.0, 0.0, 1.0, "2017_02")]
