@@ -2,11 +2,12 @@
 
 Two texts link when the Jaccard similarity of their n-gram sets reaches a threshold.
 A set is dealt into parts by the grams' hashes, and each part is an entry of the
-inverted index.  Sets that link differ in at most D grams, so of D + 1 + s parts at
-least T = s + 1 are equal.  As in DivideSkip, the s parts that promise the longest
-lists (those with the fewest grams) aren't merged: every linked pair still meets in a
-short list.  Short lists are merged by sorting; what they bring together is then
-probed in the other set's sorted grams by binary search, which gives the exact overlap.
+inverted index.  Sets that link differ in at most D grams, so of D + T + s parts at
+least T + s are equal.  As in DivideSkip, the s parts that promise the longest
+lists (those with the fewest grams) aren't merged: every linked pair still meets in T
+short lists.  Short lists are merged by sorting, and texts that meet others in fewer
+than T of them are dropped.  What is left is then probed in the other set's sorted
+grams by binary search, which gives the exact overlap.
 
 A list isn't expanded into all its pairs.  Each text is compared with the leader of its
 lists, the text that shares most of them, which also gives the grams in which the two
@@ -33,6 +34,7 @@ from coinlens.sources.tables import table_path
 
 #: Sizes of sets are divided into bands, each so many times the one before.
 BAND_GROWTH = 1.5
+BAND_BITS = 7
 
 #: Buckets of the filter that keeps texts without partners out of a join; bounds what is broadcast.
 FILTER_BUCKETS = 1 << 18
@@ -69,10 +71,16 @@ def _bands(percent: int, most: int) -> tuple[np.ndarray, np.ndarray]:
     return low[:-1], 2 * (low[1:] - 1) * (100 - percent) // (100 + percent)
 
 
+def _required(differ: int) -> int:
+    """Lists that linked sets share at least, in a band whose sets differ in up to ``differ`` grams."""
+    return 1 + differ // 4
+
+
 def list_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """The inverted lists that a set stands in: any two linked, unequal sets share one.
+    """The inverted lists that a set stands in: any two linked, unequal sets share the required number.
 
     A set joins the lists of its own band, and of the next if a linked set may lie there.
+    The last ``BAND_BITS`` bits of a key are the band.
     """
     size = len(grams)
     if not size:
@@ -86,10 +94,11 @@ def list_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         if not differ:
             continue  # sets so small link only if equal
         skip = 1 + differ // 4
-        parts = differ + 1 + skip
+        parts = differ + _required(differ) + skip
         cuts = np.searchsorted(grams, np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts))
         cuts = np.concatenate(([0], cuts, [size]))
         key = mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)))
+        key = key >> np.uint64(BAND_BITS) << np.uint64(BAND_BITS) | np.uint64(band)
         keys.append(key[np.lexsort((key, np.diff(cuts)))[skip:]])
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
@@ -195,7 +204,10 @@ def near_copies(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame
     entries = single.select(F.explode("keys").alias("key"), F.col("doc_id").alias("class_id"))
     merged = Window.partitionBy("key").orderBy("class_id")
     lists = entries.withColumns({"last": F.lag("class_id").over(merged), "next": F.lead("class_id").over(merged)})
-    lists.where("last is not null or next is not null").select("key", "class_id").write.parquet(f"{root}/lists")
+    met = lists.where("last is not null or next is not null").withColumn("band", F.col("key").bitwiseAND((1 << BAND_BITS) - 1))
+    required = F.array(*[F.lit(_required(int(differ))) for differ in _bands(percent, 1 << 40)[1]])
+    shared = F.count(F.lit(1)).over(Window.partitionBy("class_id", "band"))
+    met.withColumn("shared", shared).where(F.col("shared") >= F.get(required, F.col("band"))).select("key", "class_id").write.parquet(f"{root}/lists")
     lists = spark.read.parquet(f"{root}/lists")
 
     # Texts that share a list, kept for the comparisons.
