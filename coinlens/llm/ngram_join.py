@@ -3,10 +3,10 @@
 Two texts link when the Jaccard similarity of their n-gram sets reaches a threshold.
 A set is dealt into parts by the grams' hashes, and each part is an entry of the
 inverted index.  Sets that link differ in at most D grams, so of D + 1 + s parts at
-least T = s + 1 are equal.  As in DivideSkip, the s parts that promise the longest
-lists (those with the fewest grams) aren't merged: every linked pair still meets in a
-short list.  Short lists are merged by sorting; what they bring together is then
-probed in the other set's sorted grams by binary search, which gives the exact overlap.
+least T = s + 1 are equal.  As in DivideSkip, a text's s longest lists, which passages
+that many texts share fill, aren't merged: every linked pair still meets in a short
+list.  Short lists are merged by sorting; what they bring together is then probed in
+the other set's sorted grams by binary search, which gives the exact overlap.
 
 A list isn't expanded into all its pairs.  Each text is compared with the leader of its
 lists, the text that shares most of them, which also gives the grams in which the two
@@ -34,6 +34,9 @@ from coinlens.sources.tables import table_path
 #: Sizes of sets are divided into bands, each so many times the one before.
 BAND_GROWTH = 1.5
 
+#: Bits of a list's key that hold its band; 64 bands reach beyond the largest text.
+BAND_MASK = 63
+
 #: Buckets of the filter that keeps texts without partners out of a join; bounds what is broadcast.
 FILTER_BUCKETS = 1 << 18
 
@@ -59,25 +62,29 @@ def gram_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 @cache
-def _bands(percent: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lowest sizes of the bands up to ``most`` grams, and the most grams by which linked sets of each differ."""
+def _bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lowest sizes of the bands, and the most grams by which linked sets of each differ."""
     low = [1]
-    while low[-1] <= most:
+    while len(low) <= BAND_MASK + 1:
         low.append(max(low[-1] + 1, int(low[-1] * BAND_GROWTH)))
-    low.append(max(low[-1] + 1, int(low[-1] * BAND_GROWTH)))
     low = np.array(low)
     return low[:-1], 2 * (low[1:] - 1) * (100 - percent) // (100 + percent)
 
 
+def _skipped(differ: int) -> int:
+    """How many of its longest lists a set leaves out, if linked ones differ in up to ``differ`` grams."""
+    return 1 + differ // 4
+
+
 def list_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """The inverted lists that a set stands in: any two linked, unequal sets share one.
+    """The inverted lists that a set stands in, its band in their lowest bits.
 
     A set joins the lists of its own band, and of the next if a linked set may lie there.
     """
     size = len(grams)
     if not size:
         return np.zeros(0, np.int64)
-    lows, differences = _bands(percent, 1 << int(2 * size).bit_length())
+    lows, differences = _bands(percent)
     own = int(np.searchsorted(lows, size, "right")) - 1
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(grams ^ np.uint64(0x5BD1E995)))))
     keys = []
@@ -85,15 +92,28 @@ def list_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         differ = int(differences[band])
         if not differ:
             continue  # sets so small link only if equal
-        skip = 1 + differ // 4
-        parts = differ + 1 + skip
+        parts = differ + 1 + _skipped(differ)
         cuts = np.searchsorted(grams, np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts))
         cuts = np.concatenate(([0], cuts, [size]))
         key = mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)))
-        keys.append(key[np.lexsort((key, np.diff(cuts)))[skip:]])
+        keys.append(key & ~np.uint64(BAND_MASK) | np.uint64(band))
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
+def _short_lists(lists: DataFrame, percent: int) -> DataFrame:
+    """``key, class_id, length`` of the lists to merge: all but the longest few of each text and band.
+
+    Lengths and keys order all lists alike for every text, so the shortest of the lists
+    that two linked texts share is among neither's longest.
+    """
+    skipped = F.lit([_skipped(int(differ)) for differ in _bands(percent)[1]])
+    band = F.col("key").bitwiseAND(F.lit(BAND_MASK)).cast("int")
+    longest_first = Window.partitionBy("class_id", band).orderBy(F.desc("length"), "key")
+    lengths = lists.groupBy("key").agg(F.count(F.lit(1)).alias("length"))
+    ranked = lists.join(lengths, "key").withColumn("rank", F.row_number().over(longest_first))
+    return ranked.where(F.col("rank") > F.element_at(skipped, band + 1)).select("key", "class_id", "length")
+
+
 def _index(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id, n_shingles``, a 128-bit signature of the set and the keys of its lists."""
 
@@ -198,18 +218,22 @@ def near_copies(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame
     lists.where("last is not null or next is not null").select("key", "class_id").write.parquet(f"{root}/lists")
     lists = spark.read.parquet(f"{root}/lists")
 
-    # Texts that share a list, kept for the comparisons.
+    _short_lists(lists, percent).write.parquet(f"{root}/short-lists")
+    lists = spark.read.parquet(f"{root}/short-lists")
+
+    # The leader of a list is its text with most partners: near copies agree most with their original.
+    partners = lists.groupBy("class_id").agg(F.sum("length").alias("partners"))
+    leaders = lists.join(partners, "class_id").groupBy("key").agg(F.max(F.struct("partners", "class_id")).alias("leader")).select("key", F.col("leader.class_id").alias("a"))
+    lists.join(leaders, "key").where("class_id != a").select("key", "a", F.col("class_id").alias("b")).write.parquet(f"{root}/led")
+    led = spark.read.parquet(f"{root}/led")
+    pairs = led.select("a", "b").distinct()
+
+    # Texts that meet another in a list, kept for the comparisons.
     bucket = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BUCKETS))
-    listed = lists.select(F.col("class_id").alias("doc_id")).distinct()
+    listed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     likely = docs.withColumn("bucket", bucket).join(F.broadcast(listed.select(bucket.alias("bucket")).distinct()), "bucket", "left_semi")
     likely.select("doc_id", "text").join(listed, "doc_id", "left_semi").write.parquet(f"{root}/texts")
     texts = spark.read.parquet(f"{root}/texts")
-
-    # The leader of a list is its text with most partners: near copies agree most with their original.
-    lengths = lists.groupBy("key").agg(F.count(F.lit(1)).alias("length"))
-    partners = lists.join(lengths, "key").groupBy("class_id").agg(F.sum("length").alias("partners"))
-    leaders = lists.join(partners, "class_id").groupBy("key").agg(F.max(F.struct("partners", "class_id")).alias("leader")).select("key", F.col("leader.class_id").alias("a"))
-    pairs = lists.join(leaders, "key").where("class_id != a").select("a", F.col("class_id").alias("b")).distinct()
     _compare(pairs, texts, width, percent).write.parquet(f"{root}/compared")
     compared = spark.read.parquet(f"{root}/compared")
     direct = compared.where("linked").select("a", "b")
@@ -218,12 +242,7 @@ def near_copies(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame
     component = _components(direct)
     component.write.parquet(f"{root}/components")
     component = spark.read.parquet(f"{root}/components")
-    placed = (
-        lists.join(leaders, "key")
-        .where("class_id != a")
-        .join(component, "class_id", "left")
-        .select("key", "a", F.col("class_id").alias("b"), F.coalesce("component_id", "class_id").alias("component"))
-    )
+    placed = led.join(component.withColumnRenamed("class_id", "b"), "b", "left").select("key", "a", "b", F.coalesce("component_id", "b").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
     placed = placed.join(split, "key").select("a", "b", "component").distinct()
     open_texts = compared.join(placed, ["a", "b"]).dropDuplicates(["a", "b"])
