@@ -37,6 +37,9 @@ BAND_GROWTH = 1.5
 #: Bits of a list's key that hold its band; 64 bands reach beyond the largest text.
 BAND_MASK = 63
 
+#: Whether Spark removes shuffle files when a query ends, and not only when the driver collects garbage.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: Buckets of the filter that keeps texts without partners out of a join; bounds what is broadcast.
 FILTER_BUCKETS = 1 << 18
 
@@ -61,6 +64,18 @@ def gram_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
+def _stored(step: DataFrame, path: str) -> DataFrame:
+    """Write a step's result and read it back; the step's shuffle files, needed no more, are removed at once."""
+    spark = step.sparkSession
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        step.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.parquet(path)
+
+
 @cache
 def _bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Lowest sizes of the bands, and the most grams by which linked sets of each differ."""
@@ -206,8 +221,7 @@ def near_copies(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame
     spark = docs.sparkSession
     root = scratch_path(spark, "ngram-join")
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    _index(docs, width, percent).write.parquet(f"{root}/index")
-    index = spark.read.parquet(f"{root}/index")
+    index = _stored(_index(docs, width, percent), f"{root}/index")
     sign = ["n_shingles", "sign_a", "sign_b"]
     # Texts with equal sets are one class from here on, named after their smallest id.
     classes = index.where("n_shingles > 0").groupBy(*sign).agg(F.min("doc_id").alias("class_id"))
@@ -215,46 +229,39 @@ def near_copies(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame
     entries = single.select(F.explode("keys").alias("key"), F.col("doc_id").alias("class_id"))
     merged = Window.partitionBy("key").orderBy("class_id")
     lists = entries.withColumns({"last": F.lag("class_id").over(merged), "next": F.lead("class_id").over(merged)})
-    lists.where("last is not null or next is not null").select("key", "class_id").write.parquet(f"{root}/lists")
-    lists = spark.read.parquet(f"{root}/lists")
+    lists = _stored(lists.where("last is not null or next is not null").select("key", "class_id"), f"{root}/lists")
 
-    _short_lists(lists, percent).write.parquet(f"{root}/short-lists")
-    lists = spark.read.parquet(f"{root}/short-lists")
+    lists = _stored(_short_lists(lists, percent), f"{root}/short-lists")
 
     # The leader of a list is its text with most partners: near copies agree most with their original.
     partners = lists.groupBy("class_id").agg(F.sum("length").alias("partners"))
     leaders = lists.join(partners, "class_id").groupBy("key").agg(F.max(F.struct("partners", "class_id")).alias("leader")).select("key", F.col("leader.class_id").alias("a"))
-    lists.join(leaders, "key").where("class_id != a").select("key", "a", F.col("class_id").alias("b")).write.parquet(f"{root}/led")
-    led = spark.read.parquet(f"{root}/led")
+    led = _stored(lists.join(leaders, "key").where("class_id != a").select("key", "a", F.col("class_id").alias("b")), f"{root}/led")
     pairs = led.select("a", "b").distinct()
 
     # Texts that meet another in a list, kept for the comparisons.
     bucket = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BUCKETS))
     listed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     likely = docs.withColumn("bucket", bucket).join(F.broadcast(listed.select(bucket.alias("bucket")).distinct()), "bucket", "left_semi")
-    likely.select("doc_id", "text").join(listed, "doc_id", "left_semi").write.parquet(f"{root}/texts")
-    texts = spark.read.parquet(f"{root}/texts")
-    _compare(pairs, texts, width, percent).write.parquet(f"{root}/compared")
-    compared = spark.read.parquet(f"{root}/compared")
+    texts = _stored(likely.select("doc_id", "text").join(listed, "doc_id", "left_semi"), f"{root}/texts")
+    compared = _stored(_compare(pairs, texts, width, percent), f"{root}/compared")
     direct = compared.where("linked").select("a", "b")
 
     # Texts of one list in different components: do they differ from its leader in the same grams?
     component = _components(direct)
-    component.write.parquet(f"{root}/components")
-    component = spark.read.parquet(f"{root}/components")
+    component = _stored(component, f"{root}/components")
     placed = led.join(component.withColumnRenamed("class_id", "b"), "b", "left").select("key", "a", "b", F.coalesce("component_id", "b").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
     placed = placed.join(split, "key").select("a", "b", "component").distinct()
     open_texts = compared.join(placed, ["a", "b"]).dropDuplicates(["a", "b"])
-    _shared_differences(open_texts, percent).write.parquet(f"{root}/met")
-    met = spark.read.parquet(f"{root}/met")
+    met = _stored(_shared_differences(open_texts, percent), f"{root}/met")
     one, other = (compared.select("a", *[F.col(c).alias(f"{c}_{i}") for c in ("b", "n", "differ")]) for i in (1, 2))
     both = met.join(one, ["a", "b_1"]).join(other, ["a", "b_2"])
     apart = F.size("differ_1") + F.size("differ_2") - 2 * F.size(F.array_intersect("differ_1", "differ_2"))
     indirect = both.where(_near(apart, F.col("n_1") + F.col("n_2"), percent)).select(F.col("b_1").alias("a"), F.col("b_2").alias("b")).distinct()
-    indirect.write.parquet(f"{root}/indirect")
+    indirect = _stored(indirect, f"{root}/indirect")
 
-    components = _components(direct.unionByName(spark.read.parquet(f"{root}/indirect")))
+    components = _components(direct.unionByName(indirect))
     return (
         index.select("doc_id", *sign)
         .join(classes, sign, "left")
