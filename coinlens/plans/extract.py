@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from coinlens.functions.periods import period_after, period_of, period_start
 from coinlens.operators.ledger import build_ledger
 from coinlens.operators.transactions import distinct_transactions, not_coinbase, tx_summary
-from coinlens.sources.storage import read_partitioned, write_partitioned
+from coinlens.sources.storage import empty_partitions, read_partitioned, write_partitioned
 from coinlens.sources.transactions import scan_transactions
 
 #: Columns of the per-month manifest of an extract.
@@ -59,12 +59,22 @@ def kept_transactions(tx: DataFrame, months: list[str]) -> DataFrame:
     return distinct_transactions(picked)
 
 
-def write_extract(kept: DataFrame, root: str, files_per_partition: int | None = None) -> None:
-    """Write the summary and the ledger of already distinct, kept transactions."""
+def _without_rows(df: DataFrame, months: list[str]) -> list[str]:
+    """The given months that no row of ``df`` has as its ``period``."""
+    found = {row["period"] for row in df.select("period").distinct().collect()} if months else set()
+    return sorted(set(months) - found)
+
+
+def write_extract(kept: DataFrame, root: str, files_per_partition: int | None = None, months: list[str] | None = None) -> None:
+    """Write the summary and the ledger of already distinct, kept transactions.
+
+    Both outputs hold nothing for those of ``months`` that have no rows, whatever was there before.
+    """
     kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_partitioned(tx_summary(kept, assume_distinct=True), summary_path(root), files_per_partition=files_per_partition, spread_by=["hash"])
-        write_partitioned(build_ledger(kept, assume_distinct=True), ledger_path(root), files_per_partition=files_per_partition, spread_by=["hash"])
+        for rows, path in ((tx_summary(kept, assume_distinct=True), summary_path(root)), (build_ledger(kept, assume_distinct=True), ledger_path(root))):
+            write_partitioned(rows, path, files_per_partition=files_per_partition, spread_by=["hash"])
+            empty_partitions(rows, path, _without_rows(rows, months or []))
     finally:
         kept.unpersist()
 
@@ -101,7 +111,8 @@ def extract_monthly_ledger(
 ) -> DataFrame:
     """Extract months ``first``..``last``: write the summary and ledger by month, return the manifest."""
     tx = scan_transactions(spark, transactions_path, fmt)
-    write_extract(kept_transactions(tx, months_between(first, last)), root)
+    months = months_between(first, last)
+    write_extract(kept_transactions(tx, months), root, months=months)
     return manifest(spark, root)
 
 
@@ -113,7 +124,7 @@ def restage_months(spark: SparkSession, transactions_path: str, root: str, month
     content.  Returns the manifest over the whole store.
     """
     tx = scan_transactions(spark, transactions_path, fmt)
-    write_extract(kept_transactions(tx, months), root)
+    write_extract(kept_transactions(tx, months), root, months=months)
     return manifest(spark, root)
 
 
@@ -129,6 +140,7 @@ def stage_monthly(spark: SparkSession, tx: DataFrame, root: str, months: list[st
         lo, hi = _month_bounds(min(months), max(months))
         staged = staged.where((ts >= lo) & (ts < hi) & F.col("period").isin(sorted(set(months))))
     write_partitioned(distinct_transactions(staged), root, spread_by=["hash"])
+    empty_partitions(staged, root, _without_rows(staged, months or []))
     stored = read_partitioned(spark, root)
     return stored.groupBy("period").agg(F.countDistinct("hash").alias("tx_count"))
 

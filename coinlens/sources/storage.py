@@ -43,6 +43,16 @@ def write_partitioned(
     )
 
 
+def empty_partitions(df: DataFrame, path: str, values: list[str], partition_col: str = "period") -> None:
+    """Replace partitions of a Parquet store that :func:`write_partitioned` finds no rows for.
+
+    A dynamic overwrite leaves those as they were.  Each gets a file without rows, which
+    also keeps the schema of a store that holds nothing else.
+    """
+    for value in values:
+        df.where(F.lit(False)).drop(partition_col).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write (replace) a whole table."""
     df.write.mode("overwrite").format(fmt).save(path)

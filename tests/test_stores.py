@@ -86,6 +86,19 @@ def test_restage_repairs_partial_and_doubled_months(spark, tmp_path):
     assert first == again == clean
 
 
+def test_rewritten_months_without_rows_are_emptied(spark, tmp_path):
+    before, after, root = str(tmp_path / "before"), str(tmp_path / "after"), str(tmp_path / "store")
+    frame(spark, FOUR).write.parquet(before)
+    frame(spark, FOUR).where(F.month("block_timestamp") != 2).write.parquet(after)
+    X.extract_monthly_ledger(spark, before, root, "2017_01", "2017_12")
+    assert sorted(r["period"] for r in X.restage_months(spark, after, root, ["2017_02"]).collect()) == ["2017_01", "2017_12"]
+    assert read_partitioned(spark, X.ledger_path(root)).where("period = '2017_02'").count() == 0
+    staged = str(tmp_path / "staged")
+    X.stage_monthly(spark, spark.read.parquet(before), staged)
+    assert sorted(r["period"] for r in X.stage_monthly(spark, spark.read.parquet(after), staged, ["2017_02"]).collect()) == ["2017_01", "2017_12"]
+    assert X.extract_monthly_ledger(spark, before, str(tmp_path / "none"), "2015_01", "2015_02").count() == 0
+
+
 def test_all_pairs_of_a_probe_set(spark):
     from coinlens.operators.neighbors import pairwise_distances
 
