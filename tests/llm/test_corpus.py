@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -121,8 +121,45 @@ def test_scores_are_probabilities_and_baseline_is_exact(spark, docs, no_docs):
             assert r["n_known"] == sum(train[w] > 0 for w in fold[r["doc_id"]])
     held = next(r for r in rows if r["held_out"])
     assert held["base_score"] < held["score"] < 0
-    trie = ppm.build_trie(ppm.count_grams(docs))
-    weights = np.append(np.ones(trie.log.shape[1] - 1), 257 - trie.log.shape[1])
-    assert np.allclose((10.0 ** trie.log.astype(float)) @ weights, 1, atol=1e-5)
     assert ppm.score_documents(no_docs, "false").count() == 0
     assert list(blocks(docs.select("text").limit(0).toArrow()["text"].combine_chunks())) == []
+
+
+def test_every_context_counts_however_rare(spark):
+    # Made-up texts: one line that occurs once among far more bytes than it has.
+    texts = ["aaaa bbbb " * 30_000, "a quick zebra jumps", "the quick zebra jumps over it", "ein Zebra läuft"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r["doc_id"]: r["score"] for r in ppm.score_documents(df, "doc_id >= 2").collect()}
+    follow = defaultdict(Counter)
+    padded = [b"\xff" * 5 + t.encode() + b"\xff" for t in texts]
+    for t in padded[:2]:
+        for i in range(5, len(t)):
+            for k in range(6):
+                follow[t[i - k : i]][t[i]] += 1
+
+    def chances(context):
+        """Of all 256 bytes behind a context, by the definition of the method."""
+        if context not in follow:
+            return chances(context[1:])
+        seen = follow[context]
+        return [seen[b] / (seen.total() + len(seen)) if b in seen else len(seen) / (seen.total() + len(seen)) * r for b, r in enumerate(after_escape(context, set(seen)))]
+
+    def after_escape(context, ruled_out):
+        """Chances of the bytes that are not ruled out, from the next shorter context."""
+        if not context:
+            return [0 if b in ruled_out else 1 / (256 - len(ruled_out)) for b in range(256)]
+        counts = {b: n for b, n in follow[context[1:]].items() if b not in ruled_out}
+        new, deeper = len(counts), after_escape(context[1:], set(follow[context[1:]]))
+        whole = sum(counts.values()) + new
+        return [0 if b in ruled_out else counts[b] / whole if b in counts else (new / whole if whole else 1) * deeper[b] for b in range(256)]
+
+    for context in list(follow):
+        assert math.isclose(sum(chances(context)), 1, rel_tol=1e-9)
+    for i in (1, 2, 3):
+        t = padded[i]
+        assert math.isclose(found[i], sum(math.log10(chances(t[j - 5 : j])[t[j]]) for j in range(5, len(t))), rel_tol=1e-9)
+    grams = np.array([int.from_bytes(c + bytes([b])) for c in follow if len(c) == 5 for b in range(256)])
+    n = np.array([follow[c][b] for c in follow if len(c) == 5 for b in range(256)], float)
+    pairs = [(c[0] << 8 | b, m) for c in follow if len(c) == 1 for b, m in follow[c].items()]
+    logs = ppm.gram_logs(grams, n, *(np.array(x) for x in zip(*pairs, strict=True)))
+    assert np.allclose((10**logs).reshape(-1, 256).sum(1), 1, atol=1e-9)
