@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +58,8 @@ def plan_slots(histogram: dict[int, int], capacity: int) -> list[tuple[int, int,
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize whole texts and cut those beyond ``capacity`` tokens, the shorter piece first.
 
-    Returns ``doc_id, piece, start, length, ids_crc32``; ``end_id`` closes each document.
+    Returns ``doc_id, piece, start, length, ids``, the ids as little-endian 32-bit numbers;
+    ``end_id`` closes each document.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,14 +75,14 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
                 head = sizes - (pieces - 1) * capacity
                 start = np.where(piece == 0, 0, head[doc] + (piece - 1) * capacity)
                 length = np.where(piece == 0, head[doc], capacity)
-                raw, cuts = memoryview(ids.astype("<u4").tobytes()), 4 * (begins[doc] + start)
-                sums = [crc32(raw[a:b]) for a, b in zip(cuts.tolist(), (cuts + 4 * length).tolist(), strict=True)]
+                raw, cuts = ids.astype("<u4").tobytes(), 4 * (begins[doc] + start)
+                own = [raw[a:b] for a, b in zip(cuts.tolist(), (cuts + 4 * length).tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[block.first : block.last].take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), pa.array(sums, pa.int64())],
-                    ["doc_id", "piece", "start", "length", "ids_crc32"],
+                    [batch.column(0)[block.first : block.last].take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), pa.array(own, pa.binary())],
+                    ["doc_id", "piece", "start", "length", "ids"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
 def pack(pieces: DataFrame, capacity: int, rank_rows: int = 8192) -> DataFrame:
@@ -114,8 +114,9 @@ def pack(pieces: DataFrame, capacity: int, rank_rows: int = 8192) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """Pack all texts into sequences of at most ``capacity`` tokens.
 
-    Returns one row for each piece: ``doc_id, piece, start, length, ids_crc32,
-    sequence_id, offset``.  A null text is empty and still has its end token.
+    Returns one row for each piece: ``doc_id, piece, start, length, ids,
+    sequence_id, offset``.  A sequence is its pieces' ``ids`` (little-endian 32-bit
+    numbers) in the order of ``offset``.  A null text is empty and still has its end token.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     path = scratch_path(docs.sparkSession, "pieces")
@@ -124,5 +125,6 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
 
 
 def run_pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 1024 tokens."""
-    return pack_documents(spark.read.parquet(table_path(data_dir, "documents")))
+    """Pack all documents into sequences of 1024 tokens; ``ids_crc32`` is the checksum of a piece's ids."""
+    packed = pack_documents(spark.read.parquet(table_path(data_dir, "documents")))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

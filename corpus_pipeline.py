@@ -8,6 +8,7 @@ costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coinlens.llm import ngram_join, packing, quality_ledger, surrogates
 from coinlens.session import scratch_path
@@ -30,8 +31,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' pieces with their places in training sequences."""
-    return packing.pack_documents(docs)
+    """The documents' pieces: token ids, their checksum and their places in training sequences."""
+    return packing.pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

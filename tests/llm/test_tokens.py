@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from coinlens.llm import bpe_automaton, packing, token_counts, token_files
 from coinlens.session import scratch_path
 from llm_texts import TEXTS
@@ -70,12 +71,26 @@ def test_packing_covers_every_token_without_gaps(docs, no_docs, ids, tokenizer_d
         assert r["offset"] == ends.get(r["sequence_id"], 0)
         ends[r["sequence_id"]] = r["offset"] + r["length"]
         own = np.array([*want[r["doc_id"]], 2], "<u4")[r["start"] : r["start"] + r["length"]]
-        assert len(own) == r["length"] and crc32(own.tobytes()) == r["ids_crc32"]
+        assert len(own) == r["length"] and own.tobytes() == r["ids"]
     assert max(ends.values()) <= 64
     assert sum(ends.values()) == sum(len(x) + 1 for x in want.values()) + len(want[0]) + 1
     assert packing.pack_documents(no_docs, path).count() == 0
 
 
+def test_packed_sequences_can_be_read_and_match_their_checksums(spark, docs, ids, tokenizer_dir, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    want = ids("byte_bpe_50k.json")
+    pieces = corpus_pipeline.packed(spark, docs, str(tmp_path)).collect()
+    read = {}
+    for r in sorted(pieces, key=lambda r: r["start"]):
+        assert crc32(r["ids"]) == r["ids_crc32"]
+        if r["doc_id"]:  # document 0 is there twice
+            read[r["doc_id"]] = read.get(r["doc_id"], []) + np.frombuffer(r["ids"], "<u4").tolist()
+    assert read == {i: [*x, 2] for i, x in want.items() if i}
+    checked = packing.run_pack_documents(spark, str(tmp_path)).collect()
+    assert sorted((r["doc_id"], r["piece"], r["ids_crc32"]) for r in checked) == sorted((r["doc_id"], r["piece"], crc32(r["ids"])) for r in pieces)
+
+
 def test_best_fit_plan_fills_sequences():
     slots = packing.plan_slots({6: 3, 4: 3, 5: 4, 1: 2}, 10)
     assert 1 + max(first + (last - rank) // each - 1 for _, rank, last, first, each, _ in slots) == 6
