@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,7 @@ from coinlens.operators.profiles import (
     profile_points,
     wallet_profiles,
 )
+from coinlens.session import scratch_path
 from coinlens.sources.known_wallets import combine_known_wallets
 from coinlens.sources.ledger_text import classify_ledger_lines, ledger_rejects, parse_ledger
 from coinlens.sources.storage import read_partitioned, write_partitioned, write_table
@@ -185,6 +189,32 @@ def mean_shift_by_period(parsed: DataFrame, settings: MeanShiftSettings | None =
     return _per_address(run, clustered, ("period",)).select("period", "address", "x", "y", "z", "cluster_id")
 
 
+def nearest_modes(points: DataFrame, modes: DataFrame, radius: float) -> DataFrame:
+    """The nearest of ``modes`` (``mode_id, x, y, z``) for each distinct position of ``points``.
+
+    Modes are looked for within ``radius``, then within twice as much for the positions
+    still without one, and so on; ties go to the smaller id.  Returns ``x, y, z, b``
+    with ``b`` = ``distance, n_mode_id, n_x, n_y, n_z``, stored round by round.
+    """
+    spark = points.sparkSession
+    root = scratch_path(spark, "nearest-modes")
+    axes = ["x", "y", "z"]
+    both = points.select(*axes).unionByName(modes.select(*axes))
+    ends = both.agg(*[(F.max(c) - F.min(c)).alias(c) for c in axes]).first()
+    farthest = math.hypot(*[ends[c] or 0.0 for c in axes])
+    left, found, reach = points.select(*axes).distinct(), [], radius
+    while True:
+        near = radius_join(left, modes, axes, reach).groupBy(*axes).agg(F.min(F.struct("distance", "n_mode_id", "n_x", "n_y", "n_z")).alias("b"))
+        path = f"{root}/{len(found)}"
+        left.join(near, axes, "left").write.parquet(path)
+        done = spark.read.parquet(path)
+        found.append(done.where("b is not null"))
+        left = done.where("b is null").select(*axes)
+        if reach > farthest or left.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        reach *= 2
+
+
 def sampled_mean_shift(
     profiles: DataFrame,
     fraction: float = 0.2,
@@ -195,10 +225,9 @@ def sampled_mean_shift(
     """Mean shift on a random sample, then every other address joins the nearest mode.
 
     The sample converges and is clustered as usual; each cluster's centre is a mode.
-    Every address outside the sample takes the nearest mode within the kernel radius
-    (found with the grid radius join, ties to the smaller cluster id).  An address
-    with no mode within the radius lies outside the kernel's support of every mode
-    and becomes its own mode.  Returns ``address, cluster_id, x, y, z`` (the mode's
+    Every address outside the sample takes the nearest mode, however far (ties to the
+    smaller cluster id).  Only if the sample is empty, and so without modes, is each
+    address its own.  Returns ``address, cluster_id, x, y, z`` (the mode's
     position), ``distance`` to it and ``sampled``.
     """
     settings = settings or MeanShiftSettings()
@@ -211,9 +240,7 @@ def sampled_mean_shift(
     sampled = _per_address(run, clustered).select("address", "cluster_id")
     sampled_pos = sampled.join(modes.withColumnRenamed("mode_id", "cluster_id"), "cluster_id")
     rest = points.join(sampled.select("address"), "address", "left_anti")
-    near = radius_join(rest, modes, ["x", "y", "z"], settings.radius)
-    best = near.groupBy("address").agg(F.min(F.struct("distance", "n_mode_id", "n_x", "n_y", "n_z")).alias("b"))
-    assigned = rest.join(best, "address", "left").select(
+    assigned = rest.join(nearest_modes(rest, modes, settings.radius), ["x", "y", "z"], "left").select(
         "address",
         F.coalesce(F.col("b.n_mode_id"), F.col("address")).alias("cluster_id"),
         F.coalesce(F.col("b.n_x"), F.col("x")).alias("x"),

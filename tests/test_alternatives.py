@@ -51,7 +51,12 @@ def test_sampled_run_assigns_everyone(spark):
     profiles = blobs(spark)
     out = K.sampled_mean_shift(profiles, fraction=0.5, seed=3).collect()
     assert sorted(r["address"] for r in out) == sorted(r["address"] for r in profiles.collect())
-    assert all(r["distance"] < 10.0 or r["cluster_id"] == r["address"] for r in out if not r["sampled"])
+    modes = {r["cluster_id"]: (r["x"], r["y"], r["z"]) for r in out if r["sampled"]}
+    own = {r["address"]: (r["x"], r["y"], r["z"]) for r in profile_points(profiles).collect()}
+    for r in out:
+        if not r["sampled"]:
+            nearest = min(math.dist(own[r["address"]], m) for m in modes.values())
+            assert r["cluster_id"] in modes and math.isclose(r["distance"], nearest, rel_tol=1e-9)
 
 
 LINES = [
