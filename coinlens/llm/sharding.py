@@ -155,14 +155,30 @@ def shard_rows(df: DataFrame, columns: list[str], shards: int = 16, seed: int =
     )
 
 
+def write_shards(docs: DataFrame, path: str, shards: int = 16, seed: int = 17) -> DataFrame:
+    """Write ``doc_id`` and ``text`` of all rows to ``path``, one folder for each shard, and read them back.
+
+    Every row has its ``shard`` and ``slot``; a shard's order is that of its slots.
+    """
+    spark = docs.sparkSession
+    # Rows are dealt by a digest, so that only it travels twice; equal rows share one.
+    whole = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit("/"), F.coalesce(F.concat(F.lit("="), "text"), F.lit("")))
+    rows = docs.select(F.unhex(F.md5(whole)).alias("row"), "doc_id", "text")
+    places = shard_rows(rows.select("row"), ["row"], shards, seed).select("row", "shard", "slot")
+    placed = rows.dropDuplicates(["row"]).join(places, "row").drop("row")
+    # Neighbouring slots share a file, so a shard has few files and each is in order.
+    placed.repartition("shard", F.floor(F.col("slot") / 4096)).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return spark.read.schema(docs.select("doc_id", "text", F.lit(0).cast("long").alias("slot"), F.lit(0).alias("shard")).schema).parquet(path)
+
+
 def run_shard_documents(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
-    """All documents in 16 shards of equal row counts, in random order.
+    """All documents in 16 shards of equal row counts, in random order, as read from the written shards.
 
     ``size`` is the text's UTF-8 bytes plus one and ``text_crc32`` its checksum; a null
     text has no bytes.  ``grown_shard`` is null: row counts decide, not keys.
     """
-    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    written = write_shards(spark.read.parquet(table_path(data_dir, "documents")), scratch_path(spark, "document-shards"), shards)
     text = F.coalesce("text", F.lit(""))
-    narrow = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    dealt = shard_rows(narrow, ["doc_id", "size", "text_crc32"], shards)
-    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int"), F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
+    return written.select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )

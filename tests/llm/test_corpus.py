@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coinlens.llm import kdtree_search, ngram_join, ppm, quality_ledger, sharding, surrogates
 from coinlens.llm.textblocks import blocks
+from coinlens.session import scratch_path
 from llm_texts import PROSE, TEXTS
 
 
@@ -26,6 +27,18 @@ def test_shards_are_exact_and_gapless(spark, docs, no_docs):
     assert sharding.shard_rows(no_docs, ["doc_id"]).count() == 0
 
 
+def test_shards_hold_the_texts(spark, docs, no_docs):
+    more = docs.select("doc_id", "text").union(spark.createDataFrame([(None, "one"), (None, None), (None, None)], "doc_id bigint, text string"))
+    path = scratch_path(spark, "test-shards")
+    sharding.write_shards(more, path, 4)
+    found = spark.read.parquet(path).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in found) == Counter(tuple(r) for r in more.collect())
+    slots = Counter(r["shard"] for r in found)
+    assert {(r["shard"], r["slot"]) for r in found} == {(s, i) for s in range(4) for i in range(slots[s])}
+    assert max(slots.values()) - min(slots.values()) <= 1
+    assert sharding.write_shards(no_docs, scratch_path(spark, "test-no-shards")).count() == 0
+
+
 def test_hypergeometric_draws_follow_their_law(spark):
     drawn = spark.range(20_000).select(sharding.hypergeometric(F.lit(7).cast("long"), F.lit(13).cast("long"), F.lit(9).cast("long"), F.col("id")).alias("k"))
     counts = {r["k"]: r["count"] for r in drawn.groupBy("k").count().collect()}
