@@ -8,6 +8,9 @@ of a format never share one, and none keeps its value.  Case, punctuation, lengt
 card's check digit, a title such as "Mrs" and a name's last letter, which tell the
 gender, stay.
 
+A name is known by the title before it.  Its parts are then replaced wherever else they
+stand in the same text, so that "Kohl" still means "Mrs Anna Kohl".
+
 ``collisions`` checks this over a whole corpus.
 """
 
@@ -32,7 +35,16 @@ DIGITS, HEX = "0123456789", "0123456789abcdef"
 #: Titles before a name.
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Mme|Señora?|Sra?"
 
-NAME = r"[A-ZÀ-ÞА-ЯΑ-Ω][^\W\d_]+"
+CAPITAL = r"[A-ZÀ-ÞА-ЯΑ-Ω]"
+
+#: One part of a name: an initial, or a word that may be hyphenated or begin like O'Neill.
+NAME = rf"(?:{CAPITAL}\.(?:-?{CAPITAL}\.)*|(?:{CAPITAL}['’])?{CAPITAL}[^\W\d_]+(?:-{CAPITAL}[^\W\d_]+)*|{CAPITAL}(?!\w))"
+
+#: Small words within names.
+PARTICLE = r"(?:van|von|vom|zu|zur|der|den|de|del|della|di|da|dos|du|la|le|bin|ibn|al|el|y)"
+
+#: What is replaced in a name: its words and initials, but not the O of O'Neill.
+NAME_WORD = re.compile(rf"(?<!\w){CAPITAL}(?:[^\W\d_]+|(?![\w'’]))(?!\w)")
 
 #: Kinds of entities; the first that matches at a place counts.
 KINDS = {
@@ -42,7 +54,7 @@ KINDS = {
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{4}(?![\w-])|(?<![\w.])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?![\w-])",
-    "name": rf"(?<!\w)(?:{TITLES})\.? {NAME}(?: {NAME})?",
+    "name": rf"(?<!\w)(?:{TITLES})\.? (?:{PARTICLE} )*{NAME}(?: (?:{PARTICLE} )*{NAME})*",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
 
@@ -125,8 +137,30 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         return new[: digits[-1]] + str(check) + new[digits[-1] + 1 :]
     if kind in ("phone", "ssn"):
         return replace(text, key, kind, [(i, DIGITS) for i in digits[-10:]])
-    title = re.match(rf"(?:{TITLES})\.? ", text)[0]  # a name: each part by itself, so that short and full forms agree
-    return title + " ".join(replace(part[:-1], key, "name") + part[-1] for part in text[len(title) :].split(" "))
+    title = re.match(rf"(?:(?:{TITLES})\.? )?", text)[0]  # a name: each part by itself, so that short and full forms agree
+    return title + NAME_WORD.sub(lambda m: replace(m[0][:-1], key, "name") + m[0][-1] if len(m[0]) > 1 else replace(m[0], key, "initial"), text[len(title) :])
+
+
+def find_entities(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and kind of all entities in order, with other mentions of the names among them."""
+    found = [(*m.span(), m.lastgroup) for m in ENTITY.finditer(text)]
+    names = {w[0].lower() for a, b, kind in found if kind == "name" for w in NAME_WORD.finditer(text, text.index(" ", a, b), b) if len(w[0]) > 1}
+    if not names:
+        return found
+    out, at = [], 0
+    for start, end, kind in [*found, (len(text), len(text), "")]:
+        out += [(*w.span(), "name") for w in NAME_WORD.finditer(text, at, start) if w[0].lower() in names]
+        out += [(start, end, kind)] if kind else []
+        at = end
+    return out
+
+
+def _replace_all(text: str, known: Callable[[str, str], str]) -> str:
+    out, at = [], 0
+    for start, end, kind in find_entities(text):
+        out += [text[at:start], known(kind, text[start:end])]
+        at = end
+    return "".join(out) + text[at:]
 
 
 def _surrogates(key: bytes) -> Callable[[str, str], str]:
@@ -143,7 +177,7 @@ def replace_entities(df: DataFrame, key: str, text: str = "text") -> DataFrame:
             column = batch.column(at)
             hit = pc.fill_null(pc.match_substring_regex(column, HINT), False)
             if pc.any(hit).as_py():
-                new = [ENTITY.sub(lambda m: known(m.lastgroup, m[0]), x) for x in column.filter(hit).to_pylist()]
+                new = [_replace_all(x, known) for x in column.filter(hit).to_pylist()]
                 column = pc.replace_with_mask(column, hit, pa.array(new, column.type))
             yield pa.RecordBatch.from_arrays([column if i == at else c for i, c in enumerate(batch.columns)], batch.schema.names)
 
@@ -157,7 +191,7 @@ def entities(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _surrogates(secret)
         for batch in batches:
-            found = {(m.lastgroup, m[0]) for x in batch.column(0).to_pylist() if x for m in ENTITY.finditer(x)}
+            found = {(kind, x[a:b]) for x in batch.column(0).to_pylist() if x for a, b, kind in find_entities(x)}
             rows = [(kind, x, known(kind, x)) for kind, x in found]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in range(3)], ["kind", "entity", "surrogate"])
 

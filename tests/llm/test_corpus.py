@@ -106,6 +106,17 @@ def test_surrogates_replace_and_stay_distinct(spark, no_docs):
     assert surrogates.replace_entities(no_docs, "key").count() == 0
 
 
+def test_whole_names_and_their_later_mentions_are_replaced(spark):
+    # Invented people.
+    text = "Mrs Anna Kohl met Dr Martin Luther King and Mr. J. Smith. KOHL and Anna left; King's friend Smith, Frau Eva Maier-Lutz and Mr O'Neill stayed. Herr Ludwig van Beeth sang."
+    out = surrogates.replace_entities(spark.createDataFrame([(text,)], "text string"), "key").first()["text"]
+    for name in ("Anna", "Kohl", "KOHL", "Martin", "Luther", "King", "J.", "Smith", "Eva", "Maier", "Lutz", "Neill", "Ludwig", "Beeth"):
+        assert name not in out
+    new = re.fullmatch(r"Mrs (\w+) (\w+) met Dr \w+ \w+ (\w+) and Mr\. \w\. (\w+)\. (\w+) and (\w+) left; (\w+)'s friend (\w+), Frau \w+ \w+-\w+ and Mr O'\w+ stayed\. Herr \w+ van \w+ sang\.", out)
+    anna, kohl, king, smith, *later = new.groups()
+    assert later == [kohl.upper(), anna, king, smith]
+
+
 def test_top_inner_products_match_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(700, 8)).round(1)
