@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct_by(df: DataFrame, group: str, col: str, rsd: float = 0.01) -> DataFrame:
@@ -24,59 +23,15 @@ def approx_quantiles(df: DataFrame, group: str, col: str, qs: tuple[float, ...]
     return per.select(group, F.inline(zipped))
 
 
-_SUMMARY_SCHEMA = T.StructType([T.StructField("item", T.StringType()), T.StructField("count", T.LongType())])
+def heavy_hitters(df: DataFrame, col: str, share: float = 0.01) -> DataFrame:
+    """Items holding at least ``share`` of the rows where ``col`` is set, with their exact counts.
 
-
-def _frequent_items(capacity: int):
-    """Per partition: a Misra-Gries summary of at most ``capacity`` counters plus the row total.
-
-    Exact per-partition counts are reduced by the (capacity + 1)-th largest count,
-    which is the summary Misra-Gries keeps; the total comes out as a row with a
-    null item.
-    """
-
-    def summarise(batches):
-        import pandas as pd
-
-        counts = None
-        total = 0
-        for pdf in batches:
-            items = pdf["item"]
-            total += len(items)
-            vc = items.value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None:
-            return
-        counts = counts.sort_values(ascending=False)
-        cut = counts.iloc[capacity] if len(counts) > capacity else 0
-        kept = counts[counts > cut] - cut
-        out = pd.DataFrame({"item": kept.index.astype(str), "count": kept.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"item": [None], "count": [total]})], ignore_index=True)
-
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, col: str, share: float = 0.01, capacity: int = 2_000) -> DataFrame:
-    """Items holding at least ``share`` of the rows, with estimated counts.
-
-    Mergeable Misra-Gries summaries (Agarwal et al., "Mergeable Summaries", 2012):
-    each partition keeps at most ``capacity`` counters, underestimating any count by
-    at most ``N_p / (capacity + 1)``; summed over partitions the error stays within
-    ``N / (capacity + 1)``.  Reporting items whose estimate reaches
-    ``(share - 1/(capacity+1)) N`` misses no heavy item, and the only shuffle carries
-    the summaries, never the rows.  Returns ``item, estimate``.
+    Rows are counted before they travel, so a heavy item costs one row per task.
+    Returns ``item, estimate``.
     """
     if not 0 < share < 1:
         raise ValueError("share must lie strictly between 0 and 1")
-    eps = 1.0 / (capacity + 1)
-    if eps >= share:
-        raise ValueError("capacity too small for the requested share")
     items = df.select(F.col(col).cast("string").alias("item")).where(F.col("item").isNotNull())
-    summaries = items.mapInPandas(_frequent_items(capacity), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count")).cache()
-    total_row = merged.where(F.col("item").isNull()).first()
-    total = int(total_row["count"]) if total_row is not None else 0
-    # Misra-Gries underestimates by at most eps * N; centre the estimate within the error band.
-    return merged.where(F.col("item").isNotNull() & (F.col("count") >= F.lit((share - eps) * total))).select(
-        "item", (F.col("count") + F.lit(eps / 2 * total)).cast("double").alias("estimate")
-    )
+    total = items.agg(F.count(F.lit(1)).alias("total"))
+    counts = items.groupBy("item").agg(F.count(F.lit(1)).cast("double").alias("estimate"))
+    return counts.join(F.broadcast(total), F.col("estimate") / F.col("total") >= share).select("item", "estimate")

@@ -19,6 +19,7 @@ def test_heavy_hitters_bounds(spark):
     assert {k for k, v in exact.items() if v >= 0.01 * n} <= set(got)
     assert all(exact[k] >= 0.009 * n for k in got)
     assert all(abs(got[k] - exact[k]) <= 0.001 * n for k in got)
+    assert got == {k: v for k, v in exact.items() if v >= 0.01 * n}
 
 
 def test_quantile_rank_bound(spark):
