@@ -67,18 +67,14 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
         F.length(F.regexp_replace(source, "[^" + SYMBOL[1:-1] + "]+", "")).alias("_symbols"),
         F.filter(F.split(source, "\n"), lambda line: F.btrim(line, F.lit(SPACE_CHARS)) != "").alias("_lines"),
     )
-    # Sorted with their places in the low bits, equal windows come to stand side by side;
-    # only those are looked at further.  A window's hash keeps the bits that places don't need.
-    bits = F.ceil(F.log2(F.col("_n") + 2.0)).cast("int")
-    rows = rows.withColumns({"_windows": _window_hashes(F.col("_hashes"), F.col("_n")), "_bits": F.coalesce(bits, F.lit(1))})
-    rows = rows.withColumn("_sorted", F.sort_array(F.transform("_windows", lambda h, i: F.call_function("shiftleft", h, F.col("_bits")).bitwiseOR(i.cast("long")))))
-    place = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bits")) - 1
-    rows = rows.withColumn("_place", place)
+    # Sorted with their places, equal windows come to stand side by side; only those are looked at further.
+    rows = rows.withColumn("_windows", _window_hashes(F.col("_hashes"), F.col("_n")))
+    rows = rows.withColumn("_sorted", F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("place")))))
     same = F.filter(
         F.zip_with(
             "_sorted",
             F.slice("_sorted", F.lit(2), F.greatest(F.col("_n"), F.lit(1))),
-            lambda a, b: F.when(F.call_function("shiftrightunsigned", a, F.col("_bits")) == F.call_function("shiftrightunsigned", b, F.col("_bits")), F.array(a.bitwiseAND(F.col("_place")), b.bitwiseAND(F.col("_place")))),
+            lambda a, b: F.when(a["hash"] == b["hash"], F.array(a["place"], b["place"])),
         ),
         lambda x: x.isNotNull(),
     )

@@ -65,6 +65,12 @@ def test_quality_measurements(docs, no_docs):
     assert quality_ledger.ledger(no_docs).count() == 0
 
 
+def test_windows_are_told_apart_by_all_bits_of_their_hashes(spark, monkeypatch):
+    monkeypatch.setattr(quality_ledger, "_window_hashes", lambda hashes, n: F.expr("transform(sequence(1, 8), i -> shiftleft(cast(i as bigint), 60))"))
+    df = spark.createDataFrame([("a b c d e f g h i j",)], "text string")
+    assert quality_ledger.measure(df).first()["n_repeat_words"] == 0
+
+
 def test_near_copies_match_all_pairs(spark, docs, no_docs):
     rng = np.random.default_rng(3)
     base, texts = PROSE.split(), [t or "" for t in TEXTS]
