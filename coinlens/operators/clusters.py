@@ -121,6 +121,27 @@ def known_wallet_activity(known: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def category_payments(ledger: DataFrame, known: DataFrame) -> DataFrame:
+    """Monthly payments between known categories: ``period, payer, payee, payments, value``.
+
+    A transaction's payers are the categories of the addresses it spends from; addresses in
+    no list are ``unknown``, which counts only if there is no other.  Every output counts as
+    a payment from each payer to each category of its address, except change returned to an
+    address that the transaction spends from.
+    """
+    marks = known.groupBy("address").agg(F.collect_set("category").alias("categories"))
+    legs = ledger.where(F.col("address").isNotNull())
+    spent = legs.where("direction = 'input'").select("hash", "address").distinct()
+    unknown = F.array(F.lit("unknown"))
+    payers = spent.join(marks, "address").select("hash", F.explode("categories").alias("payer")).groupBy("hash").agg(F.collect_set("payer").alias("payers"))
+    paid = legs.where("direction = 'output'").select("hash", "address", "period", "value").join(spent, ["hash", "address"], "left_anti")
+    both = paid.join(marks, "address", "left").join(payers, "hash", "left")
+    pairs = both.select("period", "value", F.explode(F.coalesce("payers", unknown)).alias("payer"), "categories").select(
+        "period", "value", "payer", F.explode(F.coalesce("categories", unknown)).alias("payee")
+    )
+    return pairs.groupBy("period", "payer", "payee").agg(F.count(F.lit(1)).alias("payments"), F.coalesce(F.sum("value"), F.lit(0)).cast("bigint").alias("value"))
+
+
 def category_monthly_flows(ledger: DataFrame, known: DataFrame) -> DataFrame:
     """Per month and category: legs, distinct listed addresses, spent and received.
 

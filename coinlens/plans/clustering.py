@@ -6,10 +6,11 @@ import math
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinlens.functions.periods import period_of
+from coinlens.operators.agreement import pair_agreement
 from coinlens.operators.clusters import (
     chain_cluster_categories,
     cluster_points,
@@ -175,6 +176,27 @@ def mean_shift_log_scaled(
     return _per_address(run, clustered)
 
 
+def tune_mean_shift(spark: SparkSession, profiles: DataFrame, known: DataFrame, root: str, radii: tuple[float, ...] = (0.25, 0.5, 1.0)) -> DataFrame:
+    """Cluster log-scaled profiles at several radii and compare each with the known categories.
+
+    Each bandwidth is half its radius.  The profiles and every clustering are written below
+    ``root``.  Returns one row per radius: the number of ``clusters``, the ``largest``, the
+    pair counts of :func:`pair_agreement`, and ``is_best`` for the highest agreement (ties go
+    to the smaller radius).
+    """
+    write_table(profiles, _sub(root, "profiles"))
+    profiles = spark.read.parquet(_sub(root, "profiles"))
+    for radius in radii:
+        found = mean_shift_log_scaled(profiles, radius, radius / 2)
+        write_table(found.select("address", "cluster_id"), _sub(root, f"clusters/radius={radius}"))
+    clusters = spark.read.schema("address string, cluster_id string, radius double").parquet(_sub(root, "clusters"))
+    sizes = clusters.groupBy("radius", "cluster_id").agg(F.count(F.lit(1)).alias("n"))
+    sizes = sizes.groupBy("radius").agg(F.count(F.lit(1)).alias("clusters"), F.max("n").alias("largest"))
+    rows = sizes.join(pair_agreement(clusters, known, ["radius"]), "radius")
+    best = F.row_number().over(Window.orderBy(F.desc_nulls_last("agreement"), "radius")) == 1
+    return rows.select("radius", "clusters", "largest", "same_cluster", "same_category", "same_both", "agreement", best.alias("is_best"))
+
+
 def mean_shift_by_period(parsed: DataFrame, settings: MeanShiftSettings | None = None, store: str | None = None) -> DataFrame:
     """Converged mean shift and clusters within each month, each month stopping on its own."""
     monthly = period_profiles(parsed).where(F.col("period").isNotNull())

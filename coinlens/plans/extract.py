@@ -1,7 +1,7 @@
 """Monthly extract: nested transactions to a period-partitioned summary and ledger.
 
 The transactions of the chosen months are de-duplicated once (one shuffle by
-hash) and kept on executors while both outputs are written; the time range is a
+hash) and stored, and both outputs are written from there; the time range is a
 predicate on the scan, so Parquet row groups outside it are skipped.  Writes use
 dynamic partition overwrite: rerunning some months replaces exactly their
 partitions, which is what makes a stopped run restartable month by month.
@@ -9,14 +9,16 @@ partitions, which is what makes a stopped run restartable month by month.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinlens.functions.periods import period_after, period_of, period_start
 from coinlens.operators.ledger import build_ledger
+from coinlens.operators.spending import resolve_inputs
 from coinlens.operators.transactions import distinct_transactions, not_coinbase, tx_summary
-from coinlens.sources.storage import empty_partitions, read_partitioned, write_partitioned
+from coinlens.schemas import SUMMARY_COLUMNS
+from coinlens.session import scratch_path
+from coinlens.sources.storage import empty_partitions, read_partitioned, write_partitioned, write_table
 from coinlens.sources.transactions import scan_transactions
 
 #: Columns of the per-month manifest of an extract.
@@ -70,13 +72,13 @@ def write_extract(kept: DataFrame, root: str, files_per_partition: int | None =
 
     Both outputs hold nothing for those of ``months`` that have no rows, whatever was there before.
     """
-    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for rows, path in ((tx_summary(kept, assume_distinct=True), summary_path(root)), (build_ledger(kept, assume_distinct=True), ledger_path(root))):
-            write_partitioned(rows, path, files_per_partition=files_per_partition, spread_by=["hash"])
-            empty_partitions(rows, path, _without_rows(rows, months or []))
-    finally:
-        kept.unpersist()
+    spark = kept.sparkSession
+    staged = scratch_path(spark, "kept-transactions")
+    write_table(kept, staged)
+    kept = spark.read.parquet(staged)
+    for rows, path in ((tx_summary(kept, assume_distinct=True), summary_path(root)), (build_ledger(kept, assume_distinct=True), ledger_path(root))):
+        write_partitioned(rows, path, files_per_partition=files_per_partition, spread_by=["hash"])
+        empty_partitions(rows, path, _without_rows(rows, months or []))
 
 
 def manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -145,6 +147,19 @@ def stage_monthly(spark: SparkSession, tx: DataFrame, root: str, months: list[st
     return stored.groupBy("period").agg(F.countDistinct("hash").alias("tx_count"))
 
 
+def extract_node_export(spark: SparkSession, tx: DataFrame, root: str) -> DataFrame:
+    """Monthly extract of a node export, whose inputs name outputs instead of addresses.
+
+    Writes ``root/transactions``, and from it ``root/summary`` and ``root/ledger``, both
+    partitioned by month.  Returns the transactions, their inputs resolved.
+    """
+    write_table(resolve_inputs(tx), f"{root}/transactions")
+    found = spark.read.parquet(f"{root}/transactions")
+    write_partitioned(found.select(*[c for c in SUMMARY_COLUMNS if c != "block_number"]), f"{root}/summary", spread_by=["hash"])
+    write_partitioned(build_ledger(found.withColumn("is_coinbase", F.lit(False)), assume_distinct=True), f"{root}/ledger", spread_by=["hash"])
+    return found
+
+
 # -- Reference SQL (DuckDB, over ``chain_tx``): the manifest of a clean 2017_01..2018_12 extract ----
 
 

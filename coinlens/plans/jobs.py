@@ -18,7 +18,10 @@ from coinlens.operators import ledger as L
 from coinlens.operators import neighbors as N
 from coinlens.operators import profiles as P
 from coinlens.operators import sketches as S
+from coinlens.operators import spending as U
+from coinlens.operators import tracing
 from coinlens.operators import transactions as T
+from coinlens.operators.agreement import cluster_stability
 from coinlens.operators.groups import (
     cospend_group_categories,
     cospend_group_profiles,
@@ -259,6 +262,54 @@ def run_cospend_group_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return cospend_group_profiles(cospend_wallet_groups(ledger), P.chain_profiles(ledger))
 
 
+def run_category_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly payments between exchange, pool, service, gambling and unknown wallets."""
+    return C.category_payments(_ledger(spark, data_dir), _known(spark, data_dir))
+
+
+# -- coins: outputs and what spends them -------------------------------------------------------
+def _coins(spark, data_dir) -> U.Coins:
+    return U.link_spends(tables.linked_transactions(spark, data_dir))
+
+
+def _wallets(spark, coins: U.Coins) -> DataFrame:
+    out = scratch_path(spark, "wallets")
+    write_table(U.coin_wallets(coins), out)
+    return spark.read.parquet(out)
+
+
+def run_wallet_balances_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end balance of each wallet; the wallet of each address is written."""
+    coins = _coins(spark, data_dir)
+    return U.wallet_balances_by_month(coins, _wallets(spark, coins))
+
+
+def run_change_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The output that returns change to the payer, and the payer's wallet."""
+    coins = _coins(spark, data_dir)
+    return U.change_with_payers(coins, _wallets(spark, coins))
+
+
+def run_trace_known_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outputs that money from known wallets reaches, with the number of transactions it took."""
+    return tracing.trace_known_funds(_coins(spark, data_dir), _known(spark, data_dir))
+
+
+def run_peeling_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of transactions that each spend the change of the one before."""
+    return tracing.peeling_chains(_coins(spark, data_dir))
+
+
+def run_unspent_value_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value at rest at each month's end by month of creation."""
+    return U.unspent_value_by_age(_coins(spark, data_dir))
+
+
+def run_extract_node_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Node export with resolved inputs; summary and ledger are written by month."""
+    return X.extract_node_export(spark, tables.linked_transactions(spark, data_dir), scratch_path(spark, "node-export"))
+
+
 # -- ledger text and known wallets -----------------------------------------------------------
 def run_read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ledger lines with their file, unchanged."""
@@ -451,6 +502,18 @@ def run_mean_shift_log_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_tune_mean_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agreement with known categories at the radii 0.25, 0.5 and 1.0."""
+    return K.tune_mean_shift(spark, _profiles(spark, data_dir), _known(spark, data_dir), scratch_path(spark, "tuning"))
+
+
+def run_cluster_stability_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of returning addresses whose cluster mates stay the same from month to month."""
+    out = scratch_path(spark, "clusters-by-month")
+    write_table(run_mean_shift_by_period(spark, data_dir).select("period", "address", "cluster_id"), out)
+    return cluster_stability(spark.read.parquet(out))
+
+
 def run_mean_shift_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converged mean shift and clusters within each month."""
     return K.mean_shift_by_period(_parsed(spark, data_dir))

@@ -43,6 +43,22 @@ def transactions_schema(leg_fields: tuple[str, ...] | None = None) -> T.StructTy
     )
 
 
+#: Transactions of a node export, whose inputs name the outputs they spend.
+LINKED_TRANSACTIONS = T.StructType(
+    [
+        T.StructField("hash", T.StringType(), True),
+        T.StructField("block_timestamp", T.TimestampType(), True),
+        T.StructField("is_coinbase", T.BooleanType(), True),
+        T.StructField(
+            "inputs",
+            T.ArrayType(T.StructType([T.StructField("spent_hash", T.StringType(), True), T.StructField("spent_index", T.LongType(), True)]), True),
+            True,
+        ),
+        T.StructField("outputs", T.ArrayType(LEG, True), True),
+    ]
+)
+
+
 #: Raw ledger text, one row per line of a ledger file.
 LEDGER_LINES = T.StructType(
     [

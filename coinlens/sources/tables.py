@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinlens.schemas import LEDGER_LINES, WALLET_LISTS
+from coinlens.schemas import LEDGER_LINES, LINKED_TRANSACTIONS, WALLET_LISTS
 from coinlens.sources.transactions import scan_transactions
 
 
@@ -29,6 +29,11 @@ def transactions(spark: SparkSession, data_dir: str, leg_fields: tuple[str, ...]
     return spread(scan_transactions(spark, table_path(data_dir, "chain_tx"), leg_fields=leg_fields))
 
 
+def linked_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions of a node export, whose inputs name the outputs they spend."""
+    return spark.read.schema(LINKED_TRANSACTIONS).parquet(table_path(data_dir, "linked_tx"))
+
+
 def ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ledger text lines: ``source_file, line``."""
     return spread(spark.read.schema(LEDGER_LINES).parquet(table_path(data_dir, "ledger_lines")))
