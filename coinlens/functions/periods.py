@@ -28,7 +28,10 @@ def period_of(ts: Column | str, unit: str = "month") -> Column:
     """Label of the UTC calendar unit holding ``ts`` (``yyyy_MM`` for months)."""
     if unit not in UNIT_FORMATS:
         raise ValueError(f"unknown period unit {unit!r}; use one of {sorted(UNIT_FORMATS)}")
-    return F.date_format(utc_wall_clock(ts), UNIT_FORMATS[unit])
+    # Whole days since 1970 give the date, which has no zone.
+    micros, day = F.unix_micros(_col(ts)), F.lit(86_400_000_000)
+    days = ((micros - F.pmod(micros, day)) / day).cast("int")
+    return F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), days), UNIT_FORMATS[unit])
 
 
 def utc_instant(year: Column, month: Column) -> Column:

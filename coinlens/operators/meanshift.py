@@ -30,18 +30,18 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from coinlens.functions.kernels import DEFAULT_BANDWIDTH, DEFAULT_RADIUS, gaussian_weight
-from coinlens.operators.neighbors import radius_join, radius_self_join
+from coinlens.operators.neighbors import grid_cell, radius_join
 from coinlens.session import path_exists, scratch_path
 
 FEATURES = ("x", "y", "z")
 
-#: Distinct points from which later passes recompute only the points that can still
-#: move.  Below it a full pass costs less than working out which points can move.
-ACTIVE_SET_MIN_POINTS = 200_000
+
+#: Once fewer than one in so many points move, a pass recomputes only those that still can.
+ACTIVE_SHARE = 20
 
 
 @dataclass(frozen=True)
@@ -105,23 +105,18 @@ def shift_once(
     settings: MeanShiftSettings,
     features: list[str] | tuple[str, ...] = FEATURES,
     keys: list[str] | tuple[str, ...] = (),
-    half_shell: bool = False,
+    densest: int | None = None,
 ) -> DataFrame:
     """One synchronous pass: each mover goes to the weighted mean of its neighbours.
 
     ``movers`` and ``neighbours`` hold ``pid, keys, features, m``.  Returns the
     movers with new features, ``neighbours`` (ids within the radius, multiplicities
     counted) and ``shift`` (distance moved).  A single aggregation produces the
-    mass and the weighted sums, so a pass costs one join and one shuffle.  With
-    ``half_shell`` and the same table on both sides, the self-join variant halves
-    the shuffled volume (worth it once the join no longer fits a broadcast).
+    mass and the weighted sums, so a pass costs one join and one shuffle.
     """
     features, keys = list(features), list(keys)
     base = ["pid", *keys, *features, "m"]
-    if half_shell and movers is neighbours:
-        pairs = radius_self_join(movers.select(*base), features, settings.radius, keys)
-    else:
-        pairs = radius_join(movers.select(*base), neighbours.select(*base), features, settings.radius, keys)
+    pairs = radius_join(movers.select(*base), neighbours.select(*base), features, settings.radius, keys, densest)
     w = gaussian_weight(F.col("d2"), settings.bandwidth) * F.col("n_m")
     sums = pairs.groupBy(*base).agg(
         F.sum(w).alias("_mass"),
@@ -285,10 +280,8 @@ class MeanShift:
         id_col: str = "address",
         features: tuple[str, ...] | list[str] = FEATURES,
         keys: tuple[str, ...] | list[str] = (),
-        store: str | None = None,
-        active_set_min_points: int = ACTIVE_SET_MIN_POINTS,
+        store: str | PassStore | None = None,
     ):
-        self.active_set_min_points = active_set_min_points
         self.settings = settings or MeanShiftSettings()
         self.id_col = id_col
         self.features = tuple(features)
@@ -297,6 +290,8 @@ class MeanShift:
 
     # -- set-up -------------------------------------------------------------------------
     def _store(self, spark: SparkSession) -> PassStore:
+        if isinstance(self.store_root, PassStore):
+            return self.store_root  # a run that the caller has begun
         return PassStore.begin(spark, self.store_root or scratch_path(spark, "mean-shift"))
 
     def _begin(self, points: DataFrame) -> tuple[PassStore, DataFrame, DataFrame]:
@@ -329,28 +324,36 @@ class MeanShift:
         near = radius_join(probes, eligible.select("pid", *keys, *features), features, reach, keys)
         return eligible.join(near.select(F.col("n_pid").alias("pid"), *keys).distinct(), ["pid", *keys], "left_semi")
 
+    def _stats(self, current: DataFrame, k: int) -> Row:
+        """After pass ``k``: points, those that moved or haven't settled, the largest shift, and the most in a grid cell."""
+        now = F.col("pass") == k
+        cells = current.groupBy(*self.keys, *grid_cell(list(self.features), self.settings.radius)).agg(
+            F.count(F.lit(1)).alias("points"),
+            F.max(F.when(now, F.col("shift"))).alias("largest"),
+            F.count(F.when(F.col("settled_pass").isNull(), 1)).alias("unsettled"),
+            F.count(F.when(now & (F.col("shift") > 0), 1)).alias("moving"),
+        )
+        return cells.agg(F.max("points").alias("densest"), F.max("largest").alias("largest"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("points", "unsettled", "moving")]).first()
+
     def _run(self, store, members, start, k0, passes, until_converged, freeze, neighbours_fixed=None) -> MeanShiftRun:
         s, keys, features = self.settings, list(self.keys), list(self.features)
         per_group = bool(keys) and until_converged and freeze is None
         current, k, converged = start, k0, False
-        first = current.agg(
-            F.max(F.when(F.col("pass") == k0, F.col("shift"))).alias("largest"),
-            F.count(F.lit(1)).alias("points"),
-            F.count(F.when((F.col("pass") == k0) & (F.col("shift") > 0), 1)).alias("moving"),
-        ).first()
-        largest = None if k0 == 0 else first["largest"]
-        points, moving = first["points"], (first["moving"] if k0 > 0 else first["points"])
+        stats = self._stats(current, k0)
+        points, densest = stats["points"], stats["densest"]
+        largest, moving = (None, points) if k0 == 0 else (stats["largest"], stats["moving"])
         while k < passes:
             eligible = current.where(F.col("settled_pass").isNull()) if (freeze == "point" or per_group) else current
             nbrs = neighbours_fixed if neighbours_fixed is not None else (eligible if per_group else current)
-            full = k == 0 or points < self.active_set_min_points or 2 * moving > points
+            # Working out which points can move costs more than it saves until few still do.
+            full = k == 0 or ACTIVE_SHARE * moving > points
             if full:
                 movers = eligible
             else:
                 reach = None if largest is None else s.radius + largest
                 movers = self._active(current, eligible, k, reach, neighbours_fixed is not None)
             k += 1
-            moved = shift_once(movers, nbrs, s, features, keys, half_shell=points >= self.active_set_min_points)
+            moved = shift_once(movers, nbrs, s, features, keys, densest)
             if freeze == "point":
                 moved = _stamp(moved, k, F.when(F.col("shift") <= F.lit(s.tol), F.lit(k)).cast("int"))
             elif per_group:
@@ -375,13 +378,9 @@ class MeanShift:
                     "settled_pass", F.coalesce("settled_pass", "_done").cast("int")
                 ).withColumn("pass", F.when(F.col("_done").isNotNull(), F.lit(k)).otherwise(F.col("pass"))).drop("_done")
             current = store.write(moved.unionByName(still).select(*start.columns), k)
-            if not until_converged and points < self.active_set_min_points:
-                continue  # no stopping test and no active set: the statistics are not needed
-            stats = current.agg(
-                F.max(F.when(F.col("pass") == k, F.col("shift"))).alias("largest"),
-                F.count(F.when(F.col("settled_pass").isNull(), 1)).alias("unsettled"),
-                F.count(F.when((F.col("pass") == k) & (F.col("shift") > 0), 1)).alias("moving"),
-            ).first()
+            stats = self._stats(current, k)
+            if neighbours_fixed is None:
+                densest = stats["densest"]
             largest = stats["largest"] if stats["largest"] is not None else 0.0
             moving = stats["moving"]
             if not until_converged:
@@ -444,7 +443,7 @@ class MeanShift:
         """
         if self.store_root is None:
             raise ValueError("resume needs the store of the stopped run")
-        store = PassStore.latest(points.sparkSession, self.store_root)
+        store = self.store_root if isinstance(self.store_root, PassStore) else PassStore.latest(points.sparkSession, self.store_root)
         members = store and store.members()
         last = store.last_complete(passes) if members is not None else None
         if last is None:

@@ -7,6 +7,10 @@ side keeps its home cell, and an equi-join on the cell followed by the exact
 ``distance < r`` test returns every pair once -- the same pairs as an all-pairs
 comparison, without a Cartesian product.  With more than three features the grid
 uses the first three and the distance test all of them, which stays exact.
+
+A cell with many points is cut into blocks, and so is a crowd of identical points whose
+pairs are listed by id.  Blocks are joined one by one, so that no task holds a whole cell
+or crowd.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from coinlens.functions.kernels import DEFAULT_BANDWIDTH, DEFAULT_RADIUS, gaussi
 
 #: Relative slack on the cell-pruning test so float rounding never drops a true neighbour.
 _PRUNE_SLACK = 1e-9
+#: Points of one grid cell, and ids of one position, that are joined at a time.
+CELL_BLOCK, CROWD_BLOCK = 4096, 512
 #: Prefix of the right side's columns in a radius join.
 NEIGHBOR_PREFIX = "n_"
 
@@ -40,18 +46,38 @@ def _offsets(n_axes: int) -> Column:
     return F.array(*[F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(c)]) for c in combos])
 
 
+def grid_cell(features: list[str], radius: float) -> list[Column]:
+    """The grid cell of a point, as :func:`radius_join` deals them."""
+    return [_cell(a, radius).alias(f"_c{i}") for i, a in enumerate(features[:3])]
+
+
+def _cut_dense_cells(left: DataFrame, right: DataFrame, features: list[str], keys: list[str], cells: list[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Add a block number to the cell of both sides: right rows are in one block, left rows in each."""
+    at = [*keys, *cells]
+    # Few cells are dense, often none; the others are a single block.
+    dense = right.groupBy(*at).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > CELL_BLOCK)
+    dense = dense.select(*at, F.ceil(F.col("_n") / CELL_BLOCK).cast("int").alias("_blocks"))
+    blocks = F.coalesce("_blocks", F.lit(1))
+    own = F.pmod(F.hash(*[NEIGHBOR_PREFIX + f for f in features]), blocks)
+    left = left.join(dense, at, "left").withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    right = right.join(dense, at, "left").withColumn("_block", own)
+    return left.drop("_blocks"), right.drop("_blocks"), [*cells, "_block"]
+
+
 def radius_join(
     left: DataFrame,
     right: DataFrame,
     features: list[str],
     radius: float = DEFAULT_RADIUS,
     keys: list[str] | tuple[str, ...] = (),
+    densest: int | None = None,
 ) -> DataFrame:
     """Every pair (left row, right row) with Euclidean distance strictly below ``radius``.
 
     Both sides carry the ``features`` columns (and the ``keys``, which must also
     match).  The result has all left columns, all right columns except the keys
-    prefixed with ``n_``, and ``d2`` / ``distance``.
+    prefixed with ``n_``, and ``d2`` / ``distance``.  ``densest`` is the most right rows in
+    a grid cell, if the caller knows it; dense cells need not be looked for if there are none.
     """
     _check_radius(radius)
     keys = list(keys)
@@ -79,74 +105,14 @@ def radius_join(
     )
     right_homed = renamed.select("*", *[_cell(NEIGHBOR_PREFIX + a, radius).alias(c) for a, c in zip(grid, cell_cols)])
 
+    if densest is None or densest > CELL_BLOCK:
+        exploded, right_homed, cell_cols = _cut_dense_cells(exploded, right_homed, features, keys, cell_cols)
     joined = exploded.join(right_homed, keys + cell_cols).drop(*cell_cols)
     diffs = [F.col(f) - F.col(NEIGHBOR_PREFIX + f) for f in features]
     d2 = sum((d * d for d in diffs[1:]), diffs[0] * diffs[0])
     return joined.withColumn("d2", d2).withColumn("distance", F.sqrt("d2")).where(F.col("distance") < r)
 
 
-def _forward_offsets(n_axes: int) -> Column:
-    """Own cell plus the half of the neighbour offsets whose first non-zero step is +1."""
-    combos = [c for c in itertools.product((-1, 0, 1), repeat=n_axes) if next((o for o in c if o), 1) == 1]
-    return F.array(*[F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(c)]) for c in combos])
-
-
-def radius_self_join(
-    points: DataFrame,
-    features: list[str],
-    radius: float = DEFAULT_RADIUS,
-    keys: list[str] | tuple[str, ...] = (),
-) -> DataFrame:
-    """:func:`radius_join` of a table with itself, shuffling about half as much.
-
-    Each point is matched against its own cell and the "forward" half of the
-    neighbouring cells only; a pair found across two cells is emitted in both
-    directions.  Every ordered pair (self-pairs included) still appears exactly once.
-    """
-    _check_radius(radius)
-    keys = list(keys)
-    grid = list(features[:3])
-    cell_cols = [f"_c{i}" for i in range(len(grid))]
-    r = F.lit(radius)
-    limit = radius * radius * (1.0 + _PRUNE_SLACK)
-    values = [c for c in points.columns if c not in keys]
-
-    homed = points.select("*", *[_cell(a, radius).alias(f"_h{i}") for i, a in enumerate(grid)])
-    spread = homed.select("*", F.explode(_forward_offsets(len(grid))).alias("_o"))
-    gaps = []
-    for i, a in enumerate(grid):
-        o, base = F.col("_o")[f"o{i}"], F.col(f"_h{i}").cast("double") * r
-        gaps.append(F.when(o == -1, F.col(a) - base).when(o == 1, base + r - F.col(a)).otherwise(F.lit(0.0)))
-    reach = sum((g * g for g in gaps[1:]), gaps[0] * gaps[0])
-    same_cell = None
-    for i in range(len(grid)):
-        zero = F.col("_o")[f"o{i}"] == 0
-        same_cell = zero if same_cell is None else same_cell & zero
-    left = spread.where(reach < F.lit(limit)).select(
-        *points.columns,
-        *[(F.col(f"_h{i}") + F.col("_o")[f"o{i}"]).alias(c) for i, c in enumerate(cell_cols)],
-        same_cell.alias("_same"),
-    )
-    right = points.select(
-        *keys, *[F.col(c).alias(NEIGHBOR_PREFIX + c) for c in values],
-        *[_cell(a, radius).alias(c) for a, c in zip(grid, cell_cols)],
-    )
-    joined = left.join(right, keys + cell_cols)
-    diffs = [F.col(f) - F.col(NEIGHBOR_PREFIX + f) for f in features]
-    d2 = sum((d * d for d in diffs[1:]), diffs[0] * diffs[0])
-    close = joined.withColumn("d2", d2).where(F.sqrt("d2") < r)
-    forward = F.struct(
-        *[F.col(k) for k in keys], *[F.col(c) for c in values],
-        *[F.col(NEIGHBOR_PREFIX + c) for c in values], F.col("d2"),
-    )
-    backward = F.struct(
-        *[F.col(k) for k in keys], *[F.col(NEIGHBOR_PREFIX + c).alias(c) for c in values],
-        *[F.col(c).alias(NEIGHBOR_PREFIX + c) for c in values], F.col("d2"),
-    )
-    both = F.when(F.col("_same"), F.array(forward)).otherwise(F.array(forward, backward))
-    return close.select(F.inline(both)).withColumn("distance", F.sqrt("d2"))
-
-
 def point_pairs(
     points: DataFrame,
     id_col: str = "address",
@@ -156,19 +122,25 @@ def point_pairs(
     """Ordered pairs ``(id, neighbor, distance)`` of points closer than ``radius``, self-pairs included.
 
     Coincident points are first collapsed into one weighted point, so a crowd of
-    identical profiles costs one join row per distinct pair of positions; the pairs
-    are expanded back to ids only at the end.
+    identical profiles costs one join row per distinct pair of positions.  The pairs are
+    expanded back to ids at the end, block by block: each block of a crowd meets each
+    block of its neighbours on its own.
     """
     from coinlens.operators.meanshift import collapse_points
 
     features = features or ["x", "y", "z"]
     members, distinct = collapse_points(points, id_col, features)
-    pairs = radius_join(distinct, distinct, features, radius).select(
-        "pid", F.col("n_pid").alias("npid"), "distance", "d2"
-    )
-    left = members.select(F.col("pid"), F.col(id_col))
-    right = members.select(F.col("pid").alias("npid"), F.col(id_col).alias("neighbor"))
-    return pairs.join(left, "pid").join(right, "npid").select(id_col, "neighbor", "distance", "d2")
+
+    def blocks(m: str) -> Column:
+        return F.ceil(F.col(m) / CROWD_BLOCK).cast("int")
+
+    number = F.pmod(F.xxhash64(id_col), blocks("m")).cast("int").alias("block")
+    ids = members.join(distinct.select("pid", "m"), "pid").select("pid", number, id_col).groupBy("pid", "block").agg(F.collect_list(id_col).alias("ids"))
+    pairs = radius_join(distinct, distinct, features, radius).withColumn("block", F.explode(F.sequence(F.lit(0), blocks("m") - 1)))
+    pairs = pairs.select("pid", "block", "n_pid", F.explode(F.sequence(F.lit(0), blocks("n_m") - 1)).alias("n_block"), "distance", "d2")
+    right = ids.select(F.col("pid").alias("n_pid"), F.col("block").alias("n_block"), F.col("ids").alias("n_ids"))
+    met = pairs.join(ids, ["pid", "block"]).join(right, ["n_pid", "n_block"])
+    return met.select(F.explode("ids").alias(id_col), "n_ids", "distance", "d2").select(id_col, F.explode("n_ids").alias("neighbor"), "distance", "d2")
 
 
 def radius_neighbors(points: DataFrame, radius: float = DEFAULT_RADIUS, id_col: str = "address") -> DataFrame:

@@ -28,7 +28,7 @@ from coinlens.operators.profiles import (
     profile_points,
     wallet_profiles,
 )
-from coinlens.session import scratch_path
+from coinlens.session import path_exists, scratch_path
 from coinlens.sources.known_wallets import combine_known_wallets
 from coinlens.sources.ledger_text import classify_ledger_lines, ledger_rejects, parse_ledger
 from coinlens.sources.storage import read_partitioned, write_partitioned, write_table
@@ -69,6 +69,18 @@ def profiles_from_lines(spark: SparkSession, lines: DataFrame, root: str | None
     return spark.read.parquet(_sub(root, "profiles"))
 
 
+def _profiles_of_run(spark: SparkSession, lines: DataFrame, root: str, run: PassStore) -> DataFrame:
+    """The profiles below ``root`` if this run has written them, else written now.
+
+    A mark in the run's folder tells its profiles from those that an earlier run left.
+    """
+    mark = _sub(run.root, "profiled")
+    if not path_exists(spark, mark + "/_SUCCESS"):
+        profiles_from_lines(spark, lines, root)
+        write_table(spark.range(1), mark)
+    return spark.read.parquet(_sub(root, "profiles"))
+
+
 def cluster_wallets(
     spark: SparkSession,
     lines: DataFrame,
@@ -82,10 +94,10 @@ def cluster_wallets(
     to ``root/passes`` (so a stopped run can resume) and the final positions to
     ``root/positions``.  Returns ``address, x, y, z`` read back from storage.
     """
-    # From here on, a stopped run can't be resumed from the passes of an earlier one.
-    PassStore.begin(spark, _sub(root, "passes"))
-    profiles = profiles_from_lines(spark, lines, root)
-    run = MeanShift(settings, store=_sub(root, "passes")).fixed_passes(profile_points(profiles), passes)
+    # From here on, a stopped run can't be resumed from what an earlier one left.
+    own = PassStore.begin(spark, _sub(root, "passes"))
+    profiles = _profiles_of_run(spark, lines, root, own)
+    run = MeanShift(settings, store=own).fixed_passes(profile_points(profiles), passes)
     write_table(run.positions(), _sub(root, "positions"))
     return spark.read.parquet(_sub(root, "positions"))
 
@@ -98,14 +110,9 @@ def resume_mean_shift(
     settings: MeanShiftSettings | None = None,
 ) -> DataFrame:
     """Finish a stopped :func:`cluster_wallets` run from its last completely saved pass."""
-    profiles_path = _sub(root, "profiles")
-    from coinlens.session import path_exists
-
-    if path_exists(spark, profiles_path + "/_SUCCESS"):
-        profiles = spark.read.parquet(profiles_path)
-    else:
-        profiles = profiles_from_lines(spark, lines, root)
-    run = MeanShift(settings, store=_sub(root, "passes")).resume(profile_points(profiles), passes)
+    own = PassStore.latest(spark, _sub(root, "passes")) or PassStore.begin(spark, _sub(root, "passes"))
+    profiles = _profiles_of_run(spark, lines, root, own)
+    run = MeanShift(settings, store=own).resume(profile_points(profiles), passes)
     write_table(run.positions(), _sub(root, "positions"))
     return spark.read.parquet(_sub(root, "positions"))
 

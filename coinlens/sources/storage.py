@@ -68,11 +68,15 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None
 
 
 def write_text_lines(lines: DataFrame, path: str, partition_col: str | None = "period") -> None:
-    """Write a ``line`` column as text files, optionally one folder per period."""
+    """Write a ``line`` column as text files, optionally one folder per period.
+
+    As in :func:`write_partitioned`, several tasks write each period's lines.
+    """
     if partition_col:
+        tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
         (
             lines.select("line", partition_col)
-            .repartition(partition_col)
+            .repartition(partition_col, F.pmod(F.xxhash64("line"), F.lit(tasks)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)

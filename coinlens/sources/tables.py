@@ -13,20 +13,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    A small table stored as one file with one row group is read by a single task;
-    row-heavy parsing downstream would then use one core.  Large inputs already come
-    in many partitions and pass through untouched (the check is metadata only).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def transactions(spark: SparkSession, data_dir: str, leg_fields: tuple[str, ...] | None = None) -> DataFrame:
     """The nested transaction table, read with the declared schema (legs optionally narrowed)."""
-    return spread(scan_transactions(spark, table_path(data_dir, "chain_tx"), leg_fields=leg_fields))
+    return scan_transactions(spark, table_path(data_dir, "chain_tx"), leg_fields=leg_fields)
 
 
 def linked_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +25,7 @@ def linked_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ledger text lines: ``source_file, line``."""
-    return spread(spark.read.schema(LEDGER_LINES).parquet(table_path(data_dir, "ledger_lines")))
+    return spark.read.schema(LEDGER_LINES).parquet(table_path(data_dir, "ledger_lines"))
 
 
 def wallet_lists(spark: SparkSession, data_dir: str) -> DataFrame:

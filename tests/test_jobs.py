@@ -86,3 +86,17 @@ def test_cluster_job_writes_rejects_and_profiles(spark, sf0001, tmp_path):
     stored = sorted(tuple(r) for r in spark.read.parquet(root + "/profiles").collect())
     assert stored == sorted(tuple(r) for r in jobs._profiles(spark, sf0001).collect())
     assert positions.count() == len(stored)
+
+
+def test_a_stopped_run_resumes_from_its_own_profiles(spark, tmp_path):
+    from coinlens.operators.meanshift import PassStore
+    from coinlens.plans.clustering import cluster_wallets, resume_mean_shift
+
+    def lines(value):
+        return spark.createDataFrame([("walletsf.txt", f"input, 2017-03-05 10:11:12+00:00, ['a'], {value}")], "source_file string, line string")
+
+    root = str(tmp_path / "job")
+    cluster_wallets(spark, lines(6), root, 1)
+    PassStore.begin(spark, f"{root}/passes")  # a second run, stopped at once
+    for _ in range(2):
+        assert [tuple(r) for r in resume_mean_shift(spark, lines(501), root, 2).collect()] == [("a", 501.0, 0.0, 1.0)]

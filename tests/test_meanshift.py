@@ -1,10 +1,13 @@
 """Mean-shift rules on small point sets built here, including awkward ones."""
 
 import math
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from coinlens.operators import neighbors
 from coinlens.operators.clusters import cluster_points
 from coinlens.operators.meanshift import MeanShift, MeanShiftSettings
 from coinlens.operators.neighbors import gaussian_weights, kernel_mass, pairwise_distances, radius_neighbors
@@ -175,62 +178,62 @@ def test_groups_stop_on_their_own(spark):
     assert got[("2017_02", "a")] == (50.0, 0.0, 1.0)
 
 
-@pytest.mark.parametrize("mode", ["fixed", "converged", "frozen", "original"])
-def test_active_set_equals_full_recompute(spark, mode):
-    import random
-
+def plain_run(rows, passes, tol=-1.0, freeze=False, fixed=False):
+    """Mean shift over all pairs: positions by id and the number of passes."""
+    now = np.array([r[1:4] for r in rows])
+    start, still = now.copy(), np.zeros(len(now), bool)
+    for k in range(1, passes + 1):
+        near = start if fixed else now
+        d2 = ((now[:, None] - near[None]) ** 2).sum(-1)
+        w = np.where(np.sqrt(d2) < 10.0, np.exp(-d2 / 50.0), 0.0)
+        moved = np.where(still[:, None], now, w @ near / w.sum(1)[:, None])
+        shift = np.sqrt(((moved - now) ** 2).sum(1))
+        now = moved
+        if freeze:
+            still |= shift <= tol
+        if still.all() or (not freeze and shift.max() <= tol):
+            break
+    return dict(zip([r[0] for r in rows], now.tolist(), strict=True)), k
+
+
+@pytest.mark.parametrize("mode,cell_block", [("fixed", 7), ("converged", 4096), ("frozen", 4096), ("original", 7)])
+def test_runs_match_all_pairs(spark, monkeypatch, mode, cell_block):
+    monkeypatch.setattr(neighbors, "CELL_BLOCK", cell_block)  # 7: most grid cells are cut into blocks
     rnd = random.Random(9)
     rows = [(f"a{i:03d}", rnd.uniform(0, 40), rnd.uniform(0, 40), float(rnd.choice([1, 2]))) for i in range(120)]
-    rows += WAKE + [("far", 500.0, 0.0, 1.0)]
+    rows += WAKE + [(f"far{i:03d}", 500.0 + 50 * i, 0.0, 1.0) for i in range(150)]  # most points soon rest
     p = pts(spark, rows)
-
-    def run(threshold):
-        # A zero threshold also switches on the half-shell self-join of large tables.
-        ms = MeanShift(active_set_min_points=threshold)
-        if mode == "fixed":
-            return ms.fixed_passes(p, 4)
-        if mode == "converged":
-            return ms.converged(p)
-        if mode == "frozen":
-            return ms.frozen(p)
-        return ms.original_points(p, 4)
-
-    full, active = run(10**9), run(0)
-    assert (full.passes, full.converged) == (active.passes, active.converged)
-    a, b = by_id(full.positions()), by_id(active.positions())
-    assert a.keys() == b.keys()
-    assert all(approx(a[k], b[k], 1e-9) for k in a)
-
-
-def test_self_join_equals_two_sided_join(spark):
-    import random
-
-    from coinlens.operators.neighbors import radius_join, radius_self_join
-
+    if mode == "fixed":
+        run, want = MeanShift().fixed_passes(p, 4), plain_run(rows, 4)
+    elif mode == "converged":
+        run, want = MeanShift().converged(p), plain_run(rows, 50, 1e-6)
+    elif mode == "frozen":
+        run, want = MeanShift().frozen(p), plain_run(rows, 50, 1e-6, freeze=True)
+    else:
+        run, want = MeanShift().original_points(p, 4), plain_run(rows, 4, fixed=True)
+    found = by_id(run.positions())
+    assert run.passes == want[1] and found.keys() == want[0].keys()
+    assert all(approx(found[k], want[0][k]) for k in found)
+
+
+def test_neighbours_of_dense_cells_and_crowds(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "CELL_BLOCK", 5)
+    monkeypatch.setattr(neighbors, "CROWD_BLOCK", 4)
     rnd = random.Random(8)
     rows = [(f"a{i:03d}", rnd.uniform(-25, 25), rnd.uniform(-25, 25), float(rnd.choice([0, 1]))) for i in range(200)]
-    rows += [("d1", 5.0, 5.0, 1.0), ("d2", 5.0, 5.0, 1.0), ("e1", 0.0, 0.0, 0.0), ("e2", 10.0, 0.0, 0.0), ("g", -10.0, -10.0, 0.0)]
-    p = pts(spark, rows)
-    two = sorted((r["address"], r["n_address"], round(r["distance"], 9)) for r in radius_join(p, p, ["x", "y", "z"]).collect())
-    one = sorted((r["address"], r["n_address"], round(r["distance"], 9)) for r in radius_self_join(p, ["x", "y", "z"]).collect())
-    assert one == two
-    brute = sorted(
-        (a[0], b[0], round(math.dist(a[1:], b[1:]), 9)) for a in rows for b in rows if math.dist(a[1:], b[1:]) < 10.0
-    )
-    assert [x[:2] for x in one] == [x[:2] for x in brute]
-
+    rows += [(f"d{i}", 5.0, 5.0, 1.0) for i in range(30)]
+    rows += [("e1", 0.0, 0.0, 0.0), ("e2", 10.0, 0.0, 0.0), ("g", -10.0, -10.0, 0.0)]
+    found = sorted((r["address"], r["neighbor"], round(r["distance"], 9)) for r in radius_neighbors(pts(spark, rows)).collect())
+    assert found == sorted((a[0], b[0], round(math.dist(a[1:], b[1:]), 9)) for a in rows for b in rows if math.dist(a[1:], b[1:]) < 10.0)
 
-def test_grouped_runs_agree_across_join_strategies(spark):
-    import random
 
+def test_each_group_runs_on_its_own(spark):
     rnd = random.Random(12)
     rows = [(f"a{i:03d}", rnd.uniform(0, 30), rnd.uniform(0, 30), 1.0, rnd.choice(["2017_01", "2017_02"])) for i in range(120)]
     p = spark.createDataFrame(rows, "address string, x double, y double, z double, period string")
-
-    def run(threshold):
-        r = MeanShift(keys=("period",), active_set_min_points=threshold).converged(p)
-        return r.passes, {(q["period"], q["address"]): (q["x"], q["y"], q["z"]) for q in r.positions().collect()}
-
-    (pa, a), (pb, b) = run(10**9), run(0)
-    assert pa == pb and a.keys() == b.keys()
-    assert all(approx(a[k], b[k], 1e-9) for k in a)
+    run = MeanShift(keys=("period",)).converged(p)
+    plain = {period: plain_run([r for r in rows if r[4] == period], 50, 1e-6) for period in ("2017_01", "2017_02")}
+    assert run.passes == max(k for _, k in plain.values())
+    found = {(r["period"], r["address"]): (r["x"], r["y"], r["z"]) for r in run.positions().collect()}
+    assert found.keys() == {(r[4], r[0]) for r in rows}
+    assert all(approx(xyz, plain[period][0][address]) for (period, address), xyz in found.items())
