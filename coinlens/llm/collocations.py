@@ -41,18 +41,22 @@ LOWER[65:91] += 32
 #: Bits of a filter of windows, and phrases in a trie, at most: both bound what is broadcast.
 FILTER_BITS, TRIE_PHRASES = 1 << 26, 1 << 19
 
+#: Phrases whose counts travel together.
+SLICE = 1 << 13
+
 #: Bytes of text that are worked on at a time; only a longer piece without a break exceeds them.
 CHUNK = 1 << 20
 
 
 class Words(NamedTuple):
-    """The words of a chunk: bytes, starts, ends, a hash each, and the number of the piece that each stands in."""
+    """The words of a chunk: bytes, starts, ends, a hash each, the piece that each stands in, and its document's key."""
 
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     codes: np.ndarray
     pieces: np.ndarray
+    keys: np.ndarray
 
 
 def language_code(lang: str) -> np.uint64:
@@ -64,32 +68,30 @@ def language_code(lang: str) -> np.uint64:
     return mix(range_hashes(raw, np.array([0]), np.array([len(raw)])))[0]
 
 
-def _chunks(texts: pa.Array, chunk: int = CHUNK) -> Iterator[np.ndarray]:
-    """The bytes of all texts, each with a break behind it, cut at breaks."""
-    waiting, size = [], 0
-    for text in texts:
+def _chunks(texts: pa.Array, keys: np.ndarray, chunk: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bytes of all texts, each with a break behind it, cut at breaks; and for each byte its document's key."""
+    waiting, size, first = [], 0, 0
+    for i, text in enumerate(texts):
         raw = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid else np.zeros(0, np.uint8)
         while len(raw) > chunk:  # a very long text
             ends = np.flatnonzero(BREAKS[raw[chunk:]])
             end = chunk + ends[0] + 1 if len(ends) else len(raw)
-            yield raw[:end]
+            yield raw[:end], np.full(end, keys[i])
             raw = raw[end:]
-        waiting += [raw, np.array([0x0A], np.uint8)]
+        waiting.append(np.append(raw, np.uint8(0x0A)))
         size += len(raw)
-        if size > chunk:
-            yield np.concatenate(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield np.concatenate(waiting)
+        if size > chunk or i + 1 == len(texts):
+            yield np.concatenate(waiting), np.repeat(keys[first : i + 1], [len(w) for w in waiting])
+            waiting, size, first = [], 0, i + 1
 
 
-def words(data: np.ndarray, lang: np.uint64) -> Words:
+def words(data: np.ndarray, lang: np.uint64, keys: np.ndarray | None = None) -> Words:
     """All words of a chunk of one language."""
     solid = ~(BREAKS | GAPS)[data]
     edges = np.flatnonzero(np.diff(np.concatenate(([False], solid, [False]))))
     starts, ends = edges[::2], edges[1::2]
     codes = mix(range_hashes(data, starts, ends, fold_case=True) ^ lang)
-    return Words(data, starts, ends, codes, np.cumsum(BREAKS[data])[starts] if len(starts) else starts)
+    return Words(data, starts, ends, codes, np.cumsum(BREAKS[data])[starts], starts if keys is None else keys[starts])
 
 
 def windows(own: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,9 +103,7 @@ def windows(own: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return codes, own.pieces[:count] == own.pieces[length - 1 : length - 1 + count]
 
 
-def _passes(flags: np.ndarray | None, codes: np.ndarray) -> np.ndarray:
-    if flags is None:
-        return np.ones(len(codes), bool)
+def _passes(flags: np.ndarray, codes: np.ndarray) -> np.ndarray:
     place = codes % np.uint64(len(flags) * 8)
     return flags[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
 
@@ -115,8 +115,9 @@ def _over_texts(docs: DataFrame, work: Callable[[Words, str], pa.RecordBatch | N
         for batch in batches:
             for lang in pc.unique(batch["lang"]).to_pylist():
                 code = language_code(lang)
-                for data in _chunks(batch["text"].filter(pc.equal(batch["lang"], lang))):
-                    found = work(words(data, code), lang)
+                own = batch.filter(pc.equal(batch["lang"], lang))
+                for data, keys in _chunks(own["text"], own["key"].to_numpy(), CHUNK):
+                    found = work(words(data, code, keys), lang)
                     if found is not None:
                         yield found
         if last is not None:
@@ -126,23 +127,39 @@ def _over_texts(docs: DataFrame, work: Callable[[Words, str], pa.RecordBatch | N
 
 
 def _count_windows(docs: DataFrame, length: int, flags) -> DataFrame:
-    """``code, n``: how often each window of ``length`` words occurs whose shorter windows passed."""
+    """``code, n``: how often each window of ``length`` words occurs whose shorter windows passed.
+
+    ``key`` is that of a document that holds it.
+    """
 
     def work(own: Words, lang: str) -> pa.RecordBatch:
         codes, whole = windows(own, length)
         if length > 1:
             passed = _passes(flags.value, windows(own, length - 1)[0])
             whole = whole & passed[:-1] & passed[1:] if len(codes) else whole
-        found, n = np.unique(codes[whole], return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["code", "n"])
+        found, first, n = np.unique(codes[whole], return_index=True, return_counts=True)
+        keys = own.keys[: len(codes)][whole][first]
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(keys), pa.array(n)], ["code", "key", "n"])
+
+    return _over_texts(docs, work, "code bigint, key int, n bigint").groupBy("code").agg(F.min("key").alias("key"), F.sum("n").alias("n"))
+
 
-    return _over_texts(docs, work, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
+def at_document(codes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """A hash of each window together with its document."""
+    return codes ^ keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def _filter(codes: DataFrame, bits: int) -> np.ndarray:
     """A bit for each hash, as bytes.  Other hashes may share one: they pass as well, none is lost."""
-    place = F.expr(f"cast(pmod(cast(code as decimal(20,0)) + 18446744073709551616, {bits}) as bigint)")
-    cells = codes.select(place.alias("place")).groupBy(F.expr("place div 8").alias("cell")).agg(F.bit_or(F.expr("shiftleft(1, cast(place % 8 as int))")).alias("bits"))
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch["code"].to_numpy().view(np.uint64)
+            if "key" in batch.schema.names:
+                codes = at_document(codes, batch["key"].to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array((codes % np.uint64(bits)).astype(np.int64))], ["place"])
+
+    cells = codes.mapInArrow(places, "place bigint").groupBy(F.expr("place div 8").alias("cell")).agg(F.bit_or(F.expr("shiftleft(1, cast(place % 8 as int))")).alias("bits"))
     found, flags = cells.toArrow(), np.zeros(bits // 8, np.uint8)
     flags[found["cell"].to_numpy()] = found["bits"].to_numpy()
     return flags
@@ -151,31 +168,35 @@ def _filter(codes: DataFrame, bits: int) -> np.ndarray:
 def candidates(docs: DataFrame, least: int, longest: int, root: str, bits: int = FILTER_BITS) -> DataFrame:
     """Windows of up to ``longest`` words that may occur ``least`` times: ``lang, phrase, length``.
 
-    None that does is missing.  ``docs`` has ``text`` and ``lang``, which is not null.
+    None that does is missing.  ``docs`` has ``text``, ``lang`` and ``key``, a hash of the
+    document; the last two are not null.
     """
     spark = docs.sparkSession
     filters, shorter = [], None
     for length in range(1, longest + 1):
-        _count_windows(docs, length, shorter).where(F.col("n") >= least).select("code").write.parquet(f"{root}/codes/length={length}")
-        shorter = spark.sparkContext.broadcast(_filter(spark.read.parquet(f"{root}/codes/length={length}"), bits))
+        _count_windows(docs, length, shorter).where(F.col("n") >= least).select("code", "key").write.parquet(f"{root}/codes/length={length}")
+        shorter = spark.sparkContext.broadcast(_filter(spark.read.parquet(f"{root}/codes/length={length}").select("code"), bits))
         filters.append(shorter)
+    passed = spark.read.schema("code bigint, key int, length int").parquet(f"{root}/codes")
+    # A candidate's words are read in one document that holds it, not wherever it occurs.
+    sources = spark.sparkContext.broadcast(_filter(passed.select("code", "key"), bits))
 
     def work(own: Words, lang: str) -> pa.RecordBatch:
         found = []
         for length, flags in enumerate(filters, 1):
             codes, whole = windows(own, length)
-            codes, first = np.unique(np.where(whole & _passes(flags.value, codes), codes, np.uint64(0)), return_index=True)
-            for code, i in zip(codes.view(np.int64).tolist(), first.tolist(), strict=True):
-                if code:
-                    parts = [LOWER[own.data[a:b]].tobytes() for a, b in zip(own.starts[i : i + length], own.ends[i : i + length], strict=True)]
-                    found.append((code, length, b" ".join(parts)))
+            places = np.flatnonzero(whole & _passes(flags.value, codes))
+            places = places[_passes(sources.value, at_document(codes[places], own.keys[places]))]
+            codes, first = np.unique(codes[places], return_index=True)
+            for code, i in zip(codes.view(np.int64).tolist(), places[first].tolist(), strict=True):
+                parts = [LOWER[own.data[a:b]].tobytes() for a, b in zip(own.starts[i : i + length], own.ends[i : i + length], strict=True)]
+                found.append((code, length, b" ".join(parts)))
         columns = list(zip(*found, strict=True)) or [[], [], []]
         return pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.binary())], ["lang", "code", "length", "phrase"])
 
     texts = _over_texts(docs, work, "lang string, code bigint, length int, phrase binary").distinct()
-    passed = spark.read.schema("code bigint, length int").parquet(f"{root}/codes")
     texts.join(passed, ["code", "length"], "left_semi").select("lang", F.col("phrase").cast("string").alias("phrase"), "length").write.parquet(f"{root}/candidates")
-    for flags in filters:
+    for flags in (*filters, sources):
         flags.destroy()
     return spark.read.parquet(f"{root}/candidates")
 
@@ -281,25 +302,35 @@ def count_phrases(docs: DataFrame, phrases: DataFrame, longest: int, root: str,
 
 
 def _count_by_trie(docs: DataFrame, trie, size: int, longest: int) -> DataFrame:
+    """``id, n`` of all phrases of one trie: each task counts on its own, then the counts are added up."""
     counts: list[np.ndarray] = []
 
     def work(own: Words, lang: str) -> None:
         if not counts:
-            counts.append(np.zeros(size, np.int64))
+            counts.append(np.zeros(-(-size // SLICE) * SLICE, np.int64))
         walk(trie.value, own, longest, counts[0])
 
     def last() -> pa.RecordBatch:
-        total = counts.pop() if counts else np.zeros(0, np.int64)
-        some = np.flatnonzero(total)
-        return pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["id", "n"])
+        slices = counts.pop().reshape(-1, SLICE) if counts else np.zeros((0, SLICE), np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(len(slices))), pa.array([own.tobytes() for own in slices], pa.binary())], ["slice", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, raw in zip(batch["slice"].to_pylist(), batch["counts"], strict=True):
+                own = np.frombuffer(raw.as_buffer(), np.int64)
+                sums[number] = sums[number] + own if number in sums else own
+        for number, total in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(SLICE) + number * SLICE), pa.array(total)], ["id", "n"])
 
-    return _over_texts(docs, work, "id bigint, n bigint", last).groupBy("id").agg(F.sum("n").alias("n"))
+    slices = _over_texts(docs, work, "slice bigint, counts binary", last)
+    return slices.repartition("slice").mapInArrow(add, "id bigint, n bigint")
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
     """Each language's ``top`` phrases of 2 to ``longest`` words that occur at least ``least`` times.
 
-    ``docs`` has ``text`` (null: empty) and ``lang`` (null: ``und``).  A-Z count as a-z; phrases
+    ``docs`` has ``text`` (null: empty), ``lang`` (null: ``und``) and maybe ``doc_id``.  A-Z count as a-z; phrases
     don't cross ``.,;:!?`` or line ends.  A phrase of ``a`` occurrences is cut in two where
     1000 * a * n / (l * r) is least, rounded down, with ``l`` and ``r`` the occurrences of its
     parts and ``n`` all words of the language; that is its score.  Phrases that occur
@@ -307,7 +338,8 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     Returns ``lang, rank, phrase, a, l, r, n, score``.
     """
     root = scratch_path(docs.sparkSession, "collocations")
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    key = F.hash("text", *[c for c in docs.columns if c == "doc_id"])
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", key.alias("key"))
     found = count_phrases(texts, candidates(texts, least, longest, root), longest, root, trie_phrases).where(F.col("n") >= least)
     totals = _over_texts(texts, lambda own, lang: pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([len(own.codes)])], ["lang", "n"]), "lang string, n bigint").groupBy("lang").agg(F.sum("n").alias("n"))
     parts = found.where("length > 1").select("lang", "phrase", "length", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,8 +121,7 @@ def phrases(texts, least, top=2000):
 
 
 @pytest.mark.parametrize("trie_phrases", [1 << 19, 40])
-def test_collocations_match_brute_force(spark, no_docs, monkeypatch, trie_phrases):
-    monkeypatch.setattr(collocations, "CHUNK", 500)
+def test_collocations_match_brute_force(spark, no_docs, trie_phrases):
     rng = np.random.default_rng(4)
     common = ["New York", "in the end", "de", "en", "und so weiter", "a b a b a", "don't.", "x\ty", "éa,", "\n", "of", "THE", "\x00", "日本"]
     texts = [(rng.choice(["en", "de", "und", None]), " ".join(rng.choice(common, rng.integers(0, 60)))) for _ in range(300)]
@@ -131,3 +131,17 @@ def test_collocations_match_brute_force(spark, no_docs, monkeypatch, trie_phrase
     assert sorted(tuple(r) for r in found.collect()) == phrases(texts, 12, 50)
     if trie_phrases > 40:
         assert collocations.collocations(no_docs.withColumn("lang", F.lit("en"))).count() == 0
+
+
+def test_texts_are_cut_only_at_breaks():
+    texts = pa.array([*TEXTS, "one. two! " * 50, "no breaks " * 50])
+    keys = np.arange(len(texts))
+    for size in (10, 300, 1 << 20):
+        chunks = list(collocations._chunks(texts, keys, size))
+        found = defaultdict(bytes)
+        for data, own in chunks:
+            # A piece without a break stays whole, up to the end of its text.
+            assert data[-1] in b".,;:!?\n\r" or texts[int(own[-1])].as_py().encode().endswith(data[-20:].tobytes())
+            for key in np.unique(own):
+                found[key] += data[own == key].tobytes()
+        assert found == {i: (t or "").encode() + b"\n" for i, t in enumerate(texts.to_pylist())}
