@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from coinlens.llm.textblocks import blocks
 from coinlens.llm.vocab import vocabulary
@@ -55,11 +56,11 @@ def plan_slots(histogram: dict[int, int], capacity: int) -> list[tuple[int, int,
     return slots
 
 
-def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, width: str = "<u4") -> DataFrame:
     """Tokenize whole texts and cut those beyond ``capacity`` tokens, the shorter piece first.
 
-    Returns ``doc_id, piece, start, length, ids``, the ids as little-endian 32-bit numbers;
-    ``end_id`` closes each document.
+    Returns ``doc_id, piece, start, length, ids``, the ids as numbers of the numpy type
+    ``width``; ``end_id`` closes each document.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,8 +76,9 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
                 head = sizes - (pieces - 1) * capacity
                 start = np.where(piece == 0, 0, head[doc] + (piece - 1) * capacity)
                 length = np.where(piece == 0, head[doc], capacity)
-                raw, cuts = ids.astype("<u4").tobytes(), 4 * (begins[doc] + start)
-                own = [raw[a:b] for a, b in zip(cuts.tolist(), (cuts + 4 * length).tolist(), strict=True)]
+                wide = np.dtype(width).itemsize
+                raw, cuts = ids.astype(width).tobytes(), wide * (begins[doc] + start)
+                own = [raw[a:b] for a, b in zip(cuts.tolist(), (cuts + wide * length).tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[block.first : block.last].take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), pa.array(own, pa.binary())],
                     ["doc_id", "piece", "start", "length", "ids"],
@@ -85,6 +87,17 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
+def widen(pieces: DataFrame, width: str) -> DataFrame:
+    """The column ``ids``, numbers of the numpy type ``width``, as little-endian 32-bit numbers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wide = [np.frombuffer(own.as_buffer(), width).astype("<u4").tobytes() for own in batch["ids"]]
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(wide, pa.binary()))
+
+    return pieces.mapInArrow(run, pieces.schema)
+
+
 def pack(pieces: DataFrame, capacity: int, rank_rows: int = 8192) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``capacity``.
 
@@ -119,9 +132,11 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     numbers) in the order of ``offset``.  A null text is empty and still has its end token.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Ids are stored and shuffled as 16-bit numbers where the vocabulary allows it.
+    width = "<u2" if max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
     path = scratch_path(docs.sparkSession, "pieces")
-    cut_pieces(docs, tokenizer, capacity, end_id).write.parquet(path)
-    return pack(docs.sparkSession.read.parquet(path), capacity)
+    cut_pieces(docs, tokenizer, capacity, end_id, width).write.parquet(path)
+    return widen(pack(docs.sparkSession.read.parquet(path), capacity), width)
 
 
 def run_pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
