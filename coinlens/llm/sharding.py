@@ -166,8 +166,8 @@ def write_shards(docs: DataFrame, path: str, shards: int = 16, seed: int = 17) -
     rows = docs.select(F.unhex(F.md5(whole)).alias("row"), "doc_id", "text")
     places = shard_rows(rows.select("row"), ["row"], shards, seed).select("row", "shard", "slot")
     placed = rows.dropDuplicates(["row"]).join(places, "row").drop("row")
-    # Neighbouring slots share a file, so a shard has few files and each is in order.
-    placed.repartition("shard", F.floor(F.col("slot") / 4096)).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    # Written by the tasks that joined them, so that texts are shuffled once; each file is in order.
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return spark.read.schema(docs.select("doc_id", "text", F.lit(0).cast("long").alias("slot"), F.lit(0).alias("shard")).schema).parquet(path)
 
 
