@@ -9,7 +9,10 @@ card's check digit, a title such as "Mrs" and a name's last letter, which tell t
 gender, stay.
 
 A name is known by the title before it.  Its parts are then replaced wherever else they
-stand in the same text, so that "Kohl" still means "Mrs Anna Kohl".
+stand in the same text, so that "Kohl" still means "Mrs Anna Kohl".  Parts that are also
+ordinary words, as in "Dr May", are replaced elsewhere only next to another part of a
+name or with an 's, so "in May" stays.  Numbers count as cards only with a card's length, first digit
+and check digit; ISBNs and other long numbers stay.
 
 ``collisions`` checks this over a whole corpus.
 """
@@ -51,13 +54,27 @@ KINDS = {
     "secret": r"(?<![^\W_])(?:AKIA|ASIA)[0-9A-Z]{16}(?![0-9A-Za-z])|(?<![^\W_])(?:gh[pousr]_|sk-|xox[abp]-)[0-9A-Za-z-]{16,}|(?i:(?<![^\W_])(?:token|password|passwd|secret|api_?key)\s*[=:]\s*[\"']?)[0-9A-Za-z+/_-]{8,}",
     "email": r"(?<![\w.+%-])[\w.+%-]+@[^\W_](?:[\w-]*[^\W_])?(?:\.[^\W_](?:[\w-]*[^\W_])?)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d)",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{4}(?![\w-])|(?<![\w.])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?![\w-])",
     "name": rf"(?<!\w)(?:{TITLES})\.? (?:{PARTICLE} )*{NAME}(?: (?:{PARTICLE} )*{NAME})*",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
 
+#: Digits in which a card number may stand, alone or beside other numbers.
+DIGIT_RUN = re.compile(r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])")
+
+#: Lengths and first digits of card numbers.
+CARD = re.compile(r"4\d{12}|3\d{13,14}|[2-6]\d{15}|[4-6]\d{16,18}")
+
+#: Names that are also ordinary words with a capital: months, days, colours, peoples, places in a text or a sentence.
+ORDINARY = frozenset(
+    "april august june may january march friday monday sunday black blue brown gray green grey red silver white "
+    "english french german irish scott welsh church city day east hill north south west street wood "
+    "best bishop general good grace hope joy king long major new old page pope prince queen rose summer "
+    "will winter young mai märz sommer herbst sonntag freitag braun grün schwarz weiß "
+    "könig lang klein groß neu stein wolf abril mayo julio agosto domingo blanco rey leblanc lebrun".split()
+)
+
 #: A text without any of these has no entity.
 HINT = rf"[0-9@]|(?:{TITLES})\.? |(?i:token|password|passwd|secret|api_?key)\s*[=:]|sk-|xox|gh[pousr]_|AKIA|ASIA"
 
@@ -141,15 +158,46 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     return title + NAME_WORD.sub(lambda m: replace(m[0][:-1], key, "name") + m[0][-1] if len(m[0]) > 1 else replace(m[0], key, "initial"), text[len(title) :])
 
 
+def _cards(text: str) -> Iterator[tuple[int, int, str]]:
+    """Card numbers, which may stand beside other numbers."""
+    for run in DIGIT_RUN.finditer(text):
+        groups, first = [m.span() for m in re.finditer(r"\d+", run[0])], 0
+        while first < len(groups):
+            for last in range(len(groups), first, -1):
+                start, end = groups[first][0], groups[last - 1][1]
+                digits = re.sub("[ -]", "", run[0][start:end])
+                if CARD.fullmatch(digits) and _luhn(digits[:-1]) == int(digits[-1]):
+                    yield run.start() + start, run.start() + end, "card"
+                    first = last - 1
+                    break
+            first += 1
+
+
+def _mentions(text: str, start: int, end: int, names: set[str]) -> Iterator[tuple[int, int, str]]:
+    """Parts of known names between two places; ordinary words count only beside another part, or as owners ("King's")."""
+    spans = [w.span() for w in NAME_WORD.finditer(text, start, end) if w[0].lower() in names]
+    sure = [text[a:b].lower() not in ORDINARY for a, b in spans]
+    for i, (a, b) in enumerate(spans):
+        before = i > 0 and sure[i - 1] and text[spans[i - 1][1] : a] in (" ", "-")
+        behind = i + 1 < len(spans) and sure[i + 1] and text[b : spans[i + 1][0]] in (" ", "-")
+        if sure[i] or before or behind or text[b : b + 2] in ("'s", "’s"):
+            yield a, b, "name"
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of all entities in order, with other mentions of the names among them."""
     found = [(*m.span(), m.lastgroup) for m in ENTITY.finditer(text)]
+    for card in _cards(text):
+        over = [x for x in found if x[0] < card[1] and card[0] < x[1]]
+        if all(kind in ("phone", "ssn") for *_, kind in over):
+            found = [x for x in found if x not in over] + [card]
+    found.sort()
     names = {w[0].lower() for a, b, kind in found if kind == "name" for w in NAME_WORD.finditer(text, text.index(" ", a, b), b) if len(w[0]) > 1}
     if not names:
         return found
     out, at = [], 0
     for start, end, kind in [*found, (len(text), len(text), "")]:
-        out += [(*w.span(), "name") for w in NAME_WORD.finditer(text, at, start) if w[0].lower() in names]
+        out += _mentions(text, at, start, names)
         out += [(start, end, kind)] if kind else []
         at = end
     return out

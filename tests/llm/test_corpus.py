@@ -123,6 +123,16 @@ def test_whole_names_and_their_later_mentions_are_replaced(spark):
     assert later == [kohl.upper(), anna, king, smith]
 
 
+def test_ordinary_words_and_numbers_stay(spark):
+    # Invented people and numbers; the card number has a valid check digit, the others are no cards.
+    kept = "will come in May. Brown bread on a green table, ISBN 9783161484100, order 1234567890123456, 2024-05-17."
+    text = f"Dr May {kept} Mrs Ida Brown and Ida Brown paid with 4111111111111111 27."
+    out = surrogates.replace_entities(spark.createDataFrame([(text,)], "text string"), "key").first()["text"]
+    assert kept in out and not out.startswith("Dr May")
+    new = re.search(r"Mrs (\w+ \w+) and (\w+ \w+) paid with (\d{16}) 27\.", out)
+    assert new[1] == new[2] and "Brown" not in new[1] and new[3] != "4111111111111111"
+
+
 def test_top_inner_products_match_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(700, 8)).round(1)
