@@ -129,19 +129,28 @@ def _short_lists(lists: DataFrame, percent: int) -> DataFrame:
     return ranked.where(F.col("rank") > F.element_at(skipped, band + 1)).select("key", "class_id", "length")
 
 
-def _index(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles``, a 128-bit signature of the set and the keys of its lists."""
+def _index(docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id, n_shingles`` and a 128-bit signature of the set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(gram_sets(batch.column(1), width))
-            keys = [list_keys(grams, percent) for grams in sets]
-            ends = np.cumsum([0] + [len(k) for k in keys])
-            listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64)))
-            signs = [np.array([mix(s ^ np.uint64(salt)).sum() for s in sets], np.uint64).view(np.int64) for salt in (1, 2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, signs), listed], ["doc_id", "n_shingles", "sign_a", "sign_b", "keys"])
+            signs = [(len(s), *(mix(s ^ np.uint64(salt)).sum().astype(np.uint64) for salt in (1, 2))) for s in gram_sets(batch.column(1), width)]
+            columns = np.array(signs, np.uint64).reshape(-1, 3).view(np.int64).T
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], ["doc_id", "n_shingles", "sign_a", "sign_b"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, sign_a bigint, sign_b bigint, keys array<bigint>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, sign_a bigint, sign_b bigint")
+
+
+def _entries(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``key, class_id``: the lists in which each text stands."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [list_keys(grams, percent) for grams in gram_sets(batch.column(1), width)]
+            ids = np.repeat(batch.column(0).to_numpy(), [len(k) for k in keys])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *keys])), pa.array(ids, pa.int64())], ["key", "class_id"])
+
+    return texts.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "key bigint, class_id bigint")
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -183,22 +192,33 @@ def _near(apart: Column, total: Column, percent: int) -> Column:
     return (100 + percent) * apart <= (100 - percent) * total
 
 
-def _shared_differences(texts: DataFrame, percent: int) -> DataFrame:
+def _bucket(column: str) -> Column:
+    """A filter's bucket of a value."""
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BUCKETS))
+
+
+def _shared_differences(texts: DataFrame, percent: int, path: str) -> DataFrame:
     """``a, b_1, b_2``: texts of different components that may link, as both differ from ``a`` in the same grams.
 
     Each text's differences are put in order, rare ones first.  Linked texts must share
     one of the first few, since they differ in few grams themselves; so what all copies
     differ in, such as an edit of the leader's own, brings no pairs together.  The place
     of the first shared difference bounds how many more can follow.
+
+    Most differences are a text's own.  Counting them takes one number for each, and only
+    shared ones are then sorted and joined.
     """
-    listed = texts.select(F.explode("differ").alias("gram"), "a", "b", "component", "n", F.size("differ").alias("apart"))
-    counts = listed.groupBy("a", "gram").agg(F.count(F.lit(1)).alias("texts"), F.min("component").alias("low"), F.max("component").alias("high"))
-    shared = listed.join(counts.where("low != high").select("a", "gram", "texts"), ["a", "gram"])
+    listed = texts.select(F.explode("differ").alias("gram"), "a", "b", "component").withColumn("gram", F.xxhash64("a", "gram"))
+    counts = listed.groupBy("gram").agg(F.count(F.lit(1)).alias("texts"), F.min("component").alias("low"), F.max("component").alias("high"))
+    counts = _stored(counts.where("low != high").select("gram", "texts"), f"{path}-counts")
+    likely = listed.select("gram", "a", "b").withColumn("bucket", _bucket("gram")).join(F.broadcast(counts.select(_bucket("gram").alias("bucket")).distinct()), "bucket", "left_semi")
+    shared = _stored(likely.drop("bucket").join(counts, "gram"), f"{path}-shared")
     # Grams of a single component can't bring anything together: they take the first places and are left out.
     text = Window.partitionBy("a", "b")
-    place = F.col("apart") - F.count(F.lit(1)).over(text) + F.row_number().over(text.orderBy("texts", "gram"))
-    most = F.floor(F.col("n") * (100 - percent) / percent)  # grams by which a linked text can differ
-    ordered = shared.withColumns({"place": place, "most": most})
+    sizes = texts.select("a", "b", "component", "n", F.size("differ").alias("apart"), F.floor(F.col("n") * (100 - percent) / percent).alias("most"))  # most grams by which a linked text can differ
+    own = shared.withColumns({"shared": F.count(F.lit(1)).over(text), "row": F.row_number().over(text.orderBy("texts", "gram"))})
+    ordered = own.join(sizes, ["a", "b"]).withColumn("place", F.expr("apart - shared + row")).where("place <= most + 1")
+    ordered = _stored(ordered.select("gram", "a", "b", "component", "n", "apart", "place", "most"), f"{path}-places")
     one, other = (
         ordered.where(F.col("place") <= limit + 1).select("a", "gram", *[F.col(c).alias(f"{c}_{i}") for c in ("b", "component", "n", "apart", "place", "most")])
         for i, limit in ((1, F.floor(F.col("most") / 2)), (2, F.col("most")))
@@ -206,7 +226,7 @@ def _shared_differences(texts: DataFrame, percent: int) -> DataFrame:
     same = 1 + F.least(F.expr("apart_1 - place_1"), F.expr("apart_2 - place_2"))
     possible = _near(F.expr("apart_1 + apart_2") - 2 * same, F.expr("n_1 + n_2"), percent)
     smaller_first = F.expr("component_1 != component_2 and (apart_1 < apart_2 or apart_1 = apart_2 and b_1 < b_2) and apart_2 - apart_1 <= most_1")
-    return one.join(other, ["a", "gram"]).where(smaller_first & possible).select("a", "b_1", "b_2").distinct()
+    return _stored(one.join(other, ["a", "gram"]).where(smaller_first & possible).select("a", "b_1", "b_2").distinct(), path)
 
 
 def near_copies(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
@@ -221,12 +241,13 @@ def near_copies(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame
     spark = docs.sparkSession
     root = scratch_path(spark, "ngram-join")
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    index = _stored(_index(docs, width, percent), f"{root}/index")
+    index = _stored(_index(docs, width), f"{root}/index")
     sign = ["n_shingles", "sign_a", "sign_b"]
     # Texts with equal sets are one class from here on, named after their smallest id.
     classes = index.where("n_shingles > 0").groupBy(*sign).agg(F.min("doc_id").alias("class_id"))
-    single = index.join(classes.select(F.col("class_id").alias("doc_id"), *sign), ["doc_id", *sign], "left_semi")
-    entries = single.select(F.explode("keys").alias("key"), F.col("doc_id").alias("class_id"))
+    single = index.join(classes.select(F.col("class_id").alias("doc_id"), *sign), ["doc_id", *sign], "left_semi").select("doc_id").distinct()
+    texts = _stored(docs.join(single, "doc_id", "left_semi"), f"{root}/singles")
+    entries = _entries(texts, width, percent)
     merged = Window.partitionBy("key").orderBy("class_id")
     lists = entries.withColumns({"last": F.lag("class_id").over(merged), "next": F.lead("class_id").over(merged)})
     lists = _stored(lists.where("last is not null or next is not null").select("key", "class_id"), f"{root}/lists")
@@ -240,9 +261,8 @@ def near_copies(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame
     pairs = led.select("a", "b").distinct()
 
     # Texts that meet another in a list, kept for the comparisons.
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BUCKETS))
     listed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    likely = docs.withColumn("bucket", bucket).join(F.broadcast(listed.select(bucket.alias("bucket")).distinct()), "bucket", "left_semi")
+    likely = texts.withColumn("bucket", _bucket("doc_id")).join(F.broadcast(listed.select(_bucket("doc_id").alias("bucket")).distinct()), "bucket", "left_semi")
     texts = _stored(likely.select("doc_id", "text").join(listed, "doc_id", "left_semi"), f"{root}/texts")
     compared = _stored(_compare(pairs, texts, width, percent), f"{root}/compared")
     direct = compared.where("linked").select("a", "b")
@@ -254,7 +274,8 @@ def near_copies(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
     placed = placed.join(split, "key").select("a", "b", "component").distinct()
     open_texts = compared.join(placed, ["a", "b"]).dropDuplicates(["a", "b"])
-    met = _stored(_shared_differences(open_texts, percent), f"{root}/met")
+    open_texts = _stored(open_texts, f"{root}/open")
+    met = _shared_differences(open_texts, percent, f"{root}/met")
     one, other = (compared.select("a", *[F.col(c).alias(f"{c}_{i}") for c in ("b", "n", "differ")]) for i in (1, 2))
     both = met.join(one, ["a", "b_1"]).join(other, ["a", "b_2"])
     apart = F.size("differ_1") + F.size("differ_2") - 2 * F.size(F.array_intersect("differ_1", "differ_2"))

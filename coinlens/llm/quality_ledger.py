@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinlens.session import scratch_path
 from coinlens.sources.tables import table_path
 
 #: White space between words, as a character class and as plain characters.
@@ -125,10 +124,10 @@ def ablation(scored: DataFrame, policy: str) -> DataFrame:
 def keep_good(df: DataFrame, policy: str = "prose-1") -> DataFrame:
     """The rows whose text passes a policy, with their own columns."""
     scored = ledger(df.select(F.struct("*").alias("_input"), F.col("text").alias("_text")), "_text")
-    # Stored first: a filter over the measurements' long expressions takes Spark very long to plan.
-    path = scratch_path(df.sparkSession, "quality-ledger")
-    scored.select("_input", "failures").write.parquet(path)
-    return df.sparkSession.read.parquet(path).where(passes(policy)).select("_input.*")
+    # Spark would copy the measurements' long expressions into the filter, and plan them for very long;
+    # it moves no filter below a column that depends on the task.
+    failures = F.when(F.spark_partition_id() >= 0, F.col("failures")).alias("failures")
+    return scored.select("_input", failures).where(passes(policy)).select("_input.*")
 
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
