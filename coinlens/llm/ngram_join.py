@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coinlens.llm.steps import stored
 from coinlens.llm.textblocks import blocks, mix, range_hashes, words
 from coinlens.operators.components import connected_components
 from coinlens.session import scratch_path
@@ -37,9 +38,6 @@ BAND_GROWTH = 1.5
 #: Bits of a list's key that hold its band; 64 bands reach beyond the largest text.
 BAND_MASK = 63
 
-#: Whether Spark removes shuffle files when a query ends, and not only when the driver collects garbage.
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 #: Buckets of the filter that keeps texts without partners out of a join; bounds what is broadcast.
 FILTER_BUCKETS = 1 << 18
 
@@ -64,18 +62,6 @@ def gram_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
-def _stored(step: DataFrame, path: str) -> DataFrame:
-    """Write a step's result and read it back; the step's shuffle files, needed no more, are removed at once."""
-    spark = step.sparkSession
-    before = spark.conf.get(CLEANUP)
-    spark.conf.set(CLEANUP, "true")
-    try:
-        step.write.parquet(path)
-    finally:
-        spark.conf.set(CLEANUP, before)
-    return spark.read.parquet(path)
-
-
 @cache
 def _bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Lowest sizes of the bands, and the most grams by which linked sets of each differ."""
@@ -210,15 +196,15 @@ def _shared_differences(texts: DataFrame, percent: int, path: str) -> DataFrame:
     """
     listed = texts.select(F.explode("differ").alias("gram"), "a", "b", "component").withColumn("gram", F.xxhash64("a", "gram"))
     counts = listed.groupBy("gram").agg(F.count(F.lit(1)).alias("texts"), F.min("component").alias("low"), F.max("component").alias("high"))
-    counts = _stored(counts.where("low != high").select("gram", "texts"), f"{path}-counts")
+    counts = stored(counts.where("low != high").select("gram", "texts"), f"{path}-counts")
     likely = listed.select("gram", "a", "b").withColumn("bucket", _bucket("gram")).join(F.broadcast(counts.select(_bucket("gram").alias("bucket")).distinct()), "bucket", "left_semi")
-    shared = _stored(likely.drop("bucket").join(counts, "gram"), f"{path}-shared")
+    shared = stored(likely.drop("bucket").join(counts, "gram"), f"{path}-shared")
     # Grams of a single component can't bring anything together: they take the first places and are left out.
     text = Window.partitionBy("a", "b")
     sizes = texts.select("a", "b", "component", "n", F.size("differ").alias("apart"), F.floor(F.col("n") * (100 - percent) / percent).alias("most"))  # most grams by which a linked text can differ
     own = shared.withColumns({"shared": F.count(F.lit(1)).over(text), "row": F.row_number().over(text.orderBy("texts", "gram"))})
     ordered = own.join(sizes, ["a", "b"]).withColumn("place", F.expr("apart - shared + row")).where("place <= most + 1")
-    ordered = _stored(ordered.select("gram", "a", "b", "component", "n", "apart", "place", "most"), f"{path}-places")
+    ordered = stored(ordered.select("gram", "a", "b", "component", "n", "apart", "place", "most"), f"{path}-places")
     one, other = (
         ordered.where(F.col("place") <= limit + 1).select("a", "gram", *[F.col(c).alias(f"{c}_{i}") for c in ("b", "component", "n", "apart", "place", "most")])
         for i, limit in ((1, F.floor(F.col("most") / 2)), (2, F.col("most")))
@@ -226,7 +212,7 @@ def _shared_differences(texts: DataFrame, percent: int, path: str) -> DataFrame:
     same = 1 + F.least(F.expr("apart_1 - place_1"), F.expr("apart_2 - place_2"))
     possible = _near(F.expr("apart_1 + apart_2") - 2 * same, F.expr("n_1 + n_2"), percent)
     smaller_first = F.expr("component_1 != component_2 and (apart_1 < apart_2 or apart_1 = apart_2 and b_1 < b_2) and apart_2 - apart_1 <= most_1")
-    return _stored(one.join(other, ["a", "gram"]).where(smaller_first & possible).select("a", "b_1", "b_2").distinct(), path)
+    return stored(one.join(other, ["a", "gram"]).where(smaller_first & possible).select("a", "b_1", "b_2").distinct(), path)
 
 
 def near_copies(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
@@ -241,46 +227,46 @@ def near_copies(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame
     spark = docs.sparkSession
     root = scratch_path(spark, "ngram-join")
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    index = _stored(_index(docs, width), f"{root}/index")
+    index = stored(_index(docs, width), f"{root}/index")
     sign = ["n_shingles", "sign_a", "sign_b"]
     # Texts with equal sets are one class from here on, named after their smallest id.
     classes = index.where("n_shingles > 0").groupBy(*sign).agg(F.min("doc_id").alias("class_id"))
     single = index.join(classes.select(F.col("class_id").alias("doc_id"), *sign), ["doc_id", *sign], "left_semi").select("doc_id").distinct()
-    texts = _stored(docs.join(single, "doc_id", "left_semi"), f"{root}/singles")
+    texts = stored(docs.join(single, "doc_id", "left_semi"), f"{root}/singles")
     entries = _entries(texts, width, percent)
     merged = Window.partitionBy("key").orderBy("class_id")
     lists = entries.withColumns({"last": F.lag("class_id").over(merged), "next": F.lead("class_id").over(merged)})
-    lists = _stored(lists.where("last is not null or next is not null").select("key", "class_id"), f"{root}/lists")
+    lists = stored(lists.where("last is not null or next is not null").select("key", "class_id"), f"{root}/lists")
 
-    lists = _stored(_short_lists(lists, percent), f"{root}/short-lists")
+    lists = stored(_short_lists(lists, percent), f"{root}/short-lists")
 
     # The leader of a list is its text with most partners: near copies agree most with their original.
     partners = lists.groupBy("class_id").agg(F.sum("length").alias("partners"))
     leaders = lists.join(partners, "class_id").groupBy("key").agg(F.max(F.struct("partners", "class_id")).alias("leader")).select("key", F.col("leader.class_id").alias("a"))
-    led = _stored(lists.join(leaders, "key").where("class_id != a").select("key", "a", F.col("class_id").alias("b")), f"{root}/led")
+    led = stored(lists.join(leaders, "key").where("class_id != a").select("key", "a", F.col("class_id").alias("b")), f"{root}/led")
     pairs = led.select("a", "b").distinct()
 
     # Texts that meet another in a list, kept for the comparisons.
     listed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     likely = texts.withColumn("bucket", _bucket("doc_id")).join(F.broadcast(listed.select(_bucket("doc_id").alias("bucket")).distinct()), "bucket", "left_semi")
-    texts = _stored(likely.select("doc_id", "text").join(listed, "doc_id", "left_semi"), f"{root}/texts")
-    compared = _stored(_compare(pairs, texts, width, percent), f"{root}/compared")
+    texts = stored(likely.select("doc_id", "text").join(listed, "doc_id", "left_semi"), f"{root}/texts")
+    compared = stored(_compare(pairs, texts, width, percent), f"{root}/compared")
     direct = compared.where("linked").select("a", "b")
 
     # Texts of one list in different components: do they differ from its leader in the same grams?
     component = _components(direct)
-    component = _stored(component, f"{root}/components")
+    component = stored(component, f"{root}/components")
     placed = led.join(component.withColumnRenamed("class_id", "b"), "b", "left").select("key", "a", "b", F.coalesce("component_id", "b").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
     placed = placed.join(split, "key").select("a", "b", "component").distinct()
     open_texts = compared.join(placed, ["a", "b"]).dropDuplicates(["a", "b"])
-    open_texts = _stored(open_texts, f"{root}/open")
+    open_texts = stored(open_texts, f"{root}/open")
     met = _shared_differences(open_texts, percent, f"{root}/met")
     one, other = (compared.select("a", *[F.col(c).alias(f"{c}_{i}") for c in ("b", "n", "differ")]) for i in (1, 2))
     both = met.join(one, ["a", "b_1"]).join(other, ["a", "b_2"])
     apart = F.size("differ_1") + F.size("differ_2") - 2 * F.size(F.array_intersect("differ_1", "differ_2"))
     indirect = both.where(_near(apart, F.col("n_1") + F.col("n_2"), percent)).select(F.col("b_1").alias("a"), F.col("b_2").alias("b")).distinct()
-    indirect = _stored(indirect, f"{root}/indirect")
+    indirect = stored(indirect, f"{root}/indirect")
 
     components = _components(direct.unionByName(indirect))
     return (

@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinlens.llm.steps import stored
 from coinlens.llm.textblocks import Block, blocks, range_hashes, words
 from coinlens.session import scratch_path
 from coinlens.sources.tables import table_path
@@ -164,16 +165,18 @@ def gram_logs(grams: np.ndarray, n: np.ndarray, pairs: np.ndarray, pair_n: np.nd
 
 
 def gram_chances(grams: DataFrame) -> DataFrame:
-    """``gram, log``: the log10 probability of every gram of ``gram, n``, learnt from those with a count."""
+    """``gram, log``: the log10 probability of every gram of ``gram, n``, learnt from those with a count.
+
+    Single precision, seven digits, halves what is stored and moved; texts add it up in double."""
     pairs = grams.where("n > 0").groupBy(F.col("gram").bitwiseAND(F.lit(0xFFFF)).alias("pair")).agg(F.sum("n").alias("n")).toPandas()  # at most 65,536 rows
     pair, pair_n = pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.float64)
 
     def run(part: pa.Table) -> pa.Table:
         gram, n = part["gram"].to_numpy(), part["n"].to_numpy().astype(np.float64)
-        return pa.table({"gram": gram, "log": gram_logs(gram, n, pair, pair_n)})
+        return pa.table({"gram": gram, "log": gram_logs(gram, n, pair, pair_n).astype(np.float32)})
 
     ending = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))
-    return grams.select("gram", "n", F.pmod(F.xxhash64(ending), F.lit(PARTS)).alias("part")).groupBy("part").applyInArrow(run, "gram bigint, log double")
+    return grams.select("gram", "n", F.pmod(F.xxhash64(ending), F.lit(PARTS)).alias("part")).groupBy("part").applyInArrow(run, "gram bigint, log float")
 
 
 def score_block(block: Block, grams: np.ndarray, logs: np.ndarray) -> np.ndarray:
@@ -213,15 +216,13 @@ def score_documents(docs: DataFrame, held_out: str, share: int = SHARE) -> DataF
     spark = docs.sparkSession
     root = scratch_path(spark, "ppm")
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(F.expr(held_out), F.lit(True)).alias("held_out"))
-    cut_chunks(docs).write.parquet(f"{root}/texts")
-    docs = spark.read.parquet(f"{root}/texts")
+    docs = stored(cut_chunks(docs), f"{root}/texts", "zstd")
     training = docs.where("not held_out")
-    count_grams(docs).write.parquet(f"{root}/grams")
-    asked = spark.read.parquet(f"{root}/grams")
-    asked.groupBy("gram").agg(F.sum("n").alias("n")).write.parquet(f"{root}/model")
-    answers = asked.select("chunk", "gram").join(gram_chances(spark.read.parquet(f"{root}/model")), "gram")
-    count_words(training).write.parquet(f"{root}/words")
-    counted = spark.read.parquet(f"{root}/words")
+    asked = stored(count_grams(docs), f"{root}/grams", "zstd")
+    model = stored(asked.groupBy("gram").agg(F.sum("n").alias("n")), f"{root}/model", "zstd")
+    # The answers are stored before the texts move, so that the shuffle files of both never lie side by side.
+    answers = stored(asked.select("chunk", "gram").join(gram_chances(model), "gram"), f"{root}/answers", "zstd")
+    counted = stored(count_words(training), f"{root}/words", "zstd")
     totals = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("kinds")).first()
     ends = training.count()
     train_tokens, kinds = totals["n"] + ends, totals["kinds"] + (ends > 0)
@@ -251,8 +252,7 @@ def score_documents(docs: DataFrame, held_out: str, share: int = SHARE) -> DataF
 
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, hits bigint, base double, score double, rare array<bigint>"
     scores = docs.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(run, schema)
-    scores.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{root}/scored")
-    scored = spark.read.parquet(f"{root}/scored")
+    scored = stored(scores.withColumn("row", F.monotonically_increasing_id()), f"{root}/scored", "zstd")
     rare = scored.select("row", F.explode("rare").alias("word")).join(counted, "word").groupBy("row").agg(F.count(F.lit(1)).alias("more_hits"), F.sum(F.log10(F.col("n") + 1)).alias("more"))
     end = float(np.log10(ends + 1))
     return scored.drop("rare").join(rare, "row", "left").select(
