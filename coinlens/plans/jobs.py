@@ -30,6 +30,7 @@ from coinlens.operators.groups import (
 )
 from coinlens.operators.learning import classify_wallet_category, kmeans_wallet_clusters
 from coinlens.operators.meanshift import MeanShift, MeanShiftSettings
+from coinlens.operators.payments import wallet_payment_rank
 from coinlens.plans import clustering as K
 from coinlens.plans import extract as X
 from coinlens.plans.profile_store import ProfileStore
@@ -305,6 +306,12 @@ def run_unspent_value_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.unspent_value_by_age(_coins(spark, data_dir))
 
 
+def run_wallet_payment_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wallets ranked by the money that flows to them through the payment network."""
+    coins = _coins(spark, data_dir)
+    return wallet_payment_rank(coins, _wallets(spark, coins), _known(spark, data_dir))
+
+
 def run_extract_node_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Node export with resolved inputs; summary and ledger are written by month."""
     return X.extract_node_export(spark, tables.linked_transactions(spark, data_dir), scratch_path(spark, "node-export"))

@@ -6,11 +6,12 @@ writes exactly once, so it can stop between batches and restart where it left of
 * Repeated hashes are dropped with streaming de-duplication on ``hash`` (state in
   the checkpoint; no watermark, because copies may arrive any time apart).  For very
   large state use the RocksDB state store provider.
-* Aggregates are written per micro-batch as partial sums into a partition named
-  after the batch id (``foreachBatch`` with dynamic partition overwrite).  A batch
-  replayed after a restart overwrites its own partition, so nothing is counted
-  twice; readers sum the partials.  No aggregation state grows with the number of
-  addresses, and no lateness limit drops late rows.
+* Aggregates are written per micro-batch as partial sums, in a part numbered after
+  the batch.  A batch replayed after a restart overwrites its own part, so nothing is
+  counted twice; old parts are merged, and readers add up the few that remain.  No
+  aggregation state grows with the number of addresses, and no lateness limit drops
+  late rows.
+* A batch takes new files up to a number of bytes, whether they are few or many.
 """
 
 from __future__ import annotations
@@ -24,6 +25,14 @@ from coinlens.functions.periods import period_of
 from coinlens.operators.profiles import encode_direction
 from coinlens.schemas import LEDGER_LINES, TRANSACTIONS
 from coinlens.sources.ledger_text import classify_ledger_lines
+from coinlens.sources.partial_sums import PartialSums
+
+
+#: Bytes of new files that one batch reads.
+BATCH_BYTES = 16 << 30
+
+PERIOD_SUMS = "period string, tx_count bigint, input_value bigint, output_value bigint, fee bigint"
+PROFILE_SUMS = "address string, input_total bigint, output_total bigint, num_legs bigint"
 
 
 def _sub(root: str, name: str) -> str:
@@ -44,22 +53,22 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return target, None
 
 
-def _file_stream(spark: SparkSession, schema, path: str, max_files_per_trigger: int) -> DataFrame:
+def _file_stream(spark: SparkSession, schema, path: str, batch_bytes: int) -> DataFrame:
     folder, name = stream_location(spark, path)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
     return reader.parquet(folder)
 
 
-def transaction_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def transaction_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Nested transactions arriving as Parquet files in ``path`` (a folder, or one file)."""
-    return _file_stream(spark, TRANSACTIONS, path, max_files_per_trigger)
+    return _file_stream(spark, TRANSACTIONS, path, batch_bytes)
 
 
-def ledger_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def ledger_line_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Ledger text lines (``source_file, line``) arriving as Parquet files in ``path``."""
-    return _file_stream(spark, LEDGER_LINES, path, max_files_per_trigger)
+    return _file_stream(spark, LEDGER_LINES, path, batch_bytes)
 
 
 def _run(query_builder, available_now: bool = True, timeout: float | None = None):
@@ -71,21 +80,6 @@ def _run(query_builder, available_now: bool = True, timeout: float | None = None
     return query
 
 
-def _batch_partition_writer(path: str, build):
-    """``foreachBatch`` function writing ``build(batch)`` into partition ``batch=<id>``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = build(batch).withColumn("batch", F.lit(batch_id))
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(path)
-        )
-
-    return write
-
-
 def stream_ledger(spark: SparkSession, source: str, root: str, available_now: bool = True) -> DataFrame:
     """Append the ledger rows of every distinct non-coinbase transaction as it arrives.
 
@@ -112,77 +106,46 @@ def stream_period_summary(spark: SparkSession, source: str, root: str, available
         .dropDuplicates(["hash"])
     )
 
-    def partial(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(period_of("block_timestamp").alias("period")).agg(
-            F.count(F.lit(1)).alias("tx_count"),
-            F.sum("input_value").alias("input_value"),
-            F.sum("output_value").alias("output_value"),
-            F.sum("fee").alias("fee"),
-        )
-
-    path = _sub(root, "partials")
-    _run(
-        tx.writeStream.foreachBatch(_batch_partition_writer(path, partial)).option(
-            "checkpointLocation", _sub(root, "checkpoint-summary")
-        ),
-        available_now,
-    )
-    return period_summary(spark, path)
+    totals = PartialSums(spark, _sub(root, "partials"), PERIOD_SUMS, ["period"])
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(period_of("block_timestamp").alias("period"), F.lit(1).alias("tx_count"), "input_value", "output_value", "fee")
+        totals.write(rows, batch_id)
 
-def period_summary(spark: SparkSession, partials_path: str) -> DataFrame:
-    """Current monthly totals from the per-batch partial sums."""
-    return spark.read.parquet(partials_path).groupBy("period").agg(
-        F.sum("tx_count").cast("bigint").alias("tx_count"),
-        F.sum("input_value").cast("bigint").alias("input_value"),
-        F.sum("output_value").cast("bigint").alias("output_value"),
-        F.sum("fee").cast("bigint").alias("fee"),
-    )
+    _run(tx.writeStream.foreachBatch(write).option("checkpointLocation", _sub(root, "checkpoint-summary")), available_now)
+    return totals.total()
 
 
 def stream_wallet_profiles(spark: SparkSession, source: str, root: str, available_now: bool = True) -> DataFrame:
     """Per-address profiles kept up to date while ledger lines arrive.
 
     Each batch is parsed once: rejected lines go to ``root/rejects`` and the batch's
-    partial profile sums to ``root/partials``, both in the batch's own partition.
+    partial profile sums to ``root/partials``, both under the batch's own number.
     Identical lines are legitimate, so nothing is de-duplicated.
     """
     lines = ledger_line_stream(spark, source)
     rejects_path = _sub(root, "rejects")
-    partials_path = _sub(root, "partials")
+    totals = PartialSums(spark, _sub(root, "partials"), PROFILE_SUMS, ["address"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = classify_ledger_lines(batch).persist()
         try:
             bad = classified.where(F.col("reason").isNotNull()).select("source_file", "line", "reason")
             good = classified.where(F.col("reason").isNull())
-            sums = encode_direction(good).groupBy("address").agg(
-                F.sum("spent").alias("input_total"),
-                F.sum("received").alias("output_total"),
-                F.sum("legs").alias("num_legs"),
+            (
+                bad.withColumn("batch", F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch")
+                .parquet(rejects_path)
             )
-            for df, path in ((bad, rejects_path), (sums, partials_path)):
-                (
-                    df.withColumn("batch", F.lit(batch_id))
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("batch")
-                    .parquet(path)
-                )
+            legs = encode_direction(good).select("address", F.col("spent").alias("input_total"), F.col("received").alias("output_total"), F.col("legs").alias("num_legs"))
+            totals.write(legs, batch_id)
         finally:
             classified.unpersist()
 
     _run(lines.writeStream.foreachBatch(write).option("checkpointLocation", _sub(root, "checkpoint-profiles")), available_now)
-    return profiles_from_partials(spark, partials_path)
-
-
-def profiles_from_partials(spark: SparkSession, partials_path: str) -> DataFrame:
-    """Current profiles from the per-batch partial sums."""
-    return spark.read.parquet(partials_path).groupBy("address").agg(
-        F.sum("input_total").cast("bigint").alias("input_total"),
-        F.sum("output_total").cast("bigint").alias("output_total"),
-        F.sum("num_legs").cast("bigint").alias("num_legs"),
-    )
+    return totals.total()
 
 
 def stream_known_wallet_legs(

@@ -7,10 +7,11 @@ cases the sample may lack: shared block times, a loop, a shortcut, outputs spent
 import datetime as dt
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from coinlens.operators import spending, tracing
+from coinlens.operators import payments, spending, tracing
 from coinlens.plans.extract import extract_node_export
 from coinlens.schemas import LINKED_TRANSACTIONS
 from test_components import union_find
@@ -119,6 +120,22 @@ class Plain:
                 rows.add((first, run[-1], len(run), self.out.get((start["spent_hash"], start["spent_index"]), (None, None))[1], paid, change[run[-1]][2]))
         return rows
 
+    def ranks(self, known):
+        names = sorted(set(self.wallet.values()))
+        at = {w: i for i, w in enumerate(names)}
+        paid = np.zeros((len(names), len(names)))
+        for (h, _), (address, value) in self.out.items():
+            if self.payers[h] and address and (value or 0) > 0:
+                paid[at[self.wallet[min(self.payers[h])]], at[self.wallet[address]]] += value
+        np.fill_diagonal(paid, 0)
+        sums = paid.sum(1, keepdims=True)
+        onward = np.where(sums > 0, paid / np.maximum(sums, 1), 1 / len(names))
+        ranks = np.linalg.solve(np.eye(len(names)) - 0.85 * onward.T, np.full(len(names), 0.15 / len(names)))
+        marks = defaultdict(set)
+        for address, category in known:
+            marks[self.wallet.get(address)].add(category)
+        return {w: (paid[:, i].sum(), sums[i, 0], pytest.approx(ranks[i], rel=1e-8), sorted(marks[w])) for w, i in at.items()}
+
     def ages(self):
         def number(period):
             return int(period[:4]) * 12 + int(period[5:]) - 1
@@ -164,6 +181,13 @@ def test_change_and_its_payers(case):
     assert found == {(h, *o, plain.wallet[min(plain.payers[h])] if plain.payers[h] else None) for h, o in plain.change().items()}
 
 
+def test_payment_ranks_solve_their_equations(case):
+    plain, _, coins, frame, known = case
+    found = payments.wallet_payment_rank(coins, spending.coin_wallets(coins), frame).collect()
+    assert {w: rest for w, *rest in found} == {w: list(rest) for w, rest in plain.ranks(known).items()}
+    assert sum(r["rank"] for r in found) == pytest.approx(1) and len(found) == len({r["wallet_id"] for r in found})
+
+
 def test_traces_match_a_search_by_hand(case):
     plain, _, coins, frame, known = case
     assert rows_of(tracing.trace_known_funds(coins, frame)) == plain.trace(known)

@@ -5,6 +5,7 @@ import datetime as dt
 from coinlens.operators.ledger import build_ledger
 from coinlens.operators.profiles import wallet_profiles
 from coinlens.sources.ledger_text import parse_ledger
+from coinlens.sources.partial_sums import PartialSums
 from coinlens.streaming import jobs as streams
 
 from rows import FOUR, UTC, frame, leg, tx
@@ -40,6 +41,31 @@ def test_stream_period_summary(spark, tmp_path):
     assert got == {"2017_01": (2, 18, 17, 1), "2017_02": (1, 12, 11, 1), "2017_12": (1, 11, 9, 2)}
 
 
+def test_batches_follow_bytes_and_not_files(spark, tmp_path):
+    src = str(tmp_path / "src")
+    frame(spark, FOUR).repartition(4).write.parquet(src)
+
+    def batches(name, batch_bytes):
+        rows = streams.transaction_stream(spark, src, batch_bytes).select("hash")
+        query = rows.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / f"{name}-log")).format("parquet").start(str(tmp_path / name))
+        query.awaitTermination()
+        assert spark.read.parquet(str(tmp_path / name)).count() == len(FOUR)
+        return sum(p["numInputRows"] > 0 for p in query.recentProgress)
+
+    assert batches("one", 1 << 30) == 1
+    assert batches("many", 1) > 1
+
+
+def test_partial_sums_merge_and_count_once(spark, tmp_path):
+    sums = PartialSums(spark, str(tmp_path / "sums"), "key string, n bigint", ["key"], fan=2)
+    assert sums.total().count() == 0
+    for part in [0, 1, 2, 3, 3, 4, 5, 6]:  # part 3 is written twice, as after a restart
+        sums.write(spark.createDataFrame([("a", 10**part), ("b", 1), ("b", 1)], "key string, n bigint"), part)
+    assert rows_of(sums.total(), ["key", "n"]) == [("a", 1111111), ("b", 14)]
+    assert [f.split("level=")[1] for f in sums.folders()] == ["2/part=0", "1/part=2", "0/part=6"]
+    assert rows_of(sums.total(3), ["key", "n"]) == [("a", 111), ("b", 6)]
+
+
 def test_stream_wallet_profiles(spark, tmp_path):
     src, root = str(tmp_path / "src"), str(tmp_path / "out")
     first = [("w1.txt", "input, 2017-01-03 12:00:00+00:00, ['a'], 4"), ("w1.txt", "broken line")]
