@@ -95,13 +95,20 @@ def _search(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.select("width", "query_ids", "queries", "bound", "ids", "vectors", "leaves").mapInArrow(run, FOUND_SCHEMA)
 
 
-def _pack_queries(rows: pd.DataFrame) -> pd.DataFrame:
+def _once(rows: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
+    """Rows without those that repeat another's id and vector, and their vectors."""
     vectors = np.stack(rows["vector"].to_numpy()).astype(np.int64)
+    first = np.unique(np.column_stack((rows["vec_id"].to_numpy(np.int64), vectors)), axis=0, return_index=True)[1]
+    return rows.iloc[first], vectors[first]
+
+
+def _pack_queries(rows: pd.DataFrame) -> pd.DataFrame:
+    rows, vectors = _once(rows)
     return pd.DataFrame({"width": [vectors.shape[1]], "home": [int(rows["home"].iloc[0])], "query_ids": [rows["vec_id"].to_numpy(np.int64).tobytes()], "queries": [vectors.tobytes()], "bound": [rows["bound"].to_numpy(np.int64).tobytes()]})
 
 
 def _pack_tree(rows: pd.DataFrame) -> pd.DataFrame:
-    vectors = np.stack(rows["vector"].to_numpy()).astype(np.int64)
+    rows, vectors = _once(rows)
     order, ends = build_tree(vectors)
     ids = rows["vec_id"].to_numpy(np.int64)[order]
     return pd.DataFrame({"width": [vectors.shape[1]], "shard": [int(rows["shard"].iloc[0])], "ids": [ids.tobytes()], "vectors": [vectors[order].tobytes()], "leaves": [ends.astype(np.int64).tobytes()]})
@@ -111,7 +118,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int =
     """The ``k`` highest inner products of each query with all vectors but its own.
 
     Both have ``vec_id`` and ``vector`` (array<bigint>); only vectors of equal length
-    meet.  Rows with a null id or vector take no part.  Returns ``query_id, rank, vec_id,
+    meet.  Rows with a null id or vector take no part; those equal in both count once, and
+    different vectors under one id count each.  Returns ``query_id, rank, vec_id,
     score``, ranks from 1, ties to the smaller id; fewer rows where there are fewer vectors.
     """
     spark = vectors.sparkSession

@@ -158,9 +158,9 @@ def count_ids(ids: DataFrame, width: str) -> np.ndarray:
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = 1) -> np.ndarray:
     """Write the ids of all texts to ``path`` in ascending order of ``doc_id``.
 
-    Returns the frequency table, which readers need.  Null texts count as empty, an
-    empty table gives an empty folder, and columns beside ``doc_id`` and ``text`` are
-    ignored.
+    Returns the frequency table, which readers need.  Null texts count as empty, null ids
+    come first, an empty table gives an empty folder, and columns beside ``doc_id`` and
+    ``text`` are ignored.
     """
     spark = docs.sparkSession
     width = "<u2" if max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
@@ -182,9 +182,12 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
             row = {"part": part, "block": task << 32 | made, "first_id": doc_ids[0], "n_ids": sum(lengths), "doc_ids": doc_ids, "lengths": lengths, "code": code}
             return pa.RecordBatch.from_pylist([row], schema)
 
+        def before(a: int | None, b: int | None) -> bool:
+            return b is not None and (a is None or a < b)
+
         for batch in batches:
             for doc_id, x, own in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
-                if rows and (own != part or held >= BLOCK_IDS * np.dtype(width).itemsize or doc_id < doc_ids[-1]):
+                if rows and (own != part or held >= BLOCK_IDS * np.dtype(width).itemsize or before(doc_id, doc_ids[-1])):
                     yield block()
                     doc_ids, rows, held, made = [], [], 0, made + 1
                 part = own

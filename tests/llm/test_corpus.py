@@ -148,6 +148,11 @@ def test_top_inner_products_match_brute_force(spark):
         best = sorted((-s, i) for i, s in enumerate(scores.tolist()) if i != q)[:5]
         want += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
     assert [tuple(r) for r in found] == want
+    twice = exact.unionByName(exact)
+    again = kdtree_search.top_k(twice, twice.where("vec_id % 20 = 0"), 5, shard_rows=150).orderBy("query_id", "rank")
+    assert [tuple(r) for r in again.collect()] == want
+    none = exact.where("false")
+    assert kdtree_search.top_k(none, exact).count() == kdtree_search.top_k(exact, none).count() == 0
 
 
 def test_scores_are_probabilities_and_baseline_is_exact(spark, docs, no_docs):

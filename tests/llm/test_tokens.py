@@ -59,6 +59,10 @@ def test_token_files_keep_document_order(spark, docs, no_docs, ids, tokenizer_di
     rows = sorted(token_files.read_token_files(spark, path, table).collect(), key=lambda r: starts[r["block"]] + r["inner"])
     assert [r["doc_id"] for r in rows] == sorted([0, *range(len(TEXTS))])
     assert all(np.frombuffer(r["ids"], "<u4").tolist() == [*want[r["doc_id"]], 1] for r in rows)
+    nameless, path = docs.selectExpr("if(doc_id > 1, doc_id, null) AS doc_id", "text"), scratch_path(spark, "test-null-ids")
+    table = token_files.write_token_files(nameless, f"{tokenizer_dir}/word_bpe_49k.json", path)
+    read = token_files.read_token_files(spark, path, table).join(token_files.block_starts(spark, path), "block").selectExpr("doc_id", "first + inner AS start")
+    assert [r["doc_id"] for r in sorted(read.collect(), key=lambda r: r["start"])] == [None, None, None, *range(2, len(TEXTS))]
     empty = scratch_path(spark, "test-no-tokens")
     assert token_files.read_token_files(spark, empty, token_files.write_token_files(no_docs, f"{tokenizer_dir}/word_bpe_49k.json", empty)).count() == 0
 
