@@ -20,6 +20,8 @@ Scale notes:
   (the plan does not grow with the passes), resets the size estimate Spark would
   otherwise square on every self-join, survives lost executors, and gives
   :func:`resume` complete passes to restart from.
+* Once few points move, those too far away to be reached in the next passes are set
+  aside, so that a pass reads and writes only what lies around the moving ones.
 * Only scalars (largest shift, points still moving) reach the Spark driver.
 """
 
@@ -27,14 +29,14 @@ from __future__ import annotations
 
 import math
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from coinlens.functions.kernels import DEFAULT_BANDWIDTH, DEFAULT_RADIUS, gaussian_weight
-from coinlens.operators.neighbors import grid_cell, radius_join
+from coinlens.operators.neighbors import CELL_BLOCK, CELL_SIDE, grid_cell, mark_near, radius_join
 from coinlens.session import path_exists, scratch_path
 
 FEATURES = ("x", "y", "z")
@@ -42,6 +44,10 @@ FEATURES = ("x", "y", "z")
 
 #: Once fewer than one in so many points move, a pass recomputes only those that still can.
 ACTIVE_SHARE = 20
+#: Once fewer than one in ``SHARE`` points move, those farther than ``REACH`` radii from them are set aside.
+ASIDE_SHARE_REACH = ((1000, 32), (5, 8))
+#: Points that share a grid cell with so many others, on average, are joined by cells of one radius.
+CLOSE = 100
 
 
 @dataclass(frozen=True)
@@ -106,27 +112,27 @@ def shift_once(
     features: list[str] | tuple[str, ...] = FEATURES,
     keys: list[str] | tuple[str, ...] = (),
     densest: int | None = None,
+    cell_side: float | None = None,
 ) -> DataFrame:
     """One synchronous pass: each mover goes to the weighted mean of its neighbours.
 
     ``movers`` and ``neighbours`` hold ``pid, keys, features, m``.  Returns the
     movers with new features, ``neighbours`` (ids within the radius, multiplicities
     counted) and ``shift`` (distance moved).  A single aggregation produces the
-    mass and the weighted sums, so a pass costs one join and one shuffle.
+    mass and the weighted sums, so a pass costs one join and one shuffle.  The sums
+    are over differences to the mover: those stay exact where positions are so large
+    that their own sums would round to more than the tolerance.
     """
     features, keys = list(features), list(keys)
     base = ["pid", *keys, *features, "m"]
-    pairs = radius_join(movers.select(*base), neighbours.select(*base), features, settings.radius, keys, densest)
+    pairs = radius_join(movers.select(*base), neighbours.select(*keys, *features, "m"), features, settings.radius, keys, densest, cell_side)
     w = gaussian_weight(F.col("d2"), settings.bandwidth) * F.col("n_m")
     sums = pairs.groupBy(*base).agg(
         F.sum(w).alias("_mass"),
-        *[F.sum(w * F.col("n_" + f)).alias("_s_" + f) for f in features],
+        *[F.sum(w * (F.col("n_" + f) - F.col(f))).alias("_s_" + f) for f in features],
         F.sum("n_m").alias("neighbours"),
-        F.count(F.lit(1)).alias("_positions"),
     )
-    # A point whose only neighbours sit exactly on it stays put (no w*x/w rounding).
-    alone = F.col("_positions") == 1
-    moved = [F.when(alone, F.col(f)).otherwise(F.col("_s_" + f) / F.col("_mass")) for f in features]
+    moved = [F.col(f) + F.col("_s_" + f) / F.col("_mass") for f in features]
     deltas = [mv - F.col(f) for mv, f in zip(moved, features)]
     shift = F.sqrt(sum((d * d for d in deltas[1:]), deltas[0] * deltas[0]))
     return sums.select(
@@ -196,6 +202,13 @@ class PassStore:
         """Positions after pass ``k``."""
         return self.spark.read.parquet(self.path(k))
 
+    def set_aside(self, marked: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+        """Write the points after pass ``k`` and return those that are marked ``near`` and the others."""
+        path = f"{self.root}/aside={k:05d}"
+        marked.write.mode("overwrite").partitionBy("near").parquet(path)
+        parts = self.spark.read.schema(marked.schema).parquet(path)
+        return parts.where("near").drop("near"), parts.where("not near").drop("near")
+
     def last_complete(self, upto: int) -> int | None:
         """The highest completely written pass up to ``upto``, or None."""
         for k in range(upto, -1, -1):
@@ -244,6 +257,8 @@ class MeanShiftRun:
     id_col: str
     keys: tuple[str, ...]
     features: tuple[str, ...]
+    #: The points that were set aside in a pass, by its number.
+    aside: dict[int, DataFrame] = field(default_factory=dict)
 
     def positions(self, extra: list[str] | None = None) -> DataFrame:
         """Per id: keys, final features and the requested extra columns."""
@@ -257,7 +272,7 @@ class MeanShiftRun:
         if not tables:
             raise ValueError("the run has no passes")
         allp = tables[0]
-        for t in tables[1:]:
+        for t in tables[1:] + [df.withColumn("pass", F.lit(k)) for k, df in self.aside.items()]:
             allp = allp.unionByName(t)
         return allp.groupBy(F.col("pass").cast("int").alias("pass")).agg(
             F.sum(F.col("m") * F.col("neighbours")).cast("bigint").alias("pairs"),
@@ -324,65 +339,83 @@ class MeanShift:
         near = radius_join(probes, eligible.select("pid", *keys, *features), features, reach, keys)
         return eligible.join(near.select(F.col("n_pid").alias("pid"), *keys).distinct(), ["pid", *keys], "left_semi")
 
+    def _density(self, points: DataFrame) -> tuple[int | None, float]:
+        """The most points in a grid cell, if no cell can need cutting, and the side of cells in radii."""
+        cells = points.groupBy(*self.keys, *grid_cell(list(self.features), CELL_SIDE * self.settings.radius)).agg(F.count(F.lit(1)).alias("n"))
+        found = cells.agg(F.max("n").alias("densest"), (F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("together")).first()
+        if (found["together"] or 0) > CLOSE:
+            return None, 1
+        # Points of the cells around it may still come together in one.
+        return (found["densest"] if 27 * (found["densest"] or 0) <= CELL_BLOCK else None), CELL_SIDE
+
+    @staticmethod
+    def _moving(k: int) -> Column:
+        """Whether a point moved in pass ``k`` and may go on; before the first pass, all that haven't settled may."""
+        return F.col("settled_pass").isNull() & (F.col("pass") == k) & (F.coalesce("shift", F.lit(1.0)) > 0)
+
     def _stats(self, current: DataFrame, k: int) -> Row:
-        """After pass ``k``: points, those that moved or haven't settled, the largest shift, and the most in a grid cell."""
-        now = F.col("pass") == k
-        cells = current.groupBy(*self.keys, *grid_cell(list(self.features), self.settings.radius)).agg(
+        """After pass ``k``: points, those that moved or haven't settled, and the largest shift."""
+        return current.agg(
             F.count(F.lit(1)).alias("points"),
-            F.max(F.when(now, F.col("shift"))).alias("largest"),
+            F.max(F.when(F.col("pass") == k, F.col("shift"))).alias("largest"),
             F.count(F.when(F.col("settled_pass").isNull(), 1)).alias("unsettled"),
-            F.count(F.when(now & (F.col("shift") > 0), 1)).alias("moving"),
-        )
-        return cells.agg(F.max("points").alias("densest"), F.max("largest").alias("largest"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("points", "unsettled", "moving")]).first()
+            F.count(F.when(self._moving(k), 1)).alias("moving"),
+        ).first()
+
+    def _settle_groups(self, current: DataFrame, k: int) -> DataFrame:
+        """Mark the groups without a shift above the tolerance in pass ``k`` as settled."""
+        shifts = current.where(F.col("settled_pass").isNull()).groupBy(*self.keys).agg(F.max("shift").alias("_largest"))
+        ended = shifts.where(F.col("_largest") <= F.lit(self.settings.tol)).select(*self.keys, F.lit(k).alias("_ended"))
+        return current.join(ended, list(self.keys), "left").withColumn("settled_pass", F.coalesce("settled_pass", "_ended")).drop("_ended")
 
     def _run(self, store, members, start, k0, passes, until_converged, freeze, neighbours_fixed=None) -> MeanShiftRun:
         s, keys, features = self.settings, list(self.keys), list(self.features)
         per_group = bool(keys) and until_converged and freeze is None
         current, k, converged = start, k0, False
+        densest, cell_side = self._density(start if neighbours_fixed is None else neighbours_fixed)
         stats = self._stats(current, k0)
-        points, densest = stats["points"], stats["densest"]
-        largest, moving = (None, points) if k0 == 0 else (stats["largest"], stats["moving"])
+        total, largest = stats["points"], stats["largest"]
+        # Points set aside are farther than ``spare`` from all that have moved since.
+        aside, spare, asides = None, 0.0, {}
         while k < passes:
+            # How far from a moved point others can start to move.
+            wake = 0.0 if freeze == "point" else s.radius + (s.radius if largest is None else largest)
+            if aside is not None and spare < wake + s.radius:
+                if per_group:
+                    ended = current.groupBy(*keys).agg(F.max("settled_pass").alias("_ended"))
+                    aside = aside.join(ended, keys, "left").withColumn("settled_pass", F.coalesce("settled_pass", "_ended")).drop("_ended")
+                current, aside = current.unionByName(aside), None
+            reach = next((r for share, r in ASIDE_SHARE_REACH if share * stats["moving"] < total), None)
+            if aside is None and until_converged and cell_side == CELL_SIDE and reach:
+                spare = reach * s.radius
+                current, aside = store.set_aside(mark_near(current, current.where(self._moving(k)), features, spare, keys), k)
+                aside = aside.withColumn("shift", F.when(F.col("settled_pass").isNull(), F.lit(0.0)).otherwise(F.col("shift")))
             eligible = current.where(F.col("settled_pass").isNull()) if (freeze == "point" or per_group) else current
             nbrs = neighbours_fixed if neighbours_fixed is not None else (eligible if per_group else current)
             # Working out which points can move costs more than it saves until few still do.
-            full = k == 0 or ACTIVE_SHARE * moving > points
+            full = k == 0 or freeze == "point" or (aside is None and ACTIVE_SHARE * stats["moving"] > total)
             if full:
                 movers = eligible
             else:
-                reach = None if largest is None else s.radius + largest
-                movers = self._active(current, eligible, k, reach, neighbours_fixed is not None)
+                movers = self._active(current, eligible, k, None if largest is None else wake, neighbours_fixed is not None)
             k += 1
-            moved = shift_once(movers, nbrs, s, features, keys, densest)
-            if freeze == "point":
-                moved = _stamp(moved, k, F.when(F.col("shift") <= F.lit(s.tol), F.lit(k)).cast("int"))
-            elif per_group:
-                gmax = moved.groupBy(*keys).agg(F.max("shift").alias("_gmax"))
-                gmax = eligible.select(*keys).distinct().join(gmax, keys, "left")
-                moved = _stamp(moved.join(gmax, keys), k, F.when(F.coalesce(F.col("_gmax"), F.lit(0.0)) <= F.lit(s.tol), F.lit(k)).cast("int")).drop("_gmax")
-            else:
-                moved = _stamp(moved, k, F.lit(None).cast("int"))
+            moved = shift_once(movers, nbrs, s, features, keys, densest, cell_side)
+            settled = F.when(F.col("shift") <= F.lit(s.tol), F.lit(k)) if freeze == "point" else F.lit(None)
+            moved = _stamp(moved, k, settled.cast("int"))
             # Points that could not move keep position and neighbour count; their shift is 0.
             if full:
                 still = current.where(F.col("settled_pass").isNotNull())
             else:
                 still = current.join(movers.select("pid", *keys), ["pid", *keys], "left_anti")
                 still = still.withColumn("shift", F.when(F.col("settled_pass").isNull(), F.lit(0.0)).otherwise(F.col("shift")))
-            if per_group and not full:
-                # A group whose points all kept still has converged in this pass.
-                done = still.where(F.col("settled_pass").isNull()).join(
-                    moved.select(*keys).distinct(), keys, "left_anti"
-                )
-                settled_now = done.select("pid", *keys).withColumn("_done", F.lit(k))
-                still = still.join(settled_now, ["pid", *keys], "left").withColumn(
-                    "settled_pass", F.coalesce("settled_pass", "_done").cast("int")
-                ).withColumn("pass", F.when(F.col("_done").isNotNull(), F.lit(k)).otherwise(F.col("pass"))).drop("_done")
             current = store.write(moved.unionByName(still).select(*start.columns), k)
+            if per_group:
+                current = self._settle_groups(current, k)
             stats = self._stats(current, k)
-            if neighbours_fixed is None:
-                densest = stats["densest"]
             largest = stats["largest"] if stats["largest"] is not None else 0.0
-            moving = stats["moving"]
+            if aside is not None:
+                asides[k] = aside
+                spare -= wake + largest
             if not until_converged:
                 continue
             if freeze == "point" or per_group:
@@ -392,7 +425,8 @@ class MeanShift:
             elif largest <= s.tol:
                 converged = True
                 break
-        return MeanShiftRun(current, members, k, converged, store, self.id_col, self.keys, self.features)
+        final = current if aside is None else current.unionByName(aside)
+        return MeanShiftRun(final, members, k, converged, store, self.id_col, self.keys, self.features, asides)
 
     # -- public runs --------------------------------------------------------------------
     def fixed_passes(self, points: DataFrame, passes: int) -> MeanShiftRun:

@@ -237,3 +237,23 @@ def test_each_group_runs_on_its_own(spark):
     found = {(r["period"], r["address"]): (r["x"], r["y"], r["z"]) for r in run.positions().collect()}
     assert found.keys() == {(r[4], r[0]) for r in rows}
     assert all(approx(xyz, plain[period][0][address]) for (period, address), xyz in found.items())
+
+
+def test_points_out_of_reach_are_set_aside(spark):
+    """Later passes store only what lies around the moving points, and every point still counts."""
+    rows = [("a", 0.0, 0.0, 1.0), ("b", 9.0, 0.0, 1.0), ("c", 17.5, 0.0, 1.0), ("d", 26.5, 0.0, 1.0), ("e", 13.0, 13.0, 1.0)]
+    rows += [(f"far{i:02d}", 500.0 + 50 * i, 0.0, 1.0) for i in range(60)]
+    run = MeanShift().converged(pts(spark, rows))
+    want, passes = plain_run(rows, 50, 1e-6)
+    found = by_id(run.positions())
+    assert run.passes == passes and found.keys() == want.keys()
+    assert all(approx(found[k], want[k]) for k in found)
+    assert run.store.read(run.passes).count() < 10
+    assert all(r["pairs"] >= len(rows) for r in run.trace(1e-6).collect())
+
+
+def test_large_sums_settle(spark):
+    """Positions whose weighted sums round by more than the tolerance come to rest all the same."""
+    rows = [(f"w{i}", 3e11 + 3 * i, 7e11 + i, 2.0) for i in range(3)]
+    run = MeanShift().converged(pts(spark, rows))
+    assert run.converged and run.passes < 10
