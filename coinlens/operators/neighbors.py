@@ -33,6 +33,8 @@ _PRUNE_SLACK = 1e-9
 CELL_BLOCK, CROWD_BLOCK = 4096, 512
 #: Side of a grid cell in radii, unless the caller knows that points lie close together.
 CELL_SIDE = 4
+#: Blocks into which each side of an all-pairs comparison is dealt.
+PROBE_BLOCKS = 16
 #: Prefix of the right side's columns in a radius join.
 NEIGHBOR_PREFIX = "n_"
 
@@ -228,14 +230,18 @@ def pairwise_distances(probe: DataFrame, id_col: str = "address", features: list
     """All ordered pairs of a small probe set with their Euclidean distance.
 
     Quadratic by design: a check for the radius join on a small set of points, for
-    example the known wallets.  Use :func:`radius_neighbors` for large sets.
+    example the known wallets.  Use :func:`radius_neighbors` for large sets.  Both sides
+    are dealt into blocks and each block meets each other one in a join by block numbers:
+    a plain cross join runs a task for every pair of partitions.
     """
     features = features or ["x", "y", "z"]
-    left = probe.select(id_col, *features)
-    right = probe.select(F.col(id_col).alias("neighbor"), *[F.col(f).alias("n_" + f) for f in features])
+    blocks = F.sequence(F.lit(0), F.lit(PROBE_BLOCKS - 1))
+    dealt = probe.select(id_col, *features, F.pmod(F.hash(id_col), F.lit(PROBE_BLOCKS)).alias("_own"), F.explode(blocks).alias("_other"))
+    left = dealt.withColumnsRenamed({"_own": "_a", "_other": "_b"})
+    right = dealt.select(F.col(id_col).alias("neighbor"), *[F.col(f).alias("n_" + f) for f in features], F.col("_other").alias("_a"), F.col("_own").alias("_b"))
     diffs = [F.col(f) - F.col("n_" + f) for f in features]
     d2 = sum((d * d for d in diffs[1:]), diffs[0] * diffs[0])
-    return left.crossJoin(right).select(id_col, "neighbor", F.sqrt(d2).alias("distance"))
+    return left.join(right, ["_a", "_b"]).select(id_col, "neighbor", F.sqrt(d2).alias("distance"))
 
 
 # -- Reference SQL (DuckDB, over ``ledger_lines`` and ``wallet_lists``): all-pairs versions -------

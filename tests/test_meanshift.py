@@ -257,3 +257,15 @@ def test_large_sums_settle(spark):
     rows = [(f"w{i}", 3e11 + 3 * i, 7e11 + i, 2.0) for i in range(3)]
     run = MeanShift().converged(pts(spark, rows))
     assert run.converged and run.passes < 10
+
+
+def test_all_pairs_take_no_task_per_pair_of_partitions(spark):
+    rows = [(f"a{i:02d}", float(i), float(i % 7), 1.0) for i in range(40)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = pairwise_distances(pts(spark, rows).repartition(12)).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted((r["address"], r["neighbor"]) for r in found) == sorted((a[0], b[0]) for a in rows for b in rows)
+    assert len({r["part"] for r in found}) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
