@@ -20,8 +20,9 @@ Scale notes:
   (the plan does not grow with the passes), resets the size estimate Spark would
   otherwise square on every self-join, survives lost executors, and gives
   :func:`resume` complete passes to restart from.
-* Once few points move, those too far away to be reached in the next passes are set
-  aside, so that a pass reads and writes only what lies around the moving ones.
+* A converging run makes its passes in tiles of space, each with a margin of the points
+  around it, so that no pass has to be exchanged or stored (:mod:`coinlens.operators.tiles`).
+  Where points lie too close together for that, tiles make one pass at a time.
 * Only scalars (largest shift, points still moving) reach the Spark driver.
 """
 
@@ -29,14 +30,15 @@ from __future__ import annotations
 
 import math
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinlens.functions.kernels import DEFAULT_BANDWIDTH, DEFAULT_RADIUS, gaussian_weight
-from coinlens.operators.neighbors import CELL_BLOCK, CELL_SIDE, grid_cell, mark_near, radius_join
+from coinlens.operators.neighbors import CELL_BLOCK, CELL_SIDE, grid_cell, radius_join
+from coinlens.operators.tiles import Tiling, deal, pass_in_tiles
 from coinlens.session import path_exists, scratch_path
 
 FEATURES = ("x", "y", "z")
@@ -44,8 +46,8 @@ FEATURES = ("x", "y", "z")
 
 #: Once fewer than one in so many points move, a pass recomputes only those that still can.
 ACTIVE_SHARE = 20
-#: Once fewer than one in ``SHARE`` points move, those farther than ``REACH`` radii from them are set aside.
-ASIDE_SHARE_REACH = ((1000, 32), (5, 8))
+#: A tile makes all passes of a converging run on its own up to so many points, and so many pairs of points in one grid cell.
+TILE_POINTS, TILE_PAIRS = 1_000_000, 50_000_000
 #: Points that share a grid cell with so many others, on average, are joined by cells of one radius.
 CLOSE = 100
 
@@ -145,6 +147,17 @@ def shift_once(
     )
 
 
+def shift_in_tiles(movers: DataFrame, neighbours: DataFrame, settings: MeanShiftSettings, features: list[str], keys: list[str], rows: int) -> DataFrame:
+    """:func:`shift_once` where points lie close together: small tiles compare their points without a row for each pair."""
+    tiling = Tiling.of(settings.radius, 1, margins=2)
+    base = ["pid", *keys, *features, "m"]
+    fixed = deal(neighbours.select(*base), tiling, features, keys).withColumns({"core": F.lit(False), "mass": F.col("m").cast("double"), "settled_pass": F.lit(0)})
+    # Movers stand among the neighbours too; here they count for nothing.
+    own = deal(movers.select(*base), tiling, features, keys).where("core").withColumns({"mass": F.lit(0.0), "settled_pass": F.lit(None).cast("int")})
+    both = own.unionByName(fixed).withColumn("passes", F.lit(1))
+    return pass_in_tiles(both, tiling, settings.bandwidth, settings.tol, features, keys, rows).select(*base, "neighbours", "shift")
+
+
 class PassStore:
     """Positions after each pass, one Parquet folder per pass under ``root/<run>``.
 
@@ -257,8 +270,8 @@ class MeanShiftRun:
     id_col: str
     keys: tuple[str, ...]
     features: tuple[str, ...]
-    #: The points that were set aside in a pass, by its number.
-    aside: dict[int, DataFrame] = field(default_factory=dict)
+    #: What each pass of each tile changed, if tiles made all passes on their own.
+    changes: DataFrame | None = None
 
     def positions(self, extra: list[str] | None = None) -> DataFrame:
         """Per id: keys, final features and the requested extra columns."""
@@ -267,12 +280,16 @@ class MeanShiftRun:
 
     def trace(self, tol: float) -> DataFrame:
         """Per pass: ordered neighbour pairs, largest shift and points still moving."""
+        if self.changes is not None:
+            passes = self.changes.groupBy("pass").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("pairs", "moved")], F.max("largest").alias("max_shift"))
+            # Neighbour pairs stay until a pass changes them.
+            return passes.select("pass", F.sum("pairs").over(Window.orderBy("pass")).alias("pairs"), "max_shift", "moved")
         spark = self.store.spark
         tables = [spark.read.parquet(self.store.path(k)).withColumn("pass", F.lit(k)) for k in range(1, self.passes + 1)]
         if not tables:
             raise ValueError("the run has no passes")
         allp = tables[0]
-        for t in tables[1:] + [df.withColumn("pass", F.lit(k)) for k, df in self.aside.items()]:
+        for t in tables[1:]:
             allp = allp.unionByName(t)
         return allp.groupBy(F.col("pass").cast("int").alias("pass")).agg(
             F.sum(F.col("m") * F.col("neighbours")).cast("bigint").alias("pairs"),
@@ -368,6 +385,60 @@ class MeanShift:
         ended = shifts.where(F.col("_largest") <= F.lit(self.settings.tol)).select(*self.keys, F.lit(k).alias("_ended"))
         return current.join(ended, list(self.keys), "left").withColumn("settled_pass", F.coalesce("settled_pass", "_ended")).drop("_ended")
 
+    def _fits_tiles(self, start: DataFrame, tiling: Tiling) -> int | None:
+        """How many points there are, if no tile of a converging run has too much to do, else None."""
+        features = list(self.features)
+        tile = F.xxhash64(*self.keys, *grid_cell(features, tiling.side)).alias("_tile")
+        cells = start.groupBy(tile, *grid_cell(features, CELL_SIDE * self.settings.radius)).agg(F.count(F.lit(1)).alias("n"))
+        tiles = cells.groupBy("_tile").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("pairs"))
+        found = tiles.agg(F.sum("n").alias("points"), F.max("n").alias("most"), F.max("pairs").alias("pairs")).first()
+        if (found["most"] or 0) > TILE_POINTS or (found["pairs"] or 0) > TILE_PAIRS:
+            return None
+        return found["points"] or 0
+
+    def _converge(self, store: PassStore, members: DataFrame, start: DataFrame, freeze: str | None = None) -> MeanShiftRun:
+        """A converging run: all passes within tiles if they can hold them, else pass by pass."""
+        s, keys, features = self.settings, list(self.keys), list(self.features)
+        tiling = Tiling.of(s.radius, s.max_passes)
+        points = self._fits_tiles(start, tiling) if tiling.numbered(len(features)) else None
+        if points is None:
+            return self._run(store, members, start, 0, s.max_passes, until_converged=True, freeze=freeze)
+
+        def run(dealt: DataFrame, passes: Column, rows: int, **options) -> DataFrame:
+            ready = dealt.withColumn("mass", F.col("m").cast("double")).withColumn("passes", passes.cast("int"))
+            return pass_in_tiles(ready, tiling, s.bandwidth, s.tol, features, keys, rows, **options)
+
+        dealt = deal(start.select("pid", *keys, *features, "m", "settled_pass"), tiling, features, keys)
+        if freeze:
+            ended = run(dealt, F.lit(s.max_passes), points, freeze=True).withColumn("pass", F.coalesce("settled_pass", F.lit(s.max_passes)))
+            final = store.write(ended.select(*start.columns), s.max_passes)
+            last = final.agg(F.max("pass").alias("pass"), F.count(F.when(F.col("settled_pass").isNull(), 1)).alias("open")).first()
+            return MeanShiftRun(final, members, max(last["pass"] or 0, 1), last["open"] == 0, store, self.id_col, self.keys, self.features)
+
+        # When the run ends is known once every tile has made its passes; those with something to move then make them again.
+        near, aside = store.set_aside(run(dealt, F.lit(s.max_passes), points, explore=True), 0)
+        told = [df.select(*keys, F.explode("trace").alias("t")).select(*keys, "t.*") for df in (near, aside)]
+        told = told[0].unionByName(told[1])
+        shifts = told.groupBy(*keys, "pass").agg(F.max("largest").alias("largest"))
+        # Each group ends on its own; without keys, all points are one.
+        group = keys or [F.lit(0).alias("_all")]
+        ends = shifts.groupBy(*group).agg(F.min(F.when(F.col("largest") <= F.lit(s.tol), F.col("pass"))).alias("_ended"))
+        ends = ends.withColumn("_passes", F.coalesce("_ended", F.lit(s.max_passes)))
+        last = ends.agg(F.max("_passes").alias("passes"), F.count(F.when(F.col("_ended").isNull(), 1)).alias("open")).first()
+        passes = last["passes"] or 1
+
+        def until(df: DataFrame) -> DataFrame:
+            return df.join(ends.select(*keys, "_passes"), keys) if keys else df.withColumn("_passes", F.lit(passes))
+
+        def stamped(df: DataFrame) -> DataFrame:
+            settled = F.col("_passes") if keys else F.lit(None)
+            return df.withColumns({"settled_pass": settled.cast("int"), "pass": F.col("_passes")}).select(*start.columns)
+
+        moved = run(until(near.drop("neighbours", "shift", "trace")), F.col("_passes"), near.count())
+        final = store.write(stamped(moved), passes).unionByName(stamped(until(aside)))
+        changes = until(told).where(F.col("pass") <= F.col("_passes")).drop("_passes")
+        return MeanShiftRun(final, members, passes, last["open"] == 0, store, self.id_col, self.keys, self.features, changes)
+
     def _run(self, store, members, start, k0, passes, until_converged, freeze, neighbours_fixed=None) -> MeanShiftRun:
         s, keys, features = self.settings, list(self.keys), list(self.features)
         per_group = bool(keys) and until_converged and freeze is None
@@ -375,31 +446,21 @@ class MeanShift:
         densest, cell_side = self._density(start if neighbours_fixed is None else neighbours_fixed)
         stats = self._stats(current, k0)
         total, largest = stats["points"], stats["largest"]
-        # Points set aside are farther than ``spare`` from all that have moved since.
-        aside, spare, asides = None, 0.0, {}
         while k < passes:
-            # How far from a moved point others can start to move.
-            wake = 0.0 if freeze == "point" else s.radius + (s.radius if largest is None else largest)
-            if aside is not None and spare < wake + s.radius:
-                if per_group:
-                    ended = current.groupBy(*keys).agg(F.max("settled_pass").alias("_ended"))
-                    aside = aside.join(ended, keys, "left").withColumn("settled_pass", F.coalesce("settled_pass", "_ended")).drop("_ended")
-                current, aside = current.unionByName(aside), None
-            reach = next((r for share, r in ASIDE_SHARE_REACH if share * stats["moving"] < total), None)
-            if aside is None and until_converged and cell_side == CELL_SIDE and reach:
-                spare = reach * s.radius
-                current, aside = store.set_aside(mark_near(current, current.where(self._moving(k)), features, spare, keys), k)
-                aside = aside.withColumn("shift", F.when(F.col("settled_pass").isNull(), F.lit(0.0)).otherwise(F.col("shift")))
             eligible = current.where(F.col("settled_pass").isNull()) if (freeze == "point" or per_group) else current
             nbrs = neighbours_fixed if neighbours_fixed is not None else (eligible if per_group else current)
             # Working out which points can move costs more than it saves until few still do.
-            full = k == 0 or freeze == "point" or (aside is None and ACTIVE_SHARE * stats["moving"] > total)
+            full = k == 0 or freeze == "point" or ACTIVE_SHARE * stats["moving"] > total
             if full:
                 movers = eligible
             else:
-                movers = self._active(current, eligible, k, None if largest is None else wake, neighbours_fixed is not None)
+                reach = None if largest is None else s.radius + largest
+                movers = self._active(current, eligible, k, reach, neighbours_fixed is not None)
             k += 1
-            moved = shift_once(movers, nbrs, s, features, keys, densest, cell_side)
+            if cell_side == CELL_SIDE:
+                moved = shift_once(movers, nbrs, s, features, keys, densest, cell_side)
+            else:
+                moved = shift_in_tiles(movers, nbrs, s, features, keys, total)
             settled = F.when(F.col("shift") <= F.lit(s.tol), F.lit(k)) if freeze == "point" else F.lit(None)
             moved = _stamp(moved, k, settled.cast("int"))
             # Points that could not move keep position and neighbour count; their shift is 0.
@@ -413,9 +474,6 @@ class MeanShift:
                 current = self._settle_groups(current, k)
             stats = self._stats(current, k)
             largest = stats["largest"] if stats["largest"] is not None else 0.0
-            if aside is not None:
-                asides[k] = aside
-                spare -= wake + largest
             if not until_converged:
                 continue
             if freeze == "point" or per_group:
@@ -425,8 +483,7 @@ class MeanShift:
             elif largest <= s.tol:
                 converged = True
                 break
-        final = current if aside is None else current.unionByName(aside)
-        return MeanShiftRun(final, members, k, converged, store, self.id_col, self.keys, self.features, asides)
+        return MeanShiftRun(current, members, k, converged, store, self.id_col, self.keys, self.features)
 
     # -- public runs --------------------------------------------------------------------
     def fixed_passes(self, points: DataFrame, passes: int) -> MeanShiftRun:
@@ -443,7 +500,7 @@ class MeanShift:
         within ``tol`` and keeps the positions of that pass.
         """
         store, members, start = self._begin(points)
-        return self._run(store, members, start, 0, self.settings.max_passes, until_converged=True, freeze=None)
+        return self._converge(store, members, start)
 
     def frozen(self, points: DataFrame) -> MeanShiftRun:
         """Like :meth:`converged`, but a point whose shift is within ``tol`` stops for good.
@@ -453,14 +510,14 @@ class MeanShift:
         react to others drifting into range.
         """
         store, members, start = self._begin(points)
-        return self._run(store, members, start, 0, self.settings.max_passes, until_converged=True, freeze="point")
+        return self._converge(store, members, start, freeze="point")
 
     def resume_frozen(self, members: DataFrame, start: DataFrame) -> MeanShiftRun:
         """Continue a frozen run from given distinct positions (``settled_pass`` marks fixed points)."""
         store = self._store(start.sparkSession)
         members = store.write_members(members)
         start = store.write(start, 0)
-        return self._run(store, members, start, 0, self.settings.max_passes, until_converged=True, freeze="point")
+        return self._converge(store, members, start, freeze="point")
 
     def original_points(self, points: DataFrame, passes: int) -> MeanShiftRun:
         """Non-blurring mean shift: the starting points stay fixed as the neighbours."""

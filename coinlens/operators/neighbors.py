@@ -61,14 +61,18 @@ def grid_cell(features: list[str], side: float) -> list[Column]:
     return [_cell(a, side).alias(f"_c{i}") for i, a in enumerate(features[:3])]
 
 
-def mark_near(points: DataFrame, centres: DataFrame, features: list[str], reach: float, keys: list[str]) -> DataFrame:
-    """The points with a column ``near``: true for all within ``reach`` of a centre, and for some farther ones."""
-    cells = grid_cell(features, reach)
-    at = [*keys, *[f"_c{i}" for i in range(len(cells))]]
-    around = centres.select(*keys, *cells).distinct().select("*", F.explode(_offsets(len(cells))).alias("_o"))
-    around = around.select(*keys, *[(F.col(f"_c{i}") + F.col("_o")[f"o{i}"]).alias(f"_c{i}") for i in range(len(cells))])
-    marked = points.select("*", *cells).join(around.distinct().withColumn("near", F.lit(True)), at, "left")
-    return marked.select(*points.columns, F.coalesce("near", F.lit(False)).alias("near"))
+def spread_cells(points: DataFrame, features: list[str], side: float, reach: float) -> DataFrame:
+    """Each point once for every grid cell that lies within ``reach`` of it, its own included: adds ``_c0`` and so on."""
+    grid = list(features[:3])
+    homed = points.select("*", *[_cell(a, side).alias(f"_h{i}") for i, a in enumerate(grid)])
+    spread = homed.select("*", F.explode(_offsets(len(grid))).alias("_o"))
+    gaps = []
+    for i, a in enumerate(grid):
+        o, base = F.col("_o")[f"o{i}"], (F.col(f"_h{i}").cast("double") - 0.5) * F.lit(side)
+        gaps.append(F.when(o == -1, F.col(a) - base).when(o == 1, base + F.lit(side) - F.col(a)).otherwise(F.lit(0.0)))
+    apart = sum((g * g for g in gaps[1:]), gaps[0] * gaps[0])
+    cells = [(F.col(f"_h{i}") + F.col("_o")[f"o{i}"]).alias(f"_c{i}") for i in range(len(grid))]
+    return spread.where(apart < F.lit(reach * reach * (1.0 + _PRUNE_SLACK))).select(*points.columns, *cells)
 
 
 def _cut_dense_cells(left: DataFrame, right: DataFrame, features: list[str], keys: list[str], cells: list[str]) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -106,19 +110,9 @@ def radius_join(
     grid = list(features[:3])
     cell_cols = [f"_c{i}" for i in range(len(grid))]
     r, side = F.lit(radius), (cell_side or CELL_SIDE) * radius
-    limit = radius * radius * (1.0 + _PRUNE_SLACK)
 
     # Left side: one row per neighbouring cell that can still hold a point within the radius.
-    homed = left.select("*", *[_cell(a, side).alias(f"_h{i}") for i, a in enumerate(grid)])
-    spread = homed.select("*", F.explode(_offsets(len(grid))).alias("_o"))
-    gaps = []
-    for i, a in enumerate(grid):
-        o, base = F.col("_o")[f"o{i}"], (F.col(f"_h{i}").cast("double") - 0.5) * F.lit(side)
-        gaps.append(F.when(o == -1, F.col(a) - base).when(o == 1, base + F.lit(side) - F.col(a)).otherwise(F.lit(0.0)))
-    reach = sum((g * g for g in gaps[1:]), gaps[0] * gaps[0])
-    exploded = spread.where(reach < F.lit(limit)).select(
-        *left.columns, *[(F.col(f"_h{i}") + F.col("_o")[f"o{i}"]).alias(c) for i, c in enumerate(cell_cols)]
-    )
+    exploded = spread_cells(left, features, side, radius)
 
     # Right side: each point in its home cell only, so no pair can appear twice.
     renamed = right.select(

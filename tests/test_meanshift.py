@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from coinlens.operators import neighbors
+from coinlens.operators import meanshift, neighbors, tiles
 from coinlens.operators.clusters import cluster_points
 from coinlens.operators.meanshift import MeanShift, MeanShiftSettings
 from coinlens.operators.neighbors import gaussian_weights, kernel_mass, pairwise_distances, radius_neighbors
+from coinlens.operators.tiles import Tiling
 
 SCHEMA = "address string, x double, y double, z double"
 
@@ -269,3 +270,32 @@ def test_all_pairs_take_no_task_per_pair_of_partitions(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert sorted((r["address"], r["neighbor"]) for r in found) == sorted((a[0], b[0]) for a in rows for b in rows)
     assert len({r["part"] for r in found}) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize("freeze", [False, True])
+def test_passes_cross_the_borders_of_tiles(spark, monkeypatch, freeze):
+    """Points on both sides of a tile's border move together, and no pass is stored on its own."""
+    rnd = random.Random(4)
+    border = Tiling.of(10.0, 50).side / 2
+    rows = [(f"a{i:03d}", border + rnd.uniform(-60, 60), rnd.uniform(-9, 9), 1.0) for i in range(90)]
+    rows += [(f"b{i:03d}", rnd.uniform(-9, 9), rnd.uniform(-60, 60) - border, 1.0) for i in range(90)]
+    monkeypatch.setattr(tiles, "MATRIX", 300)
+    p = pts(spark, rows)
+    run = MeanShift().frozen(p) if freeze else MeanShift().converged(p)
+    want, passes = plain_run(rows, 50, 1e-6, freeze=freeze)
+    found = by_id(run.positions())
+    assert run.passes == passes and found.keys() == want.keys()
+    assert all(approx(found[k], want[k]) for k in found)
+    assert not any(run.store.complete(k) for k in range(1, passes))
+
+
+def test_close_points_are_compared_in_tiles(spark, monkeypatch):
+    """Where a tile would have too much to do, tiles make one pass at a time."""
+    monkeypatch.setattr(meanshift, "TILE_PAIRS", 0)
+    monkeypatch.setattr(meanshift, "CLOSE", 0)
+    rnd = random.Random(6)
+    rows = [(f"a{i:03d}", rnd.uniform(0, 60), rnd.uniform(0, 60), float(rnd.choice([1, 2]))) for i in range(200)]
+    run = MeanShift().converged(pts(spark, rows))
+    want, passes = plain_run(rows, 50, 1e-6)
+    found = by_id(run.positions())
+    assert run.passes == passes and all(approx(found[k], want[k]) for k in want)
