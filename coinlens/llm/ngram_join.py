@@ -39,7 +39,8 @@ BAND_GROWTH = 1.5
 BAND_MASK = 63
 
 #: Buckets of the filter that keeps texts without partners out of a join; bounds what is broadcast.
-FILTER_BUCKETS = 1 << 18
+#: There are far more than wanted values, or most others would share a bucket with one.
+FILTER_BUCKETS = 1 << 22
 
 
 def gram_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:

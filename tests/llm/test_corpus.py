@@ -208,3 +208,9 @@ def test_every_context_counts_however_rare(spark):
     pairs = [(c[0] << 8 | b, m) for c in follow if len(c) == 1 for b, m in follow[c].items()]
     logs = ppm.gram_logs(grams, n, *(np.array(x) for x in zip(*pairs, strict=True)))
     assert np.allclose((10**logs).reshape(-1, 256).sum(1), 1, atol=1e-9)
+
+
+def test_filter_keeps_strangers_out_of_joins(spark):
+    """Few of many values share their bucket with another one."""
+    values = spark.range(200_000).select(ngram_join._bucket("id").alias("bucket"))
+    assert values.distinct().count() > 190_000
