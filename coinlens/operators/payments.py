@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,21 +46,36 @@ def wallet_payment_rank(coins: Coins, wallets: DataFrame, known: DataFrame, tole
     wallet_payments(coins, wallets).write.parquet(f"{root}/payments")
     payments = spark.read.parquet(f"{root}/payments")
     paid = payments.groupBy(F.col("payer").alias("wallet_id")).agg(F.sum("value").alias("paid"))
+    # Every step joins the shares and hands weights on: by number, which takes far less room than by name.
+    payments.select(F.col("payee").alias("wallet_id")).distinct().select("wallet_id", F.monotonically_increasing_id().alias("number")).write.parquet(f"{root}/numbers")
+    numbers = spark.read.parquet(f"{root}/numbers")
     shares = payments.join(paid.withColumnRenamed("wallet_id", "payer"), "payer").select("payer", "payee", (F.col("value") / F.col("paid") * DAMPING).alias("share"))
-    shares.write.parquet(f"{root}/shares")
-    shares = spark.read.parquet(f"{root}/shares")
-    weights, turn, growth = spark.createDataFrame([], "wallet_id string, weight double"), 0, 1.0
-    while growth > tolerance:
-        after = weights
-        for _ in range(STEPS):
-            handed = shares.join(after.withColumnRenamed("wallet_id", "payer"), "payer", "left")
-            after = handed.groupBy(F.col("payee").alias("wallet_id")).agg((1 + F.sum(F.col("share") * F.coalesce("weight", F.lit(1.0)))).alias("weight"))
-        turn += 1
-        after.write.parquet(f"{root}/weights-{turn}")
-        after = spark.read.parquet(f"{root}/weights-{turn}")
-        grown = after.join(weights.withColumnRenamed("weight", "before"), "wallet_id", "left")
-        growth = grown.agg(F.max(1 - F.coalesce("before", F.lit(1.0)) / F.col("weight"))).first()[0] or 0.0
-        weights = after
+    shares = shares.join(numbers.select(F.col("wallet_id").alias("payee"), F.col("number").alias("to")), "payee")
+    shares = shares.join(numbers.select(F.col("wallet_id").alias("payer"), F.col("number").alias("from")), "payer", "left")
+    # Wallets that nobody pays stay at 1, so what they hand on is always the same.
+    shares.groupBy("to").agg(1 + F.coalesce(F.sum(F.when(F.col("from").isNull(), F.col("share"))), F.lit(0.0))).toDF("to", "base").write.parquet(f"{root}/base")
+    shares.where(F.col("from").isNotNull()).select("from", "to", "share").write.parquet(f"{root}/shares")
+    # Dealt like the weights, shares and bases stay where they are in all steps; only what is handed on moves.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    base = spark.read.parquet(f"{root}/base").repartition(parts, "to").persist(StorageLevel.MEMORY_AND_DISK)
+    shares = spark.read.parquet(f"{root}/shares").repartition(parts, "from").persist(StorageLevel.MEMORY_AND_DISK)
+    weights, turn, growth = base.select("to", F.lit(1.0).alias("weight")), 0, 1.0
+    try:
+        while growth > tolerance:
+            after = weights
+            for _ in range(STEPS):
+                handed = shares.join(after.withColumnRenamed("to", "from"), "from").groupBy("to").agg(F.sum(F.col("share") * F.col("weight")).alias("handed"))
+                after = base.join(handed, "to", "left").select("to", (F.col("base") + F.coalesce("handed", F.lit(0.0))).alias("weight"))
+            turn += 1
+            after.write.parquet(f"{root}/weights-{turn}")
+            after = spark.read.parquet(f"{root}/weights-{turn}")
+            grown = after.join(weights.withColumnRenamed("weight", "before"), "to")
+            growth = grown.agg(F.max(1 - F.col("before") / F.col("weight"))).first()[0] or 0.0
+            weights = after
+    finally:
+        shares.unpersist()
+        base.unpersist()
+    weights = weights.join(numbers.withColumnRenamed("number", "to"), "to").select("wallet_id", "weight")
     received = payments.groupBy(F.col("payee").alias("wallet_id")).agg(F.sum("value").alias("received"))
     categories = wallets.join(known, "address").groupBy("wallet_id").agg(F.sort_array(F.collect_set("category")).alias("categories"))
     each = wallets.select("wallet_id").distinct()
