@@ -39,8 +39,9 @@ BAND_GROWTH = 1.5
 BAND_MASK = 63
 
 #: Buckets of the filter that keeps texts without partners out of a join; bounds what is broadcast.
-#: There are far more than wanted values, or most others would share a bucket with one.
-FILTER_BUCKETS = 1 << 22
+#: There are far more than wanted values, or most others would share a bucket with one.  Each
+#: takes one bit of a 64-bit number, so that all of them take little memory.
+FILTER_BUCKETS = 1 << 23
 
 
 def gram_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -184,6 +185,15 @@ def _bucket(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(FILTER_BUCKETS))
 
 
+def _likely(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``column`` may be among the ``wanted`` values of that name: all that are, and few others."""
+    # A shift takes the last six bits of its number: the bucket's place in its word.
+    word, bit = F.shiftright(_bucket(column), 6), F.call_function("shiftleft", F.lit(1).cast("long"), _bucket(column).cast("int"))
+    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = rows.withColumns({"_word": word, "_bit": bit})
+    return marked.join(F.broadcast(words), (F.col("_word") == F.col("word")) & (F.col("bits").bitwiseAND(F.col("_bit")) != 0), "left_semi").drop("_word", "_bit")
+
+
 def _shared_differences(texts: DataFrame, percent: int, path: str) -> DataFrame:
     """``a, b_1, b_2``: texts of different components that may link, as both differ from ``a`` in the same grams.
 
@@ -198,8 +208,7 @@ def _shared_differences(texts: DataFrame, percent: int, path: str) -> DataFrame:
     listed = texts.select(F.explode("differ").alias("gram"), "a", "b", "component").withColumn("gram", F.xxhash64("a", "gram"))
     counts = listed.groupBy("gram").agg(F.count(F.lit(1)).alias("texts"), F.min("component").alias("low"), F.max("component").alias("high"))
     counts = stored(counts.where("low != high").select("gram", "texts"), f"{path}-counts")
-    likely = listed.select("gram", "a", "b").withColumn("bucket", _bucket("gram")).join(F.broadcast(counts.select(_bucket("gram").alias("bucket")).distinct()), "bucket", "left_semi")
-    shared = stored(likely.drop("bucket").join(counts, "gram"), f"{path}-shared")
+    shared = stored(_likely(listed.select("gram", "a", "b"), "gram", counts).join(counts, "gram"), f"{path}-shared")
     # Grams of a single component can't bring anything together: they take the first places and are left out.
     text = Window.partitionBy("a", "b")
     sizes = texts.select("a", "b", "component", "n", F.size("differ").alias("apart"), F.floor(F.col("n") * (100 - percent) / percent).alias("most"))  # most grams by which a linked text can differ
@@ -249,8 +258,7 @@ def near_copies(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame
 
     # Texts that meet another in a list, kept for the comparisons.
     listed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    likely = texts.withColumn("bucket", _bucket("doc_id")).join(F.broadcast(listed.select(_bucket("doc_id").alias("bucket")).distinct()), "bucket", "left_semi")
-    texts = stored(likely.select("doc_id", "text").join(listed, "doc_id", "left_semi"), f"{root}/texts")
+    texts = stored(_likely(texts, "doc_id", listed).join(listed, "doc_id", "left_semi"), f"{root}/texts")
     compared = stored(_compare(pairs, texts, width, percent), f"{root}/compared")
     direct = compared.where("linked").select("a", "b")
 

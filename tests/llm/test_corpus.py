@@ -214,3 +214,12 @@ def test_filter_keeps_strangers_out_of_joins(spark):
     """Few of many values share their bucket with another one."""
     values = spark.range(200_000).select(ngram_join._bucket("id").alias("bucket"))
     assert values.distinct().count() > 190_000
+
+
+def test_the_filter_keeps_all_wanted_values_and_few_others(spark):
+    wanted = spark.range(0, 200_000, 20).select("id")
+    kept = ngram_join._likely(spark.range(200_000), "id", wanted)
+    assert kept.join(wanted, "id").count() == 10_000
+    assert kept.count() < 10_000 + 190_000 // 100
+    # What is broadcast: a number for 64 buckets.
+    assert spark.range(10_000_000).select((ngram_join._bucket("id") / 64).cast("long").alias("w")).distinct().count() <= 1 << 17
