@@ -299,3 +299,21 @@ def test_close_points_are_compared_in_tiles(spark, monkeypatch):
     want, passes = plain_run(rows, 50, 1e-6)
     found = by_id(run.positions())
     assert run.passes == passes and all(approx(found[k], want[k]) for k in want)
+
+
+def test_points_that_meet_go_on_as_one(spark, monkeypatch):
+    """Passes made one at a time have fewer points once many share a place, and tiles finish them."""
+    rnd = random.Random(6)
+    p = pts(spark, [(f"a{i:03d}", rnd.uniform(0, 60), rnd.uniform(0, 60), float(rnd.choice([1, 2]))) for i in range(200)])
+    settings = MeanShiftSettings(tol=1e-15)  # points meet before the run ends
+    want = MeanShift(settings).converged(p)
+    monkeypatch.setattr(meanshift, "TILE_PAIRS", 3000)
+    monkeypatch.setattr(meanshift, "CLOSE", 0)
+    run = MeanShift(settings).converged(p)
+    assert run.store.complete(1) and run.points.count() <= 100
+    assert run.points.agg(F.sum("m")).first()[0] == 200
+    found, expected = by_id(run.positions()), by_id(want.positions())
+    assert found.keys() == expected.keys() and all(approx(found[k], expected[k]) for k in found)
+    traces = [[(r["pass"], r["pairs"]) for r in sorted(r.trace(1e-6).collect())] for r in (run, want)]
+    shared = min(map(len, traces))
+    assert [k for k, _ in traces[0]] == list(range(1, run.passes + 1)) and traces[0][:shared] == traces[1][:shared]
