@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinlens.llm.textblocks import mix, range_hashes
@@ -44,6 +44,9 @@ FILTER_BITS, TRIE_PHRASES = 1 << 26, 1 << 19
 #: Phrases whose counts travel together.
 SLICE = 1 << 13
 
+#: One document in so many gives its key with the windows it holds.
+NAMED = 16
+
 #: Bytes of text that are worked on at a time; only a longer piece without a break exceeds them.
 CHUNK = 1 << 20
 
@@ -129,7 +132,7 @@ def _over_texts(docs: DataFrame, work: Callable[[Words, str], pa.RecordBatch | N
 def _count_windows(docs: DataFrame, length: int, flags) -> DataFrame:
     """``code, n``: how often each window of ``length`` words occurs whose shorter windows passed.
 
-    ``key`` is that of a document that holds it.
+    ``key`` is that of a document that holds it; if it is -1, a document with key -1 does.
     """
 
     def work(own: Words, lang: str) -> pa.RecordBatch:
@@ -141,7 +144,18 @@ def _count_windows(docs: DataFrame, length: int, flags) -> DataFrame:
         keys = own.keys[: len(codes)][whole][first]
         return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(keys), pa.array(n)], ["code", "key", "n"])
 
-    return _over_texts(docs, work, "code bigint, key int, n bigint").groupBy("code").agg(F.min("key").alias("key"), F.sum("n").alias("n"))
+    return _over_texts(docs, work, "code bigint, key int, n bigint").groupBy("code").agg(F.max("key").alias("key"), F.sum("n").alias("n"))
+
+
+def document_keys(docs: DataFrame) -> Column:
+    """A hash of each document, or -1 for all but one in ``NAMED``.
+
+    Nearly all windows that are counted are rare, and their keys would only add to what is
+    shuffled; one repeated value packs well, zeros less so.  A frequent window is nearly always
+    met in a document with a key of its own.
+    """
+    key = F.hash("text", *[c for c in docs.columns if c == "doc_id"]).bitwiseAND(0x7FFFFFFF)
+    return F.when(key % NAMED == 0, key).otherwise(-1)
 
 
 def at_document(codes: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -168,8 +182,8 @@ def _filter(codes: DataFrame, bits: int) -> np.ndarray:
 def candidates(docs: DataFrame, least: int, longest: int, root: str, bits: int = FILTER_BITS) -> DataFrame:
     """Windows of up to ``longest`` words that may occur ``least`` times: ``lang, phrase, length``.
 
-    None that does is missing.  ``docs`` has ``text``, ``lang`` and ``key``, a hash of the
-    document; the last two are not null.
+    None that does is missing.  ``docs`` has ``text``, ``lang`` and ``key``, from
+    :func:`document_keys`; the last two are not null.
     """
     spark = docs.sparkSession
     filters, shorter = [], None
@@ -178,7 +192,8 @@ def candidates(docs: DataFrame, least: int, longest: int, root: str, bits: int =
         shorter = spark.sparkContext.broadcast(_filter(spark.read.parquet(f"{root}/codes/length={length}").select("code"), bits))
         filters.append(shorter)
     passed = spark.read.schema("code bigint, key int, length int").parquet(f"{root}/codes")
-    # A candidate's words are read in one document that holds it, not wherever it occurs.
+    # A candidate's words are read in one document that holds it, not wherever it occurs; only
+    # if that has no key of its own, in all such documents.
     sources = spark.sparkContext.broadcast(_filter(passed.select("code", "key"), bits))
 
     def work(own: Words, lang: str) -> pa.RecordBatch:
@@ -338,8 +353,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     Returns ``lang, rank, phrase, a, l, r, n, score``.
     """
     root = scratch_path(docs.sparkSession, "collocations")
-    key = F.hash("text", *[c for c in docs.columns if c == "doc_id"])
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", key.alias("key"))
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", document_keys(docs).alias("key"))
     found = count_phrases(texts, candidates(texts, least, longest, root), longest, root, trie_phrases).where(F.col("n") >= least)
     totals = _over_texts(texts, lambda own, lang: pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([len(own.codes)])], ["lang", "n"]), "lang string, n bigint").groupBy("lang").agg(F.sum("n").alias("n"))
     parts = found.where("length > 1").select("lang", "phrase", "length", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))

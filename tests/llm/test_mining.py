@@ -133,6 +133,23 @@ def test_collocations_match_brute_force(spark, no_docs, trie_phrases):
         assert collocations.collocations(no_docs.withColumn("lang", F.lit("en"))).count() == 0
 
 
+def test_few_documents_send_a_key_with_their_windows(spark):
+    texts = spark.range(4000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"), F.lit("en").alias("lang"))
+    texts = texts.withColumn("key", collocations.document_keys(texts))
+    found = dict(collocations._count_windows(texts, 1, None).select("n", "key").where("n = 1").groupBy(F.expr("key = -1")).count().collect())
+    assert 100 < found[False] < 400 and found[True] == 4000 - found[False]
+
+
+@pytest.mark.parametrize("named", [1, 3, 1 << 30])
+def test_phrases_are_found_whichever_documents_have_keys(spark, monkeypatch, tmp_path, named):
+    monkeypatch.setattr(collocations, "NAMED", named)
+    texts = [("en", text) for text in ("a b c", "b c", "A b", None, "", "c. a b", "a b c", "only here only here")]
+    df = spark.createDataFrame(texts, "lang string, text string")
+    df = df.withColumn("key", collocations.document_keys(df))
+    found = collocations.candidates(df, 2, 3, str(tmp_path)).select("phrase").collect()
+    assert sorted(r.phrase for r in found) == ["a", "a b", "a b c", "b", "b c", "c", "here", "only", "only here"]
+
+
 def test_texts_are_cut_only_at_breaks():
     texts = pa.array([*TEXTS, "one. two! " * 50, "no breaks " * 50])
     keys = np.arange(len(texts))
