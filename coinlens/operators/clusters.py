category_payments: read the ledger once and shuffle legs twice instead of five times

Symptom: the payments between categories shuffle nine times what the transaction table takes on disk.
Evidence: on 0.08 GB 727 MB are shuffled from 542,778 rows read. The addresses a transaction spends from are worked out apart from its outputs, so transactions are read, shuffled and taken apart more than once, and outputs are dealt by hash and address, by address, and by hash in turn.
Fix: each transaction's legs are grouped by address where they lie, which tells change from payments. One join by address finds the categories, and one shuffle by hash brings payers and payments together; spent addresses in no list are left out of it. No table is broadcast on purpose.
Effect: at 1 GB of input CPU 528 -> 348 s, shuffle 5.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 0.77 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 330 -> 374 MB; at 6 GB of input CPU 2001 -> 1108 s, shuffle 34.04 -> 8.34 GB, spill 0.00 -> 0.00 GB, read 9.22 -> 4.64 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 330 -> 288 MB; with hot keys, at 1 GB of input CPU 513 -> 383 s, shuffle 5.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 0.77 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 330 -> 374 MB.

@@ -128,18 +128,29 @@ def category_payments(ledger: DataFrame, known: DataFrame) -> DataFrame:
     no list are ``unknown``, which counts only if there is no other.  Every output counts as
     a payment from each payer to each category of its address, except change returned to an
     address that the transaction spends from.
+
+    Change is found by grouping each transaction's legs by address, which moves no rows as the
+    ledger is dealt by hash already.  Rows move once to find their addresses' categories, and
+    those that matter once more to bring payers and payments of a transaction together.
     """
     marks = known.groupBy("address").agg(F.collect_set("category").alias("categories"))
     legs = ledger.where(F.col("address").isNotNull())
-    spent = legs.where("direction = 'input'").select("hash", "address").distinct()
+    # Legs without a hash belong to no transaction: nothing is change there.
+    # With the month's text among the results Spark sorts the legs, instead of holding all groups in memory.
+    sides = legs.groupBy("hash", "address").agg(
+        F.max("period").alias("period"),
+        F.max((F.col("direction") == "input") & F.col("hash").isNotNull()).alias("spent"),
+        F.count_if(F.col("direction") == "output").alias("payments"),
+        F.sum(F.when(F.col("direction") == "output", F.col("value"))).alias("value"),
+    )
+    listed = sides.join(marks, "address", "left").where("if(spent, categories is not null, payments > 0)").drop("address")
+    payers = F.array_distinct(F.flatten(F.collect_set(F.when(F.col("spent"), F.col("categories"))).over(Window.partitionBy("hash"))))
+    paid = listed.withColumn("payers", payers).where("not spent")
     unknown = F.array(F.lit("unknown"))
-    payers = spent.join(marks, "address").select("hash", F.explode("categories").alias("payer")).groupBy("hash").agg(F.collect_set("payer").alias("payers"))
-    paid = legs.where("direction = 'output'").select("hash", "address", "period", "value").join(spent, ["hash", "address"], "left_anti")
-    both = paid.join(marks, "address", "left").join(payers, "hash", "left")
-    pairs = both.select("period", "value", F.explode(F.coalesce("payers", unknown)).alias("payer"), "categories").select(
-        "period", "value", "payer", F.explode(F.coalesce("categories", unknown)).alias("payee")
+    pairs = paid.select("period", "payments", "value", F.explode(F.when(F.size("payers") > 0, F.col("payers")).otherwise(unknown)).alias("payer"), "categories").select(
+        "period", "payments", "value", "payer", F.explode(F.coalesce("categories", unknown)).alias("payee")
     )
-    return pairs.groupBy("period", "payer", "payee").agg(F.count(F.lit(1)).alias("payments"), F.coalesce(F.sum("value"), F.lit(0)).cast("bigint").alias("value"))
+    return pairs.groupBy("period", "payer", "payee").agg(F.sum("payments").alias("payments"), F.coalesce(F.sum("value"), F.lit(0)).cast("bigint").alias("value"))
 
 
 def category_monthly_flows(ledger: DataFrame, known: DataFrame) -> DataFrame:

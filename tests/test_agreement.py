@@ -88,3 +88,23 @@ def test_payments_between_categories(spark):
         ("unknown", "pool"): (1, 3),
         ("unknown", "service"): (1, 3),
     }
+
+
+def test_payments_of_rows_without_hash_or_direction(spark):
+    rows = [
+        (None, "input", "ex", 5), (None, "output", "ex", 2), (None, "output", "who", 1),
+        ("h", "input", "ex", None), ("h", "input", "ex", 4), ("h", None, "both", 3), ("h", None, "ex", 7),
+        ("h", "output", "both", 6), ("h", "output", "both", 6), ("h", "output", "ex", 1), ("h", "output", None, 8),
+    ]
+    ledger = spark.createDataFrame([(*r, "2017_03") for r in rows], "hash string, direction string, address string, value bigint, period string")
+    known = spark.createDataFrame([("ex", "exchange"), ("both", "pool"), ("both", "pool"), (None, "service")], "address string, category string")
+    found = {tuple(r)[1:3]: tuple(r)[3:] for r in category_payments(ledger, known).collect()}
+    assert found == {("unknown", "exchange"): (1, 2), ("unknown", "unknown"): (1, 1), ("exchange", "pool"): (2, 12)}
+
+
+def test_payments_read_the_ledger_once(spark, tmp_path):
+    t = dt.datetime(2017, 3, 1, tzinfo=UTC)
+    frame(spark, [tx("h1", 1, t, False, [leg(["a"], 9)], [leg(["b"], 9)], 0)]).write.parquet(str(tmp_path / "tx"))
+    known = spark.createDataFrame([("a", "exchange")], "address string, category string")
+    payments = category_payments(build_ledger(spark.read.parquet(str(tmp_path / "tx"))), known)
+    assert payments._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
