@@ -18,7 +18,7 @@ from coinlens.operators.spending import resolve_inputs
 from coinlens.operators.transactions import distinct_transactions, not_coinbase, tx_summary
 from coinlens.schemas import SUMMARY_COLUMNS
 from coinlens.session import scratch_path
-from coinlens.sources.storage import empty_partitions, read_partitioned, write_partitioned, write_table
+from coinlens.sources.storage import read_partitioned, write_partitioned, write_table
 from coinlens.sources.transactions import scan_transactions
 
 #: Columns of the per-month manifest of an extract.
@@ -61,12 +61,6 @@ def kept_transactions(tx: DataFrame, months: list[str]) -> DataFrame:
     return distinct_transactions(picked)
 
 
-def _without_rows(df: DataFrame, months: list[str]) -> list[str]:
-    """The given months that no row of ``df`` has as its ``period``."""
-    found = {row["period"] for row in df.select("period").distinct().collect()} if months else set()
-    return sorted(set(months) - found)
-
-
 def write_extract(kept: DataFrame, root: str, files_per_partition: int | None = None, months: list[str] | None = None) -> None:
     """Write the summary and the ledger of already distinct, kept transactions.
 
@@ -77,8 +71,7 @@ def write_extract(kept: DataFrame, root: str, files_per_partition: int | None =
     write_table(kept, staged)
     kept = spark.read.parquet(staged)
     for rows, path in ((tx_summary(kept, assume_distinct=True), summary_path(root)), (build_ledger(kept, assume_distinct=True), ledger_path(root))):
-        write_partitioned(rows, path, files_per_partition=files_per_partition, spread_by=["hash"])
-        empty_partitions(rows, path, _without_rows(rows, months or []))
+        write_partitioned(rows, path, files_per_partition=files_per_partition, spread_by=["hash"], replaced=months)
 
 
 def manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -141,8 +134,7 @@ def stage_monthly(spark: SparkSession, tx: DataFrame, root: str, months: list[st
     if months:
         lo, hi = _month_bounds(min(months), max(months))
         staged = staged.where((ts >= lo) & (ts < hi) & F.col("period").isin(sorted(set(months))))
-    write_partitioned(distinct_transactions(staged), root, spread_by=["hash"])
-    empty_partitions(staged, root, _without_rows(staged, months or []))
+    write_partitioned(distinct_transactions(staged), root, spread_by=["hash"], replaced=months)
     stored = read_partitioned(spark, root)
     return stored.groupBy("period").agg(F.countDistinct("hash").alias("tx_count"))
 

@@ -7,7 +7,7 @@ those partitions and leaves the others untouched; a reader that filters on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,7 @@ def write_partitioned(
     fmt: str = "parquet",
     files_per_partition: int | None = None,
     spread_by: list[str] | None = None,
+    replaced: list[str] | None = None,
 ) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds.
 
@@ -28,19 +29,27 @@ def write_partitioned(
     files for a small month, yet a large month is never funnelled through a single
     writer.  The bucket comes from a hash of ``spread_by`` (default: all columns),
     so a retried task writes the same rows.
+
+    Of the partitions in ``replaced`` those that ``df`` has no rows for are emptied (Parquet
+    only).  They are noted while the rows are written, so ``df`` is not worked out again.
     """
     if files_per_partition is None:
         files_per_partition = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     cols = spread_by or [c for c in df.columns if c != partition_col]
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(max(1, files_per_partition)))
+    rows, seen = df.repartition(partition_col, bucket), Observation()
+    if replaced:
+        # Behind the shuffle: Spark drops what lies before it, and the note, if there are no rows at all.
+        rows = rows.observe(seen, F.collect_set(partition_col).alias("values"))
     (
-        df.repartition(partition_col, bucket)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .format(fmt)
         .save(path)
     )
+    if replaced:
+        empty_partitions(df, path, sorted(set(replaced) - set(seen.get["values"])), partition_col)
 
 
 def empty_partitions(df: DataFrame, path: str, values: list[str], partition_col: str = "period") -> None:

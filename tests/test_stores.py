@@ -8,7 +8,7 @@ from coinlens.plans import extract as X
 from coinlens.plans.profile_store import ProfileStore
 from coinlens.operators.profiles import wallet_profiles
 from coinlens.sources.ledger_text import parse_ledger
-from coinlens.sources.storage import read_partitioned
+from coinlens.sources.storage import read_partitioned, write_partitioned
 
 from rows import FOUR, UTC, frame, leg, tx
 
@@ -99,6 +99,25 @@ def test_rewritten_months_without_rows_are_emptied(spark, tmp_path):
     assert X.extract_monthly_ledger(spark, before, str(tmp_path / "none"), "2015_01", "2015_02").count() == 0
 
 
+def test_rows_are_worked_out_once_to_replace_partitions(spark, tmp_path):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    def written(rows):
+        schema = "id int, period string"
+        write_partitioned(spark.createDataFrame(rows, schema).mapInArrow(count, schema), str(tmp_path), spread_by=["id"], replaced=["2017_01", "2017_02"])
+        return sorted(tuple(r) for r in read_partitioned(spark, str(tmp_path)).collect())
+
+    assert written([(1, "2017_01"), (2, "2017_02"), (3, "2017_03")]) == [(1, "2017_01"), (2, "2017_02"), (3, "2017_03")]
+    assert written([(4, "2017_02")]) == [(3, "2017_03"), (4, "2017_02")]
+    assert made.value == 4
+    assert written([]) == [(3, "2017_03")]
+
+
 def test_all_pairs_of_a_probe_set(spark):
     from coinlens.operators.neighbors import pairwise_distances
 
